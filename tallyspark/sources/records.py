@@ -32,6 +32,27 @@ def split_fields(c: Column, sep: str) -> Column:
     return F.split(c, re.escape(sep), -1)
 
 
+# One CSV field: a quoted field (doubled quotes inside; possessive, so long fields never
+# backtrack) or a run of characters other than commas.
+_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*)'
+
+
+def csv_split(c: Column) -> Column:
+    """Quote-aware split of one CSV record into its field texts, quotes removed.
+
+    Unlike :func:`csv_fields` this keeps the difference between an empty field (``""``)
+    and an absent one, so ``size`` gives the record's field count.
+    """
+    raw = F.regexp_extract_all(c, F.lit(_CSV_FIELD), 1)
+    return F.transform(
+        raw,
+        lambda x: F.when(
+            x.startswith('"') & (F.length(x) >= 2) & x.endswith('"'),
+            F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
+        ).otherwise(x),
+    )
+
+
 def csv_fields(c: Column, n_fields: int, empty_as_null: bool = True) -> Column:
     """Quote-aware split of one CSV record into a struct ``_c0`` .. ``_c{n-1}`` of strings.
 
