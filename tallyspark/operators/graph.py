@@ -8,7 +8,7 @@ are formed among a node's neighbours.  A node with millions of neighbours costs
 aggregate row per task.  The number of rounds is logarithmic in the number of nodes.
 
 After convergence every edge joins a node to the smallest node of its component.
-Lineage is cut every few rounds with a reliable ``checkpoint()``.
+Every round is written to the shared work folder and read back, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.session import ensure_checkpoint_dir
+from tallyspark.session import fresh_path
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -45,34 +45,35 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", checkpoint_every: int = 2,
-    max_rounds: int = 100,
+    edges: DataFrame, src: str = "src", dst: str = "dst", work_path: str | None = None,
+    max_rounds: int = 200,
 ) -> DataFrame:
     """``(node, component)`` for every node that has an edge; ``component`` is the smallest
-    node of its component.  Isolated nodes must be added by the caller."""
-    ensure_checkpoint_dir(edges.sparkSession)
+    node of its component.  Isolated nodes must be added by the caller.
+
+    Each round's edge set is written as Parquet under ``work_path`` (by default a fresh
+    folder in the session's shared work folder) and read back: the lineage stays one round
+    long, the round is computed once, and a lost executor costs at most one round.
+    """
+    spark = edges.sparkSession
+    base = (work_path or fresh_path(spark, "components")).rstrip("/")
     e = (
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
-    e = e.checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        after = _small_star(_large_star(e))
-        if rounds % checkpoint_every == 0:
-            after = after.checkpoint()
-        else:
-            after = after.persist()
-        changed = after.exceptAll(e).limit(1).count() + e.exceptAll(after).limit(1).count()
-        e.unpersist()
+    e.write.mode("overwrite").parquet(f"{base}/round=0")
+    e = spark.read.parquet(f"{base}/round=0")
+    for rounds in range(1, max_rounds + 1):
+        path = f"{base}/round={rounds}"
+        _small_star(_large_star(e)).write.mode("overwrite").parquet(path)
+        after = spark.read.parquet(path)
+        changed = after.exceptAll(e).unionByName(e.exceptAll(after)).limit(1).count()
         e = after
-        if changed == 0 or rounds >= max_rounds:
+        if changed == 0:
             break
-    # Converged: each edge joins a node (a) to its component's smallest node (b), or is the
-    # root itself appearing as b.
+    # Converged: every edge joins a node (a) to its component's smallest node (b).
     labels = e.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = e.select(F.col("b").alias("node"), F.col("b").alias("component"))
     return labels.unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))

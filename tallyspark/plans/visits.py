@@ -65,25 +65,24 @@ def unknown_visitors(users: DataFrame, visits: DataFrame) -> DataFrame:
 def co_visit_components(visits: DataFrame) -> DataFrame:
     """Communities of users linked through shared sites.
 
-    The graph is kept bipartite (user - site edges) instead of linking every pair of
-    visitors of a site, so a site visited by millions adds one edge per visitor.  User nodes
-    are tagged ``0`` and site nodes ``1``, so the smallest node of a component is always
-    its smallest user name in binary order.
+    Every visitor of a site is linked to that site's smallest visitor (a partial ``min``
+    per site), which connects exactly the same users as linking all pairs of visitors but
+    adds one edge per distinct visit instead of one per pair.  The user graph is then
+    contracted to its components; users without any link form their own component.
     """
     named = visits.where(F.col("user_name").isNotNull())
+    pairs = named.where(F.col("site").isNotNull()).select("user_name", "site").distinct()
+    site_min = pairs.groupBy("site").agg(F.min("user_name").alias("first_visitor"))
     edges = (
-        named.where(F.col("site").isNotNull())
-        .select(
-            F.concat(F.lit("0"), F.col("user_name")).alias("src"),
-            F.concat(F.lit("1"), F.col("site")).alias("dst"),
-        )
-        .distinct()
+        pairs.join(site_min, "site", "inner")
+        .where(F.col("user_name") != F.col("first_visitor"))
+        .select(F.col("user_name").alias("src"), F.col("first_visitor").alias("dst"))
     )
     labels = connected_components(edges)
-    users = named.select(F.concat(F.lit("0"), F.col("user_name")).alias("node")).distinct()
+    users = named.select(F.col("user_name").alias("node")).distinct()
     return users.join(labels, "node", "left").select(
-        F.substring(F.col("node"), 2, 1 << 30).alias("user_name"),
-        F.substring(F.coalesce(F.col("component"), F.col("node")), 2, 1 << 30).alias("component"),
+        F.col("node").alias("user_name"),
+        F.coalesce(F.col("component"), F.col("node")).alias("component"),
     )
 
 
