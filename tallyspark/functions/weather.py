@@ -46,12 +46,18 @@ def observed_text(line: Column) -> Column:
 def observation_time(line: Column) -> Column:
     """Chars 16-27 read as ``yyyyMMddHHmm``; null for short lines and impossible times.
 
-    Parsed in the session time zone and converted to ``timestamp_ntz``; the session runs in
-    UTC so the wall-clock value is kept unchanged.
+    Built from its parts as a ``timestamp_ntz``, so the result does not depend on the
+    session time zone; impossible dates and times give null.
     """
     text = observed_text(line)
-    parsed = F.try_to_timestamp(text, F.lit("yyyyMMddHHmm"))
-    return F.when(text.rlike("^[0-9]{12}$"), parsed.cast("timestamp_ntz"))
+
+    def part(start: int, length: int):
+        return F.substring(text, start, length).cast("int")
+
+    parsed = F.try_make_timestamp_ntz(
+        part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), F.lit(0)
+    )
+    return F.when(text.rlike("^[0-9]{12}$"), parsed)
 
 
 def temp_tenths(line: Column, min_length: int = 92) -> Column:
