@@ -144,12 +144,10 @@ def run_oldest_user_by_role(spark: SparkSession, root: str, gender: str = "M",
     return oldest_user_by_role(_lines(spark, root), gender, occupation)
 
 
-def run_member_family_rows(spark: SparkSession, root: str, table: str | None = None,
-                           location: str | None = None) -> DataFrame:
+def run_member_family_rows(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Recreate the family table empty, write the member rows into it, read it back."""
     table = table or f"member_family_{uuid.uuid4().hex[:10]}"
-    location = location or fresh_path(spark, table)
-    recreate_family_table(spark, table, ("personal_details", "prof_details"), location=location)
+    recreate_family_table(spark, table, ("personal_details", "prof_details"))
     family_rows(_lines(spark, root)).write.insertInto(table)
     return spark.table(table)
 

@@ -26,7 +26,7 @@ from tallyspark.operators.relational import rank_within
 from tallyspark.plans.members import parse_members
 from tallyspark.session import fresh_path
 from tallyspark.sinks.files import write_csv, write_delimited
-from tallyspark.sources.records import csv_fields, read_csv, read_delimited, split_fields
+from tallyspark.sources.records import csv_split, read_csv, read_delimited, split_fields
 from tallyspark.sources.tables import read_table
 
 ADVENTURE = ".*Adventure*."
@@ -44,11 +44,11 @@ def _ratings(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 def parse_movies(lines: DataFrame) -> DataFrame:
     """Quote-aware CSV records: ``movie_id bigint, title, genres``; an empty unquoted field
     stays an empty string, a missing field is null."""
-    rec = csv_fields(F.col("line"), 3, empty_as_null=False)
+    fields = csv_split(F.col("line"))
     return lines.select(
-        integer_or_null(rec["_c0"], "bigint").alias("movie_id"),
-        rec["_c1"].alias("title"),
-        rec["_c2"].alias("genres"),
+        integer_or_null(F.get(fields, 0), "bigint").alias("movie_id"),
+        F.get(fields, 1).alias("title"),
+        F.get(fields, 2).alias("genres"),
     )
 
 

@@ -1,7 +1,7 @@
 """Catalog tables: tables over files, and the two-family member table.
 
-Tables are created with an explicit ``LOCATION`` so their data sits in a shared folder the
-caller chooses, not in a machine-local warehouse.
+Tables over existing files are external (``LOCATION``): dropping them leaves the files.
+The family table is managed, so recreating it drops its rows.
 """
 
 from __future__ import annotations
@@ -51,15 +51,18 @@ def recreate_family_table(
     spark: SparkSession,
     name: str,
     families: Sequence[str],
-    location: str,
     compression: str = "none",
 ) -> DataFrame:
     """Drop the table if present and create it empty: a string row key plus one
-    ``map<string, binary>`` column per column family (qualifier -> value bytes)."""
+    ``map<string, binary>`` column per column family (qualifier -> value bytes).
+
+    The table is managed (stored under the catalog's warehouse folder), so dropping it also
+    removes its rows and the recreated table starts empty.
+    """
     cols = ", ".join(f"`{f}` map<string,binary>" for f in families)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(
         f"CREATE TABLE {_quote(name)} (row_key string, {cols}) USING parquet "
-        f"OPTIONS (compression '{compression}') LOCATION '{location}'"
+        f"OPTIONS (compression '{compression}')"
     )
     return spark.table(name)
