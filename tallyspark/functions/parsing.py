@@ -52,3 +52,8 @@ def contains_all(c: Column, terms: Iterable[str]) -> Column:
     for term in terms:
         result = result & c.contains(term)
     return F.coalesce(result, F.lit(False))
+
+
+def scaled_number(c: Column, scale: float = 10.0) -> Column:
+    """An optionally signed integer divided by ``scale`` (tenths to units by default)."""
+    return integer_or_null(c) / F.lit(float(scale))

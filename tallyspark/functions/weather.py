@@ -85,6 +85,9 @@ def is_malformed(line: Column) -> Column:
     return F.coalesce(bad, F.lit(True))
 
 
-def is_valid(line: Column) -> Column:
-    """Well-formed, not missing, and of a trustworthy quality code."""
-    return ~is_malformed(line) & ~is_missing(line) & quality(line).isin(*VALID_QUALITY)
+def is_valid(line: Column, drop_missing: bool = True) -> Column:
+    """Well-formed, of a trustworthy quality code and, with ``drop_missing``, not the
+    ``9999`` sentinel.  ``drop_missing=False`` lets sentinel readings through as 999.9
+    degrees, as a filter that compares the scaled value against 9999 would."""
+    ok = ~is_malformed(line) & quality(line).isin(*VALID_QUALITY)
+    return ok & ~is_missing(line) if drop_missing else ok

@@ -70,30 +70,45 @@ def time_split(ratings: DataFrame, cutoff: int = TRAIN_CUTOFF) -> tuple[DataFram
     return train, test
 
 
-def fit_biases(train: DataFrame, shrink: float, iterations: int = 3):
-    """Global mean and user and movie biases shrunk toward zero by ``shrink`` pseudo-ratings,
-    fitted by alternating per-user and per-movie aggregates."""
+def fit_biases(train: DataFrame, shrinks, iterations: int = 2):
+    """Global mean and, for every shrinkage in ``shrinks``, user and movie biases shrunk
+    toward zero by that many pseudo-ratings, fitted by alternating per-user and per-movie
+    aggregates.  All candidates are computed side by side in the same aggregations
+    (columns ``bu<i>`` and ``bm<i>``), so a grid costs no more jobs than one fit."""
     mu = train.agg(F.avg("rating")).first()[0]
-    movie_bias = train.groupBy("movie_id").agg(
-        (F.sum(F.col("rating") - mu) / (F.count(F.lit(1)) + shrink)).alias("bm")
-    )
+    movie_bias = train.groupBy("movie_id").agg(*[
+        (F.sum(F.col("rating") - mu) / (F.count(F.lit(1)) + s)).alias(f"bm{i}")
+        for i, s in enumerate(shrinks)
+    ])
     user_bias = None
     for _ in range(iterations):
         user_bias = (
             train.join(movie_bias, "movie_id")
             .groupBy("user_id")
-            .agg((F.sum(F.col("rating") - mu - F.col("bm")) / (F.count(F.lit(1)) + shrink)).alias("bu"))
+            .agg(*[
+                (F.sum(F.col("rating") - mu - F.col(f"bm{i}")) / (F.count(F.lit(1)) + s)).alias(f"bu{i}")
+                for i, s in enumerate(shrinks)
+            ])
             .persist()
         )
         movie_bias = (
             train.join(user_bias, "user_id")
             .groupBy("movie_id")
-            .agg((F.sum(F.col("rating") - mu - F.col("bu")) / (F.count(F.lit(1)) + shrink)).alias("bm"))
+            .agg(*[
+                (F.sum(F.col("rating") - mu - F.col(f"bu{i}")) / (F.count(F.lit(1)) + s)).alias(f"bm{i}")
+                for i, s in enumerate(shrinks)
+            ])
             .persist()
         )
     return mu, user_bias, movie_bias
 
 
+def pick_biases(user_bias: DataFrame, movie_bias: DataFrame, i: int):
+    """The ``i``-th candidate of :func:`fit_biases` as ``(user_id, bu)`` and ``(movie_id, bm)``."""
+    return (user_bias.select("user_id", F.col(f"bu{i}").alias("bu")),
+            movie_bias.select("movie_id", F.col(f"bm{i}").alias("bm")))
+
+
 def _with_baseline(rows: DataFrame, mu: float, user_bias, movie_bias) -> DataFrame:
     return (
         rows.join(user_bias, "user_id", "left")
@@ -129,7 +144,7 @@ def _predict(model_parts, rows: DataFrame) -> DataFrame:
     return out.withColumn("prediction", _clip(F.col("baseline"))).drop("baseline")
 
 
-def fit_rating_model(train: DataFrame, shrinks=(5.0, 50.0, 500.0, 5000.0), rank: int = 8,
+def fit_rating_model(train: DataFrame, shrinks=(2.0, 20.0, 200.0, 2000.0), rank: int = 8,
                      reg: float = 0.1, validation_share: float = 0.15, seed: int = 7):
     """Choose the bias shrinkage and whether ALS factors help on the latest
     ``validation_share`` of the training rows, then refit on all training rows."""
@@ -138,21 +153,23 @@ def fit_rating_model(train: DataFrame, shrinks=(5.0, 50.0, 500.0, 5000.0), rank:
     v_cut = train.approxQuantile("rated_at", [1.0 - validation_share], 0.001)[0]
     fit_part, valid = time_split(train, int(v_cut))
     fit_part = fit_part.persist()
-    valid = valid.persist()
-    best = None
-    for shrink in shrinks:
-        mu, bu, bm = fit_biases(fit_part, shrink)
-        score = _rmse(_predict((mu, bu, bm, None), valid), "prediction")
-        if best is None or score < best[0]:
-            best = (score, shrink, (mu, bu, bm))
-    use_factors = False
-    mu, bu, bm = best[2]
+    valid = valid.select("user_id", "movie_id", "rating").persist()
+    mu, bu_all, bm_all = fit_biases(fit_part, shrinks)
+    scored = valid.join(bu_all, "user_id", "left").join(bm_all, "movie_id", "left")
+    errors = scored.agg(*[
+        F.avg((F.col("rating") - _clip(F.lit(mu) + F.coalesce(F.col(f"bu{i}"), F.lit(0.0))
+                                       + F.coalesce(F.col(f"bm{i}"), F.lit(0.0)))) ** 2).alias(f"e{i}")
+        for i in range(len(shrinks))
+    ]).first()
+    best = min(range(len(shrinks)), key=lambda i: errors[f"e{i}"] if errors[f"e{i}"] is not None else math.inf)
+    bu, bm = pick_biases(bu_all, bm_all, best)
+    best_rmse = math.sqrt(errors[f"e{best}"]) if errors[f"e{best}"] is not None else math.inf
     residuals = _with_baseline(fit_part, mu, bu, bm).withColumn(
         "residual", F.col("rating") - F.col("baseline"))
     factors = _fit_factors(residuals, rank, reg, seed)
-    if _rmse(_predict((mu, bu, bm, factors), valid), "prediction") < best[0]:
-        use_factors = True
-    mu, bu, bm = fit_biases(train, best[1])
+    use_factors = _rmse(_predict((mu, bu, bm, factors), valid), "prediction") < best_rmse
+    mu, bu_all, bm_all = fit_biases(train, (shrinks[best],))
+    bu, bm = pick_biases(bu_all, bm_all, 0)
     final_factors = None
     if use_factors:
         residuals = _with_baseline(train, mu, bu, bm).withColumn(
@@ -179,7 +196,7 @@ def movie_recommendations(ratings: DataFrame, members: DataFrame, movies: DataFr
 
     A member's top ``k`` unrated movies are among their top ``k + r`` movies overall, where
     ``r`` is the number of movies they rated.  Members are grouped by ``r`` rounded up to a
-    power of two and each group asks the model for ``k + 2^j`` movies, so the candidate
+    power of four and each group asks the model for ``k + 4^j`` movies, so the candidate
     lists are exact without one oversized request for everyone.
     """
     ensure_checkpoint_dir(ratings.sparkSession)
@@ -192,13 +209,13 @@ def movie_recommendations(ratings: DataFrame, members: DataFrame, movies: DataFr
         member_ids, "user_id", "left_semi"
     )
     bucketed = rated_counts.withColumn(
-        "bucket", F.ceil(F.log2(F.col("r").cast("double"))).cast("int")
+        "bucket", F.ceil(F.log(4.0, F.col("r").cast("double"))).cast("int")
     ).persist()
     buckets = [row.bucket for row in bucketed.select("bucket").distinct().collect()]
     candidates = None
     for b in sorted(buckets):
         users = bucketed.where(F.col("bucket") == b).select(F.col("user_id"))
-        recs = model.recommendForUserSubset(users, k + (1 << max(b, 0)))
+        recs = model.recommendForUserSubset(users, k + 4 ** max(b, 0))
         candidates = recs if candidates is None else candidates.unionByName(recs)
     if candidates is None:
         return member_ids.select("user_id").limit(0).select(

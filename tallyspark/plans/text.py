@@ -83,7 +83,7 @@ def vocabulary_size(lines: DataFrame) -> DataFrame:
     return tokens(lines, lower=True).agg(F.count_distinct("word").alias("n"))
 
 
-def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of :func:`vocabulary_size`: fixed memory per task, no shuffle
     of the vocabulary."""
     return tokens(lines, lower=True).agg(

@@ -21,7 +21,13 @@ from tallyspark.functions import weather as W
 from tallyspark.operators.relational import scaled_mean_by, top_per_group
 from tallyspark.session import fresh_path
 from tallyspark.sinks.files import read_back_pairs, write_delimited, write_range_partitioned
-from tallyspark.sources.avro import read_avro, record_schema, write_avro
+from tallyspark.sources.avro import (
+    read_avro,
+    record_schema,
+    sort_by_avro_schema,
+    write_avro,
+    write_avro_pairs,
+)
 from tallyspark.sources.tables import read_table
 
 # Four-digit years bound the number of per-year groups (at most 10,000 rows).
@@ -74,18 +80,29 @@ def quality_status(line) -> "F.Column":
     )
 
 
-def parseable_readings(records: DataFrame) -> DataFrame:
-    """``(year, temp_tenths)`` of every line that parses; no quality or sentinel check."""
+def parseable_readings(records: DataFrame, on_error: str = "skip") -> DataFrame:
+    """``(year, temp_tenths)`` of every line that parses; no quality or sentinel check.
+
+    ``on_error="skip"`` leaves unparseable lines out; ``"fail"`` stops the job at the first
+    one.  The check sits inside the values that are used, so column pruning cannot drop it.
+    """
     line = F.col("line")
-    return records.select(W.year(line).alias("year"), W.temp_tenths(line).alias("temp_tenths")).where(
+    year, tenths = W.year(line), W.temp_tenths(line)
+    if on_error == "fail":
+        bad = year.isNull() | tenths.isNull()
+        message = F.concat(F.lit("unparseable weather line: "), F.coalesce(line, F.lit("null")))
+        year = F.when(bad, F.raise_error(message).cast("int")).otherwise(year)
+        tenths = F.when(bad, F.raise_error(message).cast("int")).otherwise(tenths)
+        return records.select(year.alias("year"), tenths.alias("temp_tenths"))
+    return records.select(year.alias("year"), tenths.alias("temp_tenths")).where(
         F.col("year").isNotNull() & F.col("temp_tenths").isNotNull()
     )
 
 
-def valid_readings(records: DataFrame) -> DataFrame:
+def valid_readings(records: DataFrame, drop_missing: bool = True) -> DataFrame:
     """Valid readings: station, observation text, year and signed tenths."""
     line = F.col("line")
-    return records.where(W.is_valid(line)).select(
+    return records.where(W.is_valid(line, drop_missing)).select(
         "source_file",
         W.station_id(line).alias("station_id"),
         W.observed_text(line).alias("observed"),
@@ -331,8 +348,8 @@ def run_distinct_readings_avro(spark: SparkSession, root: str, out: str | None =
                                mode: str = "overwrite") -> DataFrame:
     """Distinct valid readings stored as sorted Avro records; returns the records read back."""
     out = out or fresh_path(spark, "distinct_readings")
-    rows = distinct_readings(_records(spark, root, "source_file", "line")).orderBy(
-        F.col("stationId").asc(), F.col("temperature").desc(), F.col("year").asc()
+    rows = sort_by_avro_schema(
+        distinct_readings(_records(spark, root, "source_file", "line")), DISTINCT_READINGS_SCHEMA
     )
     write_avro(rows, out, DISTINCT_READINGS_SCHEMA, mode)
     return read_avro(spark, out)
@@ -343,10 +360,8 @@ def run_hottest_stations_by_year(spark: SparkSession, root: str, out: str | None
     """Yearly maxima with their stations stored as Avro pairs, latest year first."""
     out = out or fresh_path(spark, "hottest_stations")
     best = hottest_stations(_records(spark, root, "source_file", "line"))
-    pairs = best.orderBy(F.col("year").desc(), F.col("station_id").asc()).select(
-        F.struct("year", "temperature").alias("key"), F.col("station_id").alias("value")
-    )
-    write_avro(pairs, out, HOTTEST_STATIONS_SCHEMA, mode)
+    ordered = best.orderBy(F.col("year").desc(), F.col("temperature").desc(), F.col("station_id"))
+    write_avro_pairs(ordered, out, ["year", "temperature"], "station_id", HOTTEST_STATIONS_SCHEMA, mode)
     back = read_avro(spark, out)
     return back.select(
         F.col("key.year").alias("year"), F.col("key.temperature").alias("temperature"),

@@ -51,3 +51,36 @@ def write_avro(
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(avro_format(spark)).load(path)
+
+
+def write_avro_pairs(df: DataFrame, path: str, key: str | Sequence[str], value: str,
+                     avro_schema: dict | None = None, mode: str = "errorifexists") -> None:
+    """Avro key/value container: ``key`` is one column (a plain key) or several columns
+    (a record key); ``value`` is one column."""
+    from pyspark.sql import functions as F
+
+    key_col = F.col(key) if isinstance(key, str) else F.struct(*key)
+    write_avro(df.select(key_col.alias("key"), F.col(value).alias("value")), path, avro_schema, mode)
+
+
+def sort_by_avro_schema(df: DataFrame, avro_schema: dict) -> DataFrame:
+    """Sort by the schema's fields in declared order, each ascending unless its ``order``
+    attribute says ``descending``; fields with ``order: ignore`` do not take part.  Nested
+    record fields sort by their own fields in turn."""
+    from pyspark.sql import functions as F
+
+    def keys(schema: dict, prefix: str):
+        out = []
+        for field in schema["fields"]:
+            name = prefix + field["name"]
+            order = field.get("order", "ascending")
+            if order == "ignore":
+                continue
+            ftype = field["type"]
+            if isinstance(ftype, dict) and ftype.get("type") == "record":
+                out.extend(keys(ftype, name + "."))
+            else:
+                out.append(F.col(name).desc() if order == "descending" else F.col(name).asc())
+        return out
+
+    return df.orderBy(*keys(avro_schema, ""))

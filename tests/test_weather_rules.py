@@ -88,3 +88,50 @@ def test_distinct_readings_avro_schema_and_order(spark, scratch_dir, monkeypatch
     back = weather.read_avro(spark, out)
     assert [f.name for f in back.schema.fields] == ["stationId", "temperature", "year"]
     assert back.schema["temperature"].dataType.simpleString() == "float"
+
+
+def test_missing_sentinel_passes_only_when_asked(spark):
+    recs = _records(spark, [line(temp="+9999"), line(temp="+0100")])
+    assert weather.valid_readings(recs).count() == 1
+    kept = weather.valid_readings(recs, drop_missing=False).orderBy("temp_tenths").collect()
+    assert [r.temp_tenths for r in kept] == [100, 9999]
+
+
+def test_fail_mode_stops_on_unparseable_line(spark):
+    import pytest
+
+    recs = _records(spark, [line(), line(length=60)])
+    assert weather.parseable_readings(recs).count() == 1
+    with pytest.raises(Exception, match="unparseable weather line"):
+        weather.parseable_readings(recs, on_error="fail").select("year").collect()
+
+
+def test_sort_by_avro_schema_uses_order_attributes(spark):
+    from tallyspark.sources.avro import sort_by_avro_schema
+
+    df = spark.createDataFrame([("b", 1.0, 2000), ("a", 1.0, 2001), ("a", 2.0, 1999), ("a", 2.0, 1990)],
+                               "stationId string, temperature double, year int")
+    got = [tuple(r) for r in sort_by_avro_schema(df, weather.DISTINCT_READINGS_SCHEMA).collect()]
+    assert got == [("a", 2.0, 1990), ("a", 2.0, 1999), ("a", 1.0, 2001), ("b", 1.0, 2000)]
+
+
+def test_hottest_pairs_written_with_record_key(spark, scratch_dir, monkeypatch):
+    recs = _records(spark, [line(when="192901011200", temp="+0050"), line(when="193001011200", temp="+0070"),
+                            line(station="000009", when="193001011200", temp="+0070")])
+    monkeypatch.setattr(weather, "_records", lambda s, r, *c: recs)
+    out = os.path.join(scratch_dir, "pairs")
+    rows = weather.run_hottest_stations_by_year(spark, "unused", out).collect()
+    assert [r.year for r in rows] == [1930, 1930, 1929]
+    schema = weather.read_avro(spark, out).schema
+    assert schema["key"].dataType.simpleString() == "struct<year:int,temperature:float>"
+    assert schema["value"].dataType.simpleString() == "string"
+
+
+def test_scaled_number(spark):
+    from pyspark.sql import functions as F
+
+    from tallyspark.functions.parsing import scaled_number
+
+    rows = spark.createDataFrame([("+0031",), ("-0120",), ("00311",), ("+ 31",)], "t string")
+    got = [r.v for r in rows.select(scaled_number(F.col("t")).alias("v")).collect()]
+    assert got == [3.1, -12.0, 31.1, None]
