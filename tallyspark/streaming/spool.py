@@ -55,10 +55,8 @@ def late_spool_files(events: DataFrame, allowed_lag_seconds: int = 3600) -> Data
         F.min("ts").alias("earliest_event"),
         F.max("ts").alias("latest_event"),
     )
-    lag = F.unix_timestamp(F.col("arrived_at").cast("timestamp")) - F.unix_timestamp(
-        F.col("earliest_event").cast("timestamp")
-    )
-    return per_file.where(lag > allowed_lag_seconds).select(
+    allowed = F.make_dt_interval(secs=F.lit(allowed_lag_seconds))
+    return per_file.where(F.col("earliest_event") + allowed < F.col("arrived_at")).select(
         "file_name", "arrived_at", "n_lines", "earliest_event", "latest_event"
     )
 
@@ -193,9 +191,9 @@ def _ntz(value) -> Column:
 
 
 def _window_start(ts: Column, seconds: int) -> Column:
-    epoch = F.unix_timestamp(ts.cast("timestamp"))
-    start = F.timestamp_seconds(F.floor(epoch / seconds) * seconds)
-    return start.cast("timestamp_ntz")
+    """Start of the fixed ``seconds``-long window holding ``ts`` (epoch-aligned, so ten-minute
+    windows start on the hour)."""
+    return F.window(ts, f"{seconds} seconds").start
 
 
 def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoint: str,
@@ -212,7 +210,8 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
 
     Per batch the job writes, under ``out`` and overwriting on replay:
 
-    * ``partials/batch_id=N``: kept-line counts per window and level;
+    * ``partials/batch_id=N``: kept-line counts per window and level, partitioned by the
+      window's day so that finalising windows reads only the days that can close;
     * ``progress/batch_id=N``: the batch's largest event time and its late-line count;
     * ``final/batch_id=N``: windows that became final in this batch (their end is at or
       below the new watermark), with their complete counts.
@@ -237,10 +236,14 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
         judged = lines.join(F.broadcast(marks), "file_path").withColumn(
             "late", F.coalesce(F.col("ts") < F.col("wm"), F.lit(False))
         ).persist()
-        judged.where(~F.col("late")).groupBy(
-            _window_start(F.col("ts"), window_seconds).alias("window_start"), "level"
-        ).agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-            f"{out}/partials/batch_id={batch_id}"
+        (
+            judged.where(~F.col("late"))
+            .groupBy(_window_start(F.col("ts"), window_seconds).alias("window_start"), "level")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("window_day", F.to_date("window_start"))
+            .write.mode("overwrite")
+            .partitionBy("window_day")
+            .parquet(f"{out}/partials/batch_id={batch_id}")
         )
         judged.agg(
             F.max("ts").alias("max_event"), F.count(F.when(F.col("late"), 1)).alias("late_lines")
@@ -275,7 +278,11 @@ def _emit_final(spark: SparkSession, out: str, batch_id: int, previous, window_s
         old_mark = _ntz(previous) - F.make_dt_interval(secs=F.lit(lateness_seconds))
         closing = closing & (end > old_mark)
     partials = spark.read.parquet(f"{out}/partials").where(F.col("batch_id") <= batch_id)
-    partials.where(closing).groupBy("window_start", "level").agg(F.sum("n").alias("n")).write.mode(
+    # Only days that can hold a closing window are read (partition pruning).
+    days = F.col("window_day") <= F.to_date(new_mark)
+    if previous is not None:
+        days = days & (F.col("window_day") >= F.date_sub(F.to_date(old_mark), 1))
+    partials.where(days & closing).groupBy("window_start", "level").agg(F.sum("n").alias("n")).write.mode(
         "overwrite"
     ).parquet(f"{out}/final/batch_id={batch_id}")
 
