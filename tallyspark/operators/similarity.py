@@ -102,7 +102,8 @@ def cosine_similarity(scores: DataFrame, user: str = "user_id", item: str = "ite
     """Both directions of every item pair with at least ``min_common`` common users:
     ``item_id, other_item_id, common_users, similarity``."""
     pairs = cosine_pairs(scores, user, item, score, block_size).where(F.col("common") >= min_common)
-    sim = F.col("dot") / (F.sqrt("na") * F.sqrt("nb"))
+    # A user set whose scores are all zero has no direction: its similarity is null.
+    sim = F.try_divide(F.col("dot"), F.sqrt("na") * F.sqrt("nb"))
     forward = pairs.select(
         F.col("item_a").alias("item_id"), F.col("item_b").alias("other_item_id"),
         F.col("common").alias("common_users"), sim.alias("similarity"),

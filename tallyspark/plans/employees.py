@@ -64,12 +64,14 @@ def employee_rejection_reason(record: Column) -> Column:
 
 
 def department_pay_summary(employees: DataFrame) -> DataFrame:
+    """Means are the exact decimal sum as a double over the count of values; a department
+    without values gets a null mean."""
     return employees.groupBy("department").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(F.col("salary_or_hourly") == "Salary", 1)).alias("n_salaried"),
         F.count(F.when(F.col("salary_or_hourly") == "Hourly", 1)).alias("n_hourly"),
-        (F.sum("annual_salary").cast("double") / F.count("annual_salary")).alias("mean_annual_salary"),
-        (F.sum("hourly_rate").cast("double") / F.count("hourly_rate")).alias("mean_hourly_rate"),
+        F.try_divide(F.sum("annual_salary").cast("double"), F.count("annual_salary")).alias("mean_annual_salary"),
+        F.try_divide(F.sum("hourly_rate").cast("double"), F.count("hourly_rate")).alias("mean_hourly_rate"),
     )
 
 
