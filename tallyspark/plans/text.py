@@ -185,7 +185,9 @@ def run_word_count_sharded(spark: SparkSession, root: str, out: str | None = Non
                            n: int = 2, mode: str = "overwrite") -> DataFrame:
     """Word count written as ``n`` shards with disjoint words, each sorted by word."""
     out = out or fresh_path(spark, "word_count_sharded")
-    write_hash_partitioned(word_count(_lines(spark, root)), out, "word", n, "\t", mode)
+    counts = word_count(_lines(spark, root)).persist()
+    write_hash_partitioned(counts, out, "word", n, "\t", mode)
+    counts.unpersist()
     pairs = spark.read.text(out).select("value", shard_of_file().alias("shard"))
     pattern = r"^(.*)\t([0-9]+)$"
     return pairs.select(

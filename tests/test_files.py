@@ -49,3 +49,12 @@ def test_csv_split_counts_empty_and_absent_fields(spark):
 
     got = [r.f for r in rows.select(csv_split(F.col("r")).alias("f")).collect()]
     assert got == [["A,  B", "x", "", ""], ["a", 'q"q'], [""]]
+
+
+def test_two_keys_use_both_shards(spark, scratch_dir):
+    for words in (["a", "b"], ["same", "same", "other"], ["x" * i for i in range(1, 6)]):
+        df = spark.createDataFrame([(w, 1) for w in words], "word string, n bigint").distinct()
+        out = os.path.join(scratch_dir, "two-" + str(len(words)))
+        write_hash_partitioned(df, out, "word", 2)
+        parts = [p for p in os.listdir(out) if p.startswith("part-") and os.path.getsize(os.path.join(out, p))]
+        assert len(parts) == 2
