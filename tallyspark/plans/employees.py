@@ -34,7 +34,7 @@ def parse_employees(records: DataFrame) -> DataFrame:
     """Typed employee rows; header records skipped, empty fields null, unreadable numbers
     null, text kept exactly."""
     rec = csv_fields(F.col("record"), 8)
-    f = [rec[f"_c{i}"] for i in range(8)]
+    f = [F.nullif(rec[f"_c{i}"], F.lit("")) for i in range(8)]
     return records.where(F.col("record") != HEADER).select(
         "file_name",
         "record_no",
@@ -115,7 +115,7 @@ def run_quarantine_employee_records(spark: SparkSession, root: str, out: str | N
         .withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
     )
     rec = csv_fields(F.col("record"), 8)
-    f = [rec[f"_c{i}"] for i in range(8)]
+    f = [F.nullif(rec[f"_c{i}"], F.lit("")) for i in range(8)]
     routed = routed.select(
         "file_name", "record_no", "outcome", "reason",
         *[f[i].alias(EMPLOYEE_COLUMNS[i]) for i in range(5)],

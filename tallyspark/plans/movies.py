@@ -265,7 +265,8 @@ def run_top_rated_titles_naive(spark: SparkSession, root: str, regex: str = ADVE
     rows = top_rated_titles(parse_movies_naive(_movie_lines(spark, root)),
                             _ratings(spark, root, "movie_id", "rating"), regex)
     write_delimited(rows.orderBy("movie_id", "genres", "title"), out, "\t", mode)
-    back = read_delimited(spark, out, TOP_RATED_SCHEMA, "\t")
+    # Every written row has a title and genres (possibly empty), so empty reads back as "".
+    back = read_delimited(spark, out, TOP_RATED_SCHEMA, "\t", empty_as_null=False)
     return back.select("movie_id", "genres", F.col("rating").cast("int").alias("rating"), "title")
 
 

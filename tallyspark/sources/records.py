@@ -112,10 +112,15 @@ def parse_csv_records(
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType, sep: str = "\t"
+    spark: SparkSession, path: str, schema: StructType, sep: str = "\t",
+    empty_as_null: bool = True,
 ) -> DataFrame:
-    """Typed scan of separator-split text files; no quoting, bad fields become null."""
-    return spark.read.schema(schema).options(sep=sep, quote="", mode="PERMISSIVE").csv(path)
+    """Typed scan of separator-split text files; no quoting, bad fields become null.
+    With ``empty_as_null=False`` an empty field reads as the empty string."""
+    options = {"sep": sep, "quote": "", "mode": "PERMISSIVE"}
+    if not empty_as_null:
+        options["nullValue"] = _NO_NULL_MARKER
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def read_csv(

@@ -245,9 +245,12 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
             .partitionBy("window_day")
             .parquet(f"{out}/partials/batch_id={batch_id}")
         )
-        judged.agg(
+        summary = judged.agg(
             F.max("ts").alias("max_event"), F.count(F.when(F.col("late"), 1)).alias("late_lines")
-        ).write.mode("overwrite").parquet(f"{out}/progress/batch_id={batch_id}")
+        )
+        summary.write.mode("overwrite").parquet(f"{out}/progress/batch_id={batch_id}")
+        late = session.read.parquet(f"{out}/progress/batch_id={batch_id}").first().late_lines
+        LOG.info("window counts batch %s: %s late lines dropped", batch_id, late)
         judged.unpersist()
         _emit_final(session, out, batch_id, previous, window_seconds, lateness_seconds)
 
