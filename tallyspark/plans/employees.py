@@ -129,7 +129,7 @@ def run_quarantine_employee_records(spark: SparkSession, root: str, out: str | N
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 # DuckDB statements over a view ``employee_csv``; the quote-aware split is stated with a
 # field regex (a quoted field with doubled quotes inside, or a run of non-commas).
 # Means are the exact decimal sum as a double divided by the count.

@@ -152,7 +152,7 @@ def run_member_family_rows(spark: SparkSession, root: str, table: str | None = N
     return spark.table(table)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 # DuckDB statements over a view ``member_lines``.
 
 _FIELDS = r"""

@@ -328,7 +328,7 @@ def run_top_movies_per_occupation(spark: SparkSession, root: str, k: int = 3) ->
                                      members, k)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 # DuckDB statements over views ``movie_lines``, ``ratings`` and ``member_lines``.  The
 # quote-aware CSV split is stated with a field regex: a quoted field (doubled quotes inside)
 # or a run of non-commas.

@@ -255,7 +255,7 @@ def run_movie_recommendations(spark: SparkSession, root: str, k: int = 10) -> Da
     return movie_recommendations(_ratings(spark, root), members, movies, k)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 # Brute force over a view ``ratings``: pairs of movies through every common user.  It
 # states the exact result for small tables; the job itself never lists pairs per user.
 

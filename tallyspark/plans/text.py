@@ -298,7 +298,7 @@ def run_approx_frequent_words(spark: SparkSession, root: str, share: float = 0.0
     return approx_frequent_words(_lines(spark, root), share)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 # DuckDB statements over a view ``text_lines`` that state the exact results above.  The
 # character class spells out the JVM's \s: space, tab, LF, VT, FF, CR.
 

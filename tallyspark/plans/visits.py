@@ -110,7 +110,7 @@ def run_co_visit_components(spark: SparkSession, root: str) -> DataFrame:
     return co_visit_components(_visits(spark, root))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 # DuckDB statements over views ``site_users`` and ``site_visits``.
 
 TOP_SITES_BY_AGE_BAND_SQL = """

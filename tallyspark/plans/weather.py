@@ -369,7 +369,7 @@ def run_hottest_stations_by_year(spark: SparkSession, root: str, out: str | None
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 # DuckDB statements over a view ``weather_records``.
 
 _PARSED = r"""

@@ -302,7 +302,7 @@ def late_line_count(spark: SparkSession, out: str) -> int:
     return spark.read.parquet(f"{out}/progress").agg(F.sum("late_lines")).first()[0] or 0
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 # DuckDB statement over a view ``spool_events``.
 
 LATE_SPOOL_FILES_SQL = r"""
