@@ -61,3 +61,17 @@ def test_level_windows_drop_lines_below_watermark(spark, scratch_dir):
     assert spool.late_line_count(spark, out) == 1
     final = spark.read.parquet(f"{out}/final")
     assert final.where(F.col("window_start") == "2024-03-01 05:00:00").count() == 0
+
+
+def test_level_windows_survive_a_restart(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "spool")
+    os.makedirs(src)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    base = int(time.time()) - 10_000
+    _drop(src, "1.log", ["2024-03-01T10:00:00Z h INFO a"], base)
+    spool.level_window_counts(spark, src, out, ckpt).awaitTermination()
+    _drop(src, "2.log", ["2024-03-01T08:59:00Z h INFO late", "2024-03-01T09:00:00Z h ERROR kept"], base + 10)
+    spool.level_window_counts(spark, src, out, ckpt).awaitTermination()
+    got = sorted((str(r.window_start), r.level, r.n) for r in spool.read_level_window_counts(spark, out).collect())
+    assert got == [("2024-03-01 09:00:00", "ERROR", 1), ("2024-03-01 10:00:00", "INFO", 1)]
+    assert spool.late_line_count(spark, out) == 1
