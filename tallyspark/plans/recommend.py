@@ -39,9 +39,14 @@ def user_movie_scores(ratings: DataFrame) -> DataFrame:
 
 
 def similar_movies(ratings: DataFrame, min_common: int = 10, k: int = 10) -> DataFrame:
-    """Per movie, its ``k`` most similar other movies (similarity descending, then id)."""
-    sims = cosine_similarity(user_movie_scores(ratings), user="user_id", item="movie_id",
-                             score="score", min_common=min_common)
+    """Per movie, its ``k`` most similar other movies (similarity descending, then id).
+
+    The per-user scores are persisted: they are read once to size the blocks and once for
+    the products.
+    """
+    scores = user_movie_scores(ratings).persist()
+    sims = cosine_similarity(scores, user="user_id", item="movie_id", score="score",
+                             min_common=min_common)
     ranked = sims.withColumn("similarity", F.round("similarity", 12)).withColumn(
         "_rn",
         F.row_number().over(

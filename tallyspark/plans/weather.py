@@ -185,9 +185,14 @@ def distinct_readings(records: DataFrame) -> DataFrame:
     )
 
 
-def hottest_stations(records: DataFrame) -> DataFrame:
-    """Each year's highest valid temperature with every reading row that reached it."""
-    readings = valid_readings(records).select("year", "temp_tenths", "station_id")
+def hottest_stations(records: DataFrame, readings: DataFrame | None = None) -> DataFrame:
+    """Each year's highest valid temperature with every reading row that reached it.
+
+    ``readings`` may pass the persisted ``(year, temp_tenths, station_id)`` projection so the
+    raw lines are parsed once for both the yearly maxima and the join back.
+    """
+    if readings is None:
+        readings = valid_readings(records).select("year", "temp_tenths", "station_id")
     best = top_per_group(readings, "year", "temp_tenths", broadcast_groups=True)
     return best.select(
         "year", (F.col("temp_tenths") / 10.0).cast("float").alias("temperature"), "station_id"
@@ -359,9 +364,12 @@ def run_hottest_stations_by_year(spark: SparkSession, root: str, out: str | None
                                  mode: str = "overwrite") -> DataFrame:
     """Yearly maxima with their stations stored as Avro pairs, latest year first."""
     out = out or fresh_path(spark, "hottest_stations")
-    best = hottest_stations(_records(spark, root, "source_file", "line"))
+    records = _records(spark, root, "source_file", "line")
+    readings = valid_readings(records).select("year", "temp_tenths", "station_id").persist()
+    best = hottest_stations(records, readings)
     ordered = best.orderBy(F.col("year").desc(), F.col("temperature").desc(), F.col("station_id"))
     write_avro_pairs(ordered, out, ["year", "temperature"], "station_id", HOTTEST_STATIONS_SCHEMA, mode)
+    readings.unpersist()
     back = read_avro(spark, out)
     return back.select(
         F.col("key.year").alias("year"), F.col("key.temperature").alias("temperature"),
