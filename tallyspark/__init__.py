@@ -10,6 +10,7 @@ Subpackages:
 * ``plans``     – the complete jobs built from the pieces above, each with a runner that reads
   the input tables from a folder.
 * ``streaming`` – spool-directory ingestion and streaming aggregations.
+* ``session``   – session settings and the shared work folder (``spark.checkpoint.dir``).
 """
 
 __version__ = "0.1.0"
