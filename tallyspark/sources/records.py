@@ -74,12 +74,13 @@ def csv_fields(c: Column, n_fields: int, empty_as_null: bool = True) -> Column:
 
 
 def _convert(raw: Column, data_type: str) -> Column:
+    """Raw field text to ``data_type`` (a type's simple string); unreadable text is null."""
     t = data_type.lower()
-    if t in ("int", "integer", "bigint", "long", "smallint", "short", "tinyint", "byte"):
+    if t in ("int", "bigint", "smallint", "tinyint"):
         return integer_or_null(raw, t)
-    if t.startswith("decimal"):
-        precision, scale = (int(x) for x in re.findall(r"\d+", t) or (10, 0))
-        return decimal_or_null(raw, precision, scale)
+    decimal = re.fullmatch(r"decimal\((\d+),(\d+)\)", t)
+    if decimal:
+        return decimal_or_null(raw, int(decimal.group(1)), int(decimal.group(2)))
     if t == "string":
         return raw
     return raw.try_cast(t)
