@@ -17,7 +17,7 @@ from tallyspark.functions.parsing import DECIMAL2_TEXT, INTEGER_TEXT, decimal_or
 from tallyspark.operators.relational import top_per_group
 from tallyspark.session import fresh_path
 from tallyspark.sources.catalog import register_table
-from tallyspark.sources.records import csv_fields, csv_split
+from tallyspark.sources.records import csv_split
 from tallyspark.sources.tables import read_table
 
 # The header record of the employee extracts.
@@ -33,8 +33,8 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 def parse_employees(records: DataFrame) -> DataFrame:
     """Typed employee rows; header records skipped, empty fields null, unreadable numbers
     null, text kept exactly."""
-    rec = csv_fields(F.col("record"), 8)
-    f = [F.nullif(rec[f"_c{i}"], F.lit("")) for i in range(8)]
+    fields = csv_split(F.col("record"))
+    f = [F.nullif(F.get(fields, i), F.lit("")) for i in range(8)]
     return records.where(F.col("record") != HEADER).select(
         "file_name",
         "record_no",
@@ -114,8 +114,8 @@ def run_quarantine_employee_records(spark: SparkSession, root: str, out: str | N
         .withColumn("reason", reason)
         .withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
     )
-    rec = csv_fields(F.col("record"), 8)
-    f = [F.nullif(rec[f"_c{i}"], F.lit("")) for i in range(8)]
+    fields = csv_split(F.col("record"))
+    f = [F.nullif(F.get(fields, i), F.lit("")) for i in range(8)]
     routed = routed.select(
         "file_name", "record_no", "outcome", "reason",
         *[f[i].alias(EMPLOYEE_COLUMNS[i]) for i in range(5)],
