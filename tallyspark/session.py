@@ -17,6 +17,28 @@ from pyspark.sql import SparkSession
 _LOCAL_WORK_DIRS: dict[str, str] = {}
 
 
+MIB = 1 << 20
+
+
+def scale_settings(input_bytes: int, total_cores: int, partition_mib: int = 256) -> dict[str, str]:
+    """Partition sizing for an input of ``input_bytes`` on ``total_cores`` executor cores.
+
+    Scan splits and shuffle partitions target ``partition_mib`` each (so a task's share fits
+    in executor memory with room for hash tables), never fewer than two waves of tasks;
+    adaptive execution then coalesces small shuffle partitions and splits skewed ones at
+    run time, so the static count only needs to be large enough.
+    """
+    target = partition_mib * MIB
+    shuffle = max(2 * total_cores, -(-input_bytes // target))
+    return {
+        "spark.sql.files.maxPartitionBytes": f"{partition_mib}m",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{partition_mib}m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * partition_mib}m",
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "tallyspark",
@@ -26,7 +48,8 @@ def build_session(
     """Create (or reuse) a session with the settings the jobs rely on.
 
     UTC session time (timestamp parsing and ``timestamp_ntz`` conversion), adaptive query
-    execution with partition coalescing and skew-join splitting, and no web UI.
+    execution with partition coalescing and skew-join splitting, and no web UI.  For large
+    inputs pass ``extra=scale_settings(input_bytes, cores)``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

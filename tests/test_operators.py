@@ -65,3 +65,12 @@ def test_top_k_and_join_back(spark):
     assert [r.k for r in top.collect()] == ["a", "b"]
     details = spark.createDataFrame([("a", "x"), ("a", "y"), ("c", "z")], "k string, d string")
     assert sorted(r.d for r in join_back(top.select("k"), details, "k").collect()) == ["x", "y"]
+
+
+def test_scale_settings_size_partitions_from_input():
+    from tallyspark.session import scale_settings
+
+    big = scale_settings(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    small = scale_settings(10 * 1024**2, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
