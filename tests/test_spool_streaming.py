@@ -75,3 +75,14 @@ def test_level_windows_survive_a_restart(spark, scratch_dir):
     got = sorted((str(r.window_start), r.level, r.n) for r in spool.read_level_window_counts(spark, out).collect())
     assert got == [("2024-03-01 09:00:00", "ERROR", 1), ("2024-03-01 10:00:00", "INFO", 1)]
     assert spool.late_line_count(spark, out) == 1
+
+
+def test_durable_sink_rolls_files_by_record_count(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "spool")
+    os.makedirs(src)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    _drop(src, "a.log", [f"2024-03-01T00:00:0{i}Z h INFO line {i}" for i in range(5)], 1000)
+    spool.await_all(spool.ingest_spool(spark, src, out, ckpt, max_records=2))
+    parts = [p for p in os.listdir(f"{out}/events") if p.startswith("part-")]
+    sizes = sorted(sum(1 for _ in open(os.path.join(out, "events", p))) for p in parts)
+    assert sum(sizes) == 5 and max(sizes) <= 2
