@@ -63,11 +63,11 @@ def connected_components(
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
-    e.write.mode("overwrite").parquet(f"{base}/round=0")
+    e.write.parquet(f"{base}/round=0")
     e = spark.read.parquet(f"{base}/round=0")
     for rounds in range(1, max_rounds + 1):
         path = f"{base}/round={rounds}"
-        _small_star(_large_star(e)).write.mode("overwrite").parquet(path)
+        _small_star(_large_star(e)).write.parquet(path)
         after = spark.read.parquet(path)
         changed = after.exceptAll(e).unionByName(e.exceptAll(after)).limit(1).count()
         e = after

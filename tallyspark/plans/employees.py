@@ -103,7 +103,7 @@ def run_top_paid_per_department(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quarantine_employee_records(spark: SparkSession, root: str, out: str | None = None,
-                                    mode: str = "overwrite") -> DataFrame:
+                                    mode: str = "errorifexists") -> DataFrame:
     """Route every non-header record in one pass to ``outcome=accepted`` (typed employee
     row) or ``outcome=rejected`` (with reason); returns the quarantine read back."""
     out = out or fresh_path(spark, "employee_quarantine")

@@ -113,7 +113,7 @@ def run_parse_member_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quarantine_member_records(spark: SparkSession, root: str, out: str | None = None,
-                                  mode: str = "overwrite") -> DataFrame:
+                                  mode: str = "errorifexists") -> DataFrame:
     """Route every line in one pass to ``outcome=accepted`` (typed member) or
     ``outcome=rejected`` (line and reason); returns the quarantine read back."""
     out = out or fresh_path(spark, "member_quarantine")

@@ -259,7 +259,7 @@ TOP_RATED_SCHEMA = StructType([
 
 
 def run_top_rated_titles_naive(spark: SparkSession, root: str, regex: str = ADVENTURE,
-                               out: str | None = None, mode: str = "overwrite") -> DataFrame:
+                               out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Naive-reader job written as tab-separated text sorted by movie id; rows read back."""
     out = out or fresh_path(spark, "top_rated_titles")
     rows = top_rated_titles(parse_movies_naive(_movie_lines(spark, root)),
@@ -271,7 +271,7 @@ def run_top_rated_titles_naive(spark: SparkSession, root: str, regex: str = ADVE
 
 
 def run_top_rated_titles_csv(spark: SparkSession, root: str, regex: str = ADVENTURE,
-                             out: str | None = None, mode: str = "overwrite") -> DataFrame:
+                             out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Quote-aware job written as CSV headed ``MovieId,Genres,Rating,Title``; rows read back."""
     out = out or fresh_path(spark, "top_rated_titles_csv")
     rows = top_rated_titles(parse_movies(_movie_lines(spark, root)),

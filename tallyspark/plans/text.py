@@ -174,7 +174,7 @@ def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, root: str, out: str | None = None,
-                   mode: str = "overwrite") -> DataFrame:
+                   mode: str = "errorifexists") -> DataFrame:
     """Word count written as ``word<TAB>n`` text sorted by word; returns the rows read back."""
     out = out or fresh_path(spark, "word_count")
     write_delimited(word_count(_lines(spark, root)).orderBy("word"), out, "\t", mode)
@@ -182,7 +182,7 @@ def run_word_count(spark: SparkSession, root: str, out: str | None = None,
 
 
 def run_word_count_sharded(spark: SparkSession, root: str, out: str | None = None,
-                           n: int = 2, mode: str = "overwrite") -> DataFrame:
+                           n: int = 2, mode: str = "errorifexists") -> DataFrame:
     """Word count written as ``n`` shards with disjoint words, each sorted by word."""
     out = out or fresh_path(spark, "word_count_sharded")
     counts = word_count(_lines(spark, root)).persist()
@@ -223,7 +223,7 @@ WORD_COUNT_AVRO_SCHEMA = record_schema("WordCount", [("key", "string"), ("value"
 
 
 def run_word_count_avro(spark: SparkSession, root: str, out: str | None = None,
-                        mode: str = "overwrite") -> DataFrame:
+                        mode: str = "errorifexists") -> DataFrame:
     """Word count stored as Avro ``{key: string, value: int}``; returns the records read back."""
     out = out or fresh_path(spark, "word_count_avro")
     pairs = word_count(_lines(spark, root)).select(
@@ -246,7 +246,7 @@ def run_letter_frequency(spark: SparkSession, root: str, threshold: int = 3) ->
 
 
 def run_word_letter_report(spark: SparkSession, root: str, threshold: int = 3,
-                           out: str | None = None, mode: str = "overwrite") -> DataFrame:
+                           out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Three results of one job in ``counts``, ``frequent`` and ``letters`` folders of
     ``(key,n)`` lines.
 

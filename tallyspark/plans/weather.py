@@ -232,7 +232,7 @@ def run_observation_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quarantine_weather_records(spark: SparkSession, root: str, out: str | None = None,
-                                   mode: str = "overwrite") -> DataFrame:
+                                   mode: str = "errorifexists") -> DataFrame:
     """Route every line in one pass to ``<out>/outcome=accepted`` (typed readings) or
     ``<out>/outcome=rejected`` (raw line and reason); returns the quarantine."""
     out = out or fresh_path(spark, "weather_quarantine")
@@ -278,21 +278,21 @@ def _write_yearly(spark: SparkSession, df: DataFrame, name: str, descending: boo
 
 
 def run_yearly_mean_temperature(spark: SparkSession, root: str, out: str | None = None,
-                                mode: str = "overwrite") -> DataFrame:
+                                mode: str = "errorifexists") -> DataFrame:
     """``year<TAB>mean`` text, ascending by year."""
     return _write_yearly(spark, yearly_mean(_records(spark, root, "line")),
                          "yearly_mean", False, out, mode)
 
 
 def run_yearly_mean_latest_first(spark: SparkSession, root: str, out: str | None = None,
-                                 mode: str = "overwrite") -> DataFrame:
+                                 mode: str = "errorifexists") -> DataFrame:
     """``year<TAB>mean`` text, latest year first."""
     return _write_yearly(spark, yearly_mean(_records(spark, root, "line")),
                          "yearly_mean_desc", True, out, mode)
 
 
 def run_yearly_mean_by_era(spark: SparkSession, root: str, boundary: int = 1930,
-                           out: str | None = None, mode: str = "overwrite") -> DataFrame:
+                           out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Yearly mean in tenths routed to ``bucket=0`` (before ``boundary``) and ``bucket=1``,
     each output sorted by year descending."""
     out = out or fresh_path(spark, "yearly_mean_by_era")
@@ -350,7 +350,7 @@ HOTTEST_STATIONS_SCHEMA = {
 
 
 def run_distinct_readings_avro(spark: SparkSession, root: str, out: str | None = None,
-                               mode: str = "overwrite") -> DataFrame:
+                               mode: str = "errorifexists") -> DataFrame:
     """Distinct valid readings stored as sorted Avro records; returns the records read back."""
     out = out or fresh_path(spark, "distinct_readings")
     rows = sort_by_avro_schema(
@@ -361,7 +361,7 @@ def run_distinct_readings_avro(spark: SparkSession, root: str, out: str | None =
 
 
 def run_hottest_stations_by_year(spark: SparkSession, root: str, out: str | None = None,
-                                 mode: str = "overwrite") -> DataFrame:
+                                 mode: str = "errorifexists") -> DataFrame:
     """Yearly maxima with their stations stored as Avro pairs, latest year first."""
     out = out or fresh_path(spark, "hottest_stations")
     records = _records(spark, root, "source_file", "line")

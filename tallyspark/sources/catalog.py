@@ -38,7 +38,7 @@ def register_csv_table(
 
 
 def register_table(
-    spark: SparkSession, df: DataFrame, name: str, path: str, mode: str = "overwrite"
+    spark: SparkSession, df: DataFrame, name: str, path: str, mode: str = "errorifexists"
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and register a named catalog table over it."""
     df.write.mode(mode).parquet(path)

@@ -82,6 +82,16 @@ def stream_lines(spark: SparkSession, directory: str, max_files: int | None = No
     )
 
 
+def _batch_done(spark: SparkSession, path: str) -> bool:
+    """True when a batch folder was completely written by an earlier attempt (its commit
+    marker exists).  Replayed batches carry the same input, so they are skipped; a folder
+    left incomplete by a failed attempt is rewritten."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
 def _trigger(writer, interval: str | None):
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
 
@@ -154,8 +164,9 @@ def stream_word_count(spark: SparkSession, spool_dir: str, result: str, checkpoi
     """Running counts of lower-cased non-empty whitespace tokens.
 
     The aggregation state lives in the checkpoint; after every batch the changed counts are
-    written to ``<result>/batch_id=N`` (overwritten on replay, so a restart never double
-    counts).  :func:`read_word_counts` gives the current table.
+    written to ``<result>/batch_id=N``.  A replayed batch finds its folder complete and is
+    skipped, so a restart never double counts.  :func:`read_word_counts` gives the current
+    table.
     """
     stream = stream_lines(spark, spool_dir, max_files)
     counts = (
@@ -166,7 +177,9 @@ def stream_word_count(spark: SparkSession, spool_dir: str, result: str, checkpoi
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result}/batch_id={batch_id}")
+        path = f"{result}/batch_id={batch_id}"
+        if not _batch_done(batch.sparkSession, path):
+            batch.write.mode("overwrite").parquet(path)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -215,10 +228,15 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
     * ``progress/batch_id=N``: the batch's largest event time and its late-line count;
     * ``final/batch_id=N``: windows that became final in this batch (their end is at or
       below the new watermark), with their complete counts.
+
+    ``final`` is written last, so a replayed batch whose ``final`` folder is complete is
+    skipped; otherwise its folders are rewritten from the same input.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        if _batch_done(session, f"{out}/final/batch_id={batch_id}"):
+            return
         lines = batch.select(
             "file_path", "arrived_at",
             event_time(F.col("line")).alias("ts"), level(F.col("line")).alias("level"),
