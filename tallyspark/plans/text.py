@@ -12,6 +12,7 @@ holding a third of all tokens costs one row per task in the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,17 +158,36 @@ def top_words_per_document(lines: DataFrame, k: int = 3) -> DataFrame:
     return rank_within(word_count_by_document(lines), "doc_id", [F.col("n").desc()], k)
 
 
-def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
-    """Words whose count exceeds ``share`` of all non-empty lower-cased tokens.
+# Largest frequent-items sketch the job asks for (counters per task).
+MAX_SKETCH_ITEMS = 1 << 20
+
 
-    The counts are partially aggregated before the shuffle and persisted; the token total is
-    one number computed from them, so the corpus is tokenized once and only the threshold
-    travels to the driver.  Counts are exact, which bounds the estimate error by zero.
+def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
+    """Words whose count exceeds ``share`` of all non-empty lower-cased tokens, with
+    estimated counts, from one pass with a mergeable frequent-items sketch.
+
+    Each task keeps a sketch of ``m`` counters (Spark's ``approx_top_k``) and ships only the
+    sketch, never its vocabulary; sketches merge into one.  The estimate error is at most
+    ``3.5 / m`` of the token total, so with ``m >= 70 / share`` it stays within
+    ``0.05 * share`` of the total.  Reporting words estimated above ``0.95 * share`` of the
+    total then includes every word above ``share`` and excludes every word below
+    ``0.9 * share``; at most ``1 / (0.9 * share)`` words can qualify, which bounds ``k``.
     """
+    m = 1
+    while m < 70.0 / share:
+        m <<= 1
+    m = min(m, MAX_SKETCH_ITEMS)
+    k = min(m, math.ceil(1.0 / (0.9 * share)) + 1)
     toks = tokens(lines, lower=True, keep_empty=False)
-    counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("n")).persist()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") > F.lit(share * total))
+    summary = toks.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(word, {k}, {m})").alias("top"),
+    )
+    return (
+        summary.select("total", F.explode("top").alias("t"))
+        .where(F.col("t.count") > F.lit(0.95 * share) * F.col("total"))
+        .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("n"))
+    )
 
 
 # --------------------------------------------------------------------------- runners
