@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.parsing import integer_or_null
 
-# Quality codes of a trustworthy reading.
+# Quality codes of a trustworthy reading, and the digits that mark a missing temperature.
 VALID_QUALITY = ("0", "1", "4", "5", "9")
 MISSING_DIGITS = "9999"
 

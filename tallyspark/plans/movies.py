@@ -29,6 +29,7 @@ from tallyspark.sinks.files import write_csv, write_delimited
 from tallyspark.sources.records import csv_split, read_csv, read_delimited, split_fields
 from tallyspark.sources.tables import read_table
 
+# Default whole-string genre pattern, and the marker of a movie without genres.
 ADVENTURE = ".*Adventure*."
 NO_GENRES = "(no genres listed)"
 

@@ -38,6 +38,7 @@ from tallyspark.sinks.files import (
 from tallyspark.sources.avro import read_avro, record_schema, write_avro
 from tallyspark.sources.tables import read_table
 
+# Keywords counted by default, and the terms a matching line must all contain.
 DEFAULT_KEYWORDS = ("hadoop", "java")
 DEFAULT_TERMS = ("BSD", "http")
 
