@@ -22,6 +22,7 @@ QUOTE_SCHEMA = StructType([
 
 
 def _quotes(spark):
+    # made-up stock quotes
     rows = [
         (1, "ABC", datetime.datetime(2020, 1, 2), 1.5, 2.0, 1.0),
         (2, None, None, None, None, None),

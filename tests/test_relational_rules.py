@@ -13,6 +13,7 @@ def _lines(spark, lines):
 
 
 def test_member_parsing_and_roles(spark):
+    # made-up member records
     lines = _lines(spark, [
         "1|40|M|lawyer|07605", "2|55|M|lawyer|V3N4P", "3|55|M|lawyer|12345", "4|60|m|lawyer|1",
         "5|70|M| Lawyer|1", "6||M|lawyer|1", "x7|80|M|lawyer|1", "", "8|30|M", "9|30|M|lawyer|1|extra",
@@ -35,6 +36,7 @@ def test_member_quarantine_reasons(spark):
 
 
 def test_family_rows_take_greatest_value_and_skip_empty(spark):
+    # made-up member records
     lines = _lines(spark, ["7|30|M|writer|", "7|31|M||00123", "8||F|artist|11111"])
     rows = {r.row_key: r for r in members.family_rows(lines).collect()}
     assert dict(rows["7"].personal_details) == {"age": b"31", "gender": b"M", "zip_code": b"00123"}
@@ -43,6 +45,7 @@ def test_family_rows_take_greatest_value_and_skip_empty(spark):
 
 
 def test_two_movie_readers_differ_on_quoted_titles(spark):
+    # made-up movie records
     lines = _lines(spark, ['2,"Ramble On, The (1994)",Comedy', '3,"Say ""Hi""\nAgain",Drama|Action',
                            "4,Plain,", "x,Bad Id,Drama"])
     quoted = {r.movie_id: r for r in movies.parse_movies(lines).collect()}
