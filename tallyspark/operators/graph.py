@@ -44,6 +44,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return star.unionByName(keep_u).where(F.col("a") != F.col("b")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Converged: no node is both a leaf (``a``) and a centre (``b``), and no leaf has two
+    centres.  Every edge points from a larger node to a smaller one, so each star's centre
+    is then its component's smallest node."""
+    centres = edges.select(F.col("b").alias("a"))
+    leaf_is_centre = edges.select("a").join(centres, "a", "left_semi").limit(1).count()
+    if leaf_is_centre:
+        return False
+    return edges.groupBy("a").count().where(F.col("count") > 1).limit(1).count() == 0
+
+
 def connected_components(
     edges: DataFrame, src: str = "src", dst: str = "dst", work_path: str | None = None,
     max_rounds: int = 200,
@@ -68,10 +79,8 @@ def connected_components(
     for rounds in range(1, max_rounds + 1):
         path = f"{base}/round={rounds}"
         _small_star(_large_star(e)).write.parquet(path)
-        after = spark.read.parquet(path)
-        changed = after.exceptAll(e).unionByName(e.exceptAll(after)).limit(1).count()
-        e = after
-        if changed == 0:
+        e = spark.read.parquet(path)
+        if _is_star_forest(e):
             break
     # Converged: every edge joins a node (a) to its component's smallest node (b).
     labels = e.select(F.col("a").alias("node"), F.col("b").alias("component"))
