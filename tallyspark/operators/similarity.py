@@ -97,10 +97,21 @@ def cosine_pairs(scores: DataFrame, user: str = "user_id", item: str = "item_id"
     )
 
 
+def prune_scores(scores: DataFrame, user: str, item: str, min_common: int) -> DataFrame:
+    """Drop rows that cannot take part in a pair with ``min_common`` common users: items
+    scored by fewer than ``min_common`` users, then users left with fewer than two items.
+    The result is unchanged and the blocked products see less data."""
+    items = scores.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_common)
+    kept = scores.join(items.select(item), item, "left_semi")
+    users = kept.groupBy(user).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return kept.join(users.select(user), user, "left_semi")
+
+
 def cosine_similarity(scores: DataFrame, user: str = "user_id", item: str = "item_id",
                       score: str = "score", min_common: int = 1, block_size: int = 1024) -> DataFrame:
     """Both directions of every item pair with at least ``min_common`` common users:
     ``item_id, other_item_id, common_users, similarity``."""
+    scores = prune_scores(scores, user, item, max(min_common, 1))
     pairs = cosine_pairs(scores, user, item, score, block_size).where(F.col("common") >= min_common)
     # A user set whose scores are all zero has no direction: its similarity is null.
     sim = F.try_divide(F.col("dot"), F.sqrt("na") * F.sqrt("nb"))
