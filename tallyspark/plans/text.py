@@ -159,8 +159,9 @@ def top_words_per_document(lines: DataFrame, k: int = 3) -> DataFrame:
     return rank_within(word_count_by_document(lines), "doc_id", [F.col("n").desc()], k)
 
 
-# Largest frequent-items sketch the job asks for (counters per task).
-MAX_SKETCH_ITEMS = 1 << 20
+# Largest frequent-items sketch the job asks for (counters per task); Spark accepts up to
+# one million.
+MAX_SKETCH_ITEMS = 1 << 19
 
 
 def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
@@ -173,6 +174,8 @@ def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     ``0.05 * share`` of the total.  Reporting words estimated above ``0.95 * share`` of the
     total then includes every word above ``share`` and excludes every word below
     ``0.9 * share``; at most ``1 / (0.9 * share)`` words can qualify, which bounds ``k``.
+    Shares below about ``1.3e-4`` hit the sketch size limit and get the looser bound
+    ``3.5 / m`` of the total.
     """
     m = 1
     while m < 70.0 / share:
