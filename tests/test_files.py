@@ -83,3 +83,14 @@ def test_read_lines_and_typed_record_parsing(spark, scratch_dir):
     assert [g[0] for g in got] == ["A, B", "C", "D"]
     assert [None if g[1] is None else str(g[1]) for g in got] == ["12.50", None, None]
     assert got[1][2] is None
+
+
+def test_read_back_pairs_with_other_separators(spark, scratch_dir):
+    from tallyspark.sinks.files import read_back_pairs
+
+    df = spark.createDataFrame([("a|b", 1), ("", 2)], "k string, n bigint")
+    for sep in ("\t", "|", "::"):
+        out = os.path.join(scratch_dir, "pairs" + str(len(sep)) + ("p" if sep == "|" else ""))
+        write_delimited(df, out, sep)
+        got = sorted(tuple(r) for r in read_back_pairs(spark, out, "k", "n", sep).collect())
+        assert got == [("", 2), ("a|b", 1)]
