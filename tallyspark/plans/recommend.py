@@ -195,9 +195,23 @@ def rating_prediction(ratings: DataFrame, cutoff: int = TRAIN_CUTOFF) -> DataFra
 # --------------------------------------------------------------------------- recommendations
 
 
+def popular_movies(ratings: DataFrame, k: int, prior: float = 20.0) -> list[tuple[int, float]]:
+    """The ``k`` movies with the highest mean rating shrunk toward the global mean by
+    ``prior`` pseudo-ratings (ties by id), as ``(movie_id, score)`` pairs.  At most ``k``
+    rows reach the driver."""
+    rated = _rated(ratings)
+    mu = rated.agg(F.avg("rating")).first()[0] or 0.0
+    scored = rated.groupBy("movie_id").agg(
+        ((F.sum("rating") + F.lit(prior * mu)) / (F.count(F.lit(1)) + F.lit(prior))).alias("score")
+    )
+    top = scored.orderBy(F.col("score").desc(), "movie_id").limit(k).collect()
+    return [(int(r.movie_id), float(r.score)) for r in top]
+
+
 def movie_recommendations(ratings: DataFrame, members: DataFrame, movies: DataFrame,
                           k: int = 10, rank: int = 8, reg: float = 0.1, seed: int = 7) -> DataFrame:
-    """The ``k`` unrated movies with the highest ALS score for every member with ratings.
+    """The ``k`` unrated movies with the highest ALS score for every member with ratings;
+    members without ratings get the ``k`` movies with the best shrunk mean rating.
 
     A member's top ``k`` unrated movies are among their top ``k + r`` movies overall, where
     ``r`` is the number of movies they rated.  Members are grouped by ``r`` rounded up to a
@@ -222,11 +236,20 @@ def movie_recommendations(ratings: DataFrame, members: DataFrame, movies: DataFr
         users = bucketed.where(F.col("bucket") == b).select(F.col("user_id"))
         recs = model.recommendForUserSubset(users, k + 4 ** max(b, 0))
         candidates = recs if candidates is None else candidates.unionByName(recs)
+    titles = movies.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.min("title").alias("title"))
+    # Members without ratings: the same k-row list for each, exploded from a literal, so no
+    # member list is ever joined against all movies.
+    popular = popular_movies(ratings, k)
+    cold = member_ids.join(scores.select("user_id").distinct(), "user_id", "left_anti")
+    pairs = F.array(*[
+        F.struct(F.lit(m).cast("bigint").alias("movie_id"), F.lit(sc).alias("score"), F.lit(i + 1).alias("rank"))
+        for i, (m, sc) in enumerate(popular)
+    ]) if popular else F.array().cast("array<struct<movie_id:bigint,score:double,rank:int>>")
+    cold_recs = cold.select("user_id", F.explode(pairs).alias("p")).select(
+        "user_id", "p.movie_id", "p.score", "p.rank"
+    )
     if candidates is None:
-        return member_ids.select("user_id").limit(0).select(
-            "user_id", F.lit(None).cast("bigint").alias("movie_id"),
-            F.lit(None).cast("string").alias("title"), F.lit(None).cast("double").alias("score"),
-            F.lit(None).cast("int").alias("rank"))
+        return cold_recs.join(titles, "movie_id", "left").select("user_id", "movie_id", "title", "score", "rank")
     flat = candidates.select("user_id", F.explode("recommendations").alias("rec")).select(
         "user_id", F.col("rec.movie_id").alias("movie_id"), F.col("rec.rating").cast("double").alias("score")
     )
@@ -235,8 +258,9 @@ def movie_recommendations(ratings: DataFrame, members: DataFrame, movies: DataFr
         "rank",
         F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), "movie_id")),
     ).where(F.col("rank") <= k)
-    titles = movies.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.min("title").alias("title"))
-    return ranked.join(titles, "movie_id", "left").select("user_id", "movie_id", "title", "score", "rank")
+    return ranked.unionByName(cold_recs).join(titles, "movie_id", "left").select(
+        "user_id", "movie_id", "title", "score", "rank"
+    )
 
 
 # --------------------------------------------------------------------------- runners

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tallyspark.operators.similarity import cosine_similarity
-from tallyspark.plans import members, recommend
+from tallyspark.plans import members, movies, recommend
 from tests.conftest import table_dir
 
 
@@ -80,5 +80,21 @@ def test_recommendations_skip_rated_movies(spark):
     assert recs.join(ratings, ["user_id", "movie_id"], "inner").count() == 0
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("r"))
     assert per_user.where((F.col("n") > 5) | (F.col("r") > 5)).count() == 0
-    member_ids = members.parse_members(spark.read.parquet(f"{root}/member_lines.parquet")).select("user_id")
+    member_ids = members.parse_members(spark.read.parquet(f"{root}/member_lines.parquet")).select(
+        "user_id").where(F.col("user_id").isNotNull()).distinct()
     assert recs.join(member_ids, "user_id", "left_anti").count() == 0
+    assert member_ids.join(recs, "user_id", "left_anti").count() == 0
+
+
+def test_members_without_ratings_get_popular_movies(spark):
+    # made-up ratings and members
+    ratings = _ratings(spark, [(1, 10, 5.0, 0), (1, 11, 1.0, 0), (2, 10, 4.0, 0), (2, 12, 5.0, 0),
+                               (3, 11, 2.0, 0), (3, 12, 4.5, 0)])
+    member_rows = spark.createDataFrame([(f"{u}|30|M|writer|12345",) for u in (1, 2, 3, 9)], "line string")
+    movie_rows = spark.createDataFrame([(f"{m},T{m},Drama",) for m in (10, 11, 12)], "line string")
+    recs = recommend.movie_recommendations(ratings, members.parse_members(member_rows),
+                                           movies.parse_movies(movie_rows), k=2)
+    cold = sorted((r.movie_id, r.rank) for r in recs.where(F.col("user_id") == 9).collect())
+    assert [m for m, _ in sorted(cold, key=lambda x: x[1])] == [m for m, _ in recommend.popular_movies(ratings, 2)]
+    rated = {(r.user_id, r.movie_id) for r in ratings.collect()}
+    assert not [r for r in recs.collect() if (r.user_id, r.movie_id) in rated]
