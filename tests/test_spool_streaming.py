@@ -86,3 +86,18 @@ def test_durable_sink_rolls_files_by_record_count(spark, scratch_dir):
     parts = [p for p in os.listdir(f"{out}/events") if p.startswith("part-")]
     sizes = sorted(sum(1 for _ in open(os.path.join(out, "events", p))) for p in parts)
     assert sum(sizes) == 5 and max(sizes) <= 2
+
+
+def test_ingest_on_a_processing_time_trigger(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "spool")
+    os.makedirs(src)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    _drop(src, "a.log", ["2024-03-01T00:00:00Z h INFO one"], 1000)
+    queries = spool.ingest_spool(spark, src, out, ckpt, interval="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert [r.value for r in spark.read.text(f"{out}/events").collect()] == ["2024-03-01T00:00:00Z h INFO one"]
