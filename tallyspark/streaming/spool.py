@@ -225,7 +225,7 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
 
     * ``partials/batch_id=N``: kept-line counts per window and level, partitioned by the
       window's day so that finalising windows reads only the days that can close;
-    * ``progress/batch_id=N``: the batch's largest event time and its late-line count;
+    * ``progress/batch_id=N``: the largest event time so far and the batch's late-line count;
     * ``final/batch_id=N``: windows that became final in this batch (their end is at or
       below the new watermark), with their complete counts.
 
@@ -263,8 +263,10 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
             .partitionBy("window_day")
             .parquet(f"{out}/partials/batch_id={batch_id}")
         )
+        batch_max = F.max("ts")
+        running = batch_max if previous is None else F.greatest(batch_max, _ntz(previous))
         summary = judged.agg(
-            F.max("ts").alias("max_event"), F.count(F.when(F.col("late"), 1)).alias("late_lines")
+            running.alias("max_event"), F.count(F.when(F.col("late"), 1)).alias("late_lines")
         )
         summary.write.mode("overwrite").parquet(f"{out}/progress/batch_id={batch_id}")
         late = session.read.parquet(f"{out}/progress/batch_id={batch_id}").first().late_lines
@@ -278,13 +280,11 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
 
 
 def _previous_max(spark: SparkSession, out: str, batch_id: int):
+    """Largest event time of all batches before ``batch_id``: each progress record holds the
+    running maximum, so only the previous batch's one-row record is read."""
     if batch_id == 0:
         return None
-    try:
-        progress = spark.read.parquet(f"{out}/progress")
-    except Exception:
-        return None
-    return progress.where(F.col("batch_id") < batch_id).agg(F.max("max_event")).first()[0]
+    return spark.read.parquet(f"{out}/progress/batch_id={batch_id - 1}").first().max_event
 
 
 def _emit_final(spark: SparkSession, out: str, batch_id: int, previous, window_seconds: int,
