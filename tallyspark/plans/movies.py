@@ -9,9 +9,9 @@ Two movie readers give different answers and both are kept:
 Genre patterns match the *whole* genres string: ``.*Adventure*.`` accepts ``Action|Adventure``
 but not ``Adventure|Comedy``.
 
-Ratings are skewed (one movie holds about a tenth of all rows), so every job that joins
-ratings to movies first reduces ratings per movie with a partial aggregate; the hot movie
-then costs one row per task instead of a tenth of the table in one join task.
+Ratings can be heavily skewed toward a few movies, so every job that joins ratings to
+movies first reduces ratings per movie with a partial aggregate; a hot movie then costs one
+row per task instead of its whole share of the table in one join task.
 """
 
 from __future__ import annotations

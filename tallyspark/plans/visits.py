@@ -1,8 +1,8 @@
 """Site users and visits (``site_users``: user_name, age; ``site_visits``: user_name, site).
 
 Names and sites compare exactly (case, trailing ``/`` and the empty name count as given)
-and null keys never match.  Two users visit heavily everywhere, so visits are reduced to
-``(user_name, site, count)`` before any join on the user name.
+and null keys never match.  A few users may account for a large share of all visits, so
+visits are reduced to ``(user_name, site, count)`` before any join on the user name.
 """
 
 from __future__ import annotations

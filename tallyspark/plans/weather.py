@@ -8,8 +8,8 @@ Lines stay raw until a job parses them, because each job has its own acceptance
   digits other than ``9999`` and a quality code of 0, 1, 4, 5 or 9.
 
 Means are computed from exact 64-bit sums of integer tenths and divided once at the end,
-so results do not depend on partitioning.  A station holding a tenth of all rows only costs
-one partial-aggregate row per task.
+so results do not depend on partitioning.  A station holding a large share of all rows only
+costs one partial-aggregate row per task.
 """
 
 from __future__ import annotations
