@@ -86,9 +86,7 @@ def _batch_done(spark: SparkSession, path: str) -> bool:
     """True when a batch folder was completely written by an earlier attempt (its commit
     marker exists).  Replayed batches carry the same input, so they are skipped; a folder
     left incomplete by a failed attempt is rewritten."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, marker = _fs_and_path(spark, f"{path}/_SUCCESS")
     return bool(fs.exists(marker))
 
 
@@ -160,13 +158,15 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def stream_word_count(spark: SparkSession, spool_dir: str, result: str, checkpoint: str,
-                      interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                      interval: str | None = None, max_files: int | None = None,
+                      snapshot_every: int = 50) -> StreamingQuery:
     """Running counts of lower-cased non-empty whitespace tokens.
 
     The aggregation state lives in the checkpoint; after every batch the changed counts are
     written to ``<result>/batch_id=N``.  A replayed batch finds its folder complete and is
-    skipped, so a restart never double counts.  :func:`read_word_counts` gives the current
-    table.
+    skipped, so a restart never double counts.  Every ``snapshot_every`` batches the full
+    table is written to ``<result>/snapshot/upto=N``, so readers need the latest snapshot
+    and the batch folders after it only.  :func:`read_word_counts` gives the current table.
     """
     stream = stream_lines(spark, spool_dir, max_files)
     counts = (
@@ -177,9 +177,12 @@ def stream_word_count(spark: SparkSession, spool_dir: str, result: str, checkpoi
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         path = f"{result}/batch_id={batch_id}"
-        if not _batch_done(batch.sparkSession, path):
+        if not _batch_done(session, path):
             batch.write.mode("overwrite").parquet(path)
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            snapshot_word_counts(session, result, batch_id)
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -189,10 +192,65 @@ def stream_word_count(spark: SparkSession, spool_dir: str, result: str, checkpoi
     return _trigger(writer, interval).start()
 
 
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers ``N`` of the complete ``<prefix>N`` sub-folders of ``path`` (folder names
+    only; no data files are listed)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    numbers = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                numbers.append(int(name[len(prefix):]))
+    return sorted(numbers)
+
+
+def _latest_counts(spark: SparkSession, result: str, upto: int | None) -> DataFrame | None:
+    """The latest published count of every word from the newest snapshot at or before
+    ``upto`` plus the batch folders after it (up to ``upto``)."""
+    snapshots = [n for n in _numbered_folders(spark, f"{result}/snapshot", "upto=")
+                 if upto is None or n <= upto]
+    base = snapshots[-1] if snapshots else -1
+    batches = [n for n in _numbered_folders(spark, result, "batch_id=")
+               if n > base and (upto is None or n <= upto)]
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(f"{result}/snapshot/upto={base}")
+                     .select("word", "n", F.lit(base).alias("batch_id")))
+    if batches:
+        paths = [f"{result}/batch_id={n}" for n in batches]
+        parts.append(spark.read.option("basePath", result).parquet(*paths).select("word", "n", "batch_id"))
+    if not parts:
+        return None
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return log.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
+
+
+def snapshot_word_counts(spark: SparkSession, result: str, upto: int) -> None:
+    """Write the full table as of batch ``upto`` to a new ``snapshot/upto=<upto>`` folder
+    (skipped when that snapshot is already complete)."""
+    path = f"{result}/snapshot/upto={upto}"
+    if _batch_done(spark, path):
+        return
+    table = _latest_counts(spark, result, upto)
+    if table is not None:
+        table.write.mode("overwrite").parquet(path)
+
+
 def read_word_counts(spark: SparkSession, result: str) -> DataFrame:
     """Current running counts: the latest published value of every word."""
-    log = spark.read.parquet(result)
-    return log.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
+    table = _latest_counts(spark, result, None)
+    if table is None:
+        return spark.createDataFrame([], "word string, n bigint")
+    return table
 
 
 # --------------------------------------------------------------------------- event-time windows

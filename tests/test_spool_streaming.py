@@ -101,3 +101,15 @@ def test_ingest_on_a_processing_time_trigger(spark, scratch_dir):
         for q in queries:
             q.stop()
     assert [r.value for r in spark.read.text(f"{out}/events").collect()] == ["2024-03-01T00:00:00Z h INFO one"]
+
+
+def test_word_count_snapshots_give_the_same_table(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "spool")
+    os.makedirs(src)
+    result, ckpt = os.path.join(scratch_dir, "result"), os.path.join(scratch_dir, "ckpt")
+    for i, lines in enumerate([["a b"], ["b c"], ["a"], ["c c d"], ["e"]]):
+        _drop(src, f"{i}.log", lines, 1000 + i)
+    spool.stream_word_count(spark, src, result, ckpt, max_files=1, snapshot_every=2).awaitTermination()
+    assert sorted(os.listdir(os.path.join(result, "snapshot"))) == ["upto=1", "upto=3"]
+    got = {r.word: r.n for r in spool.read_word_counts(spark, result).collect()}
+    assert got == {"a": 2, "b": 2, "c": 3, "d": 1, "e": 1}
