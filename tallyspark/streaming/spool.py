@@ -11,6 +11,7 @@ Log lines look like ``<yyyy-MM-ddTHH:mm:ssZ> <host> <LEVEL> <message>``.
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -281,8 +282,8 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
 
     Per batch the job writes, under ``out`` and overwriting on replay:
 
-    * ``partials/batch_id=N``: kept-line counts per window and level, partitioned by the
-      window's day so that finalising windows reads only the days that can close;
+    * ``partials/window_day=D/batch_id=N``: kept-line counts per window and level, so that
+      finalising windows lists and reads only the days that can close;
     * ``progress/batch_id=N``: the largest event time so far and the batch's late-line count;
     * ``final/batch_id=N``: windows that became final in this batch (their end is at or
       below the new watermark), with their complete counts.
@@ -317,9 +318,11 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
             .groupBy(_window_start(F.col("ts"), window_seconds).alias("window_start"), "level")
             .agg(F.count(F.lit(1)).alias("n"))
             .withColumn("window_day", F.to_date("window_start"))
+            .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
-            .partitionBy("window_day")
-            .parquet(f"{out}/partials/batch_id={batch_id}")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("window_day", "batch_id")
+            .parquet(f"{out}/partials")
         )
         batch_max = F.max("ts")
         running = batch_max if previous is None else F.greatest(batch_max, _ntz(previous))
@@ -356,14 +359,28 @@ def _emit_final(spark: SparkSession, out: str, batch_id: int, previous, window_s
     if previous is not None:
         old_mark = _ntz(previous) - F.make_dt_interval(secs=F.lit(lateness_seconds))
         closing = closing & (end > old_mark)
-    partials = spark.read.parquet(f"{out}/partials").where(F.col("batch_id") <= batch_id)
-    # Only days that can hold a closing window are read (partition pruning).
-    days = F.col("window_day") <= F.to_date(new_mark)
-    if previous is not None:
-        days = days & (F.col("window_day") >= F.date_sub(F.to_date(old_mark), 1))
-    partials.where(days & closing).groupBy("window_start", "level").agg(F.sum("n").alias("n")).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/final/batch_id={batch_id}")
+    if previous is None:
+        partials = spark.read.parquet(f"{out}/partials").where(F.to_date("window_start") <= F.to_date(new_mark))
+    else:
+        # Only the day folders that can hold a closing window are listed and read.
+        first = (previous - timedelta(seconds=lateness_seconds)).date() - timedelta(days=1)
+        last = (current - timedelta(seconds=lateness_seconds)).date()
+        days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
+        paths = [f"{out}/partials/window_day={d.isoformat()}" for d in days]
+        paths = [p for p in paths if _exists(spark, p)]
+        if not paths:
+            spark.createDataFrame([], "window_start timestamp_ntz, level string, n bigint").write.mode(
+                "overwrite").parquet(f"{out}/final/batch_id={batch_id}")
+            return
+        partials = spark.read.option("basePath", f"{out}/partials").parquet(*paths)
+    partials.where((F.col("batch_id") <= batch_id) & closing).groupBy("window_start", "level").agg(
+        F.sum("n").alias("n")
+    ).write.mode("overwrite").parquet(f"{out}/final/batch_id={batch_id}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath))
 
 
 def read_level_window_counts(spark: SparkSession, out: str) -> DataFrame:
