@@ -22,7 +22,7 @@ def jvm_split(value: str, pattern: str) -> list[str]:
     return parts
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=25), min_size=20, max_size=80))
 def test_tokenizers_follow_jvm_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "line string")

@@ -34,7 +34,7 @@ def lines(draw):
     return "".join(chars)[: draw(st.sampled_from([60, 90, 91, 92, 93, 105, 134]))]
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=4, deadline=None, derandomize=True)
 @given(st.lists(lines(), min_size=30, max_size=60))
 def test_parse_matches_field_rules(spark, values):
     records = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)],
