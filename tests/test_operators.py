@@ -74,3 +74,15 @@ def test_scale_settings_size_partitions_from_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     small = scale_settings(10 * 1024**2, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_command_line_runs_a_job(spark, scratch_dir):
+    import os
+
+    from tallyspark import cli
+    from tests.conftest import table_dir
+
+    assert "word_count" in cli.batch_jobs() and "late_spool_files" in cli.batch_jobs()
+    out = os.path.join(scratch_dir, "cli")
+    assert cli.main(["frequent_words", "--tables", table_dir("sf0.001"), "--result", out]) == 0
+    assert spark.read.parquet(out).count() > 0
