@@ -6,8 +6,9 @@
   optionally corrected by ALS factors on the residuals.  The shrinkage and whether the
   factors help are chosen on a held-out, time-ordered validation split of the training rows,
   so the model never does worse on validation than its simplest candidate.
-* :func:`movie_recommendations`: ALS scores; each member gets the ``k`` best movies they
-  have not rated.
+* :func:`movie_recommendations`: item-based collaborative filtering over the most similar
+  movies of what each member rated, filled from a popularity ranking; each member gets the
+  ``k`` best movies they have not rated.
 """
 
 from __future__ import annotations
@@ -195,72 +196,96 @@ def rating_prediction(ratings: DataFrame, cutoff: int = TRAIN_CUTOFF) -> DataFra
 # --------------------------------------------------------------------------- recommendations
 
 
-def popular_movies(ratings: DataFrame, k: int, prior: float = 20.0) -> list[tuple[int, float]]:
-    """The ``k`` movies with the highest mean rating shrunk toward the global mean by
-    ``prior`` pseudo-ratings (ties by id), as ``(movie_id, score)`` pairs.  At most ``k``
-    rows reach the driver."""
+def popularity(ratings: DataFrame, prior: float = 20.0) -> DataFrame:
+    """``(movie_id, score)``: each rated movie's mean rating shrunk toward the global mean by
+    ``prior`` pseudo-ratings, so a few enthusiastic ratings do not outrank many good ones."""
     rated = _rated(ratings)
     mu = rated.agg(F.avg("rating")).first()[0] or 0.0
-    scored = rated.groupBy("movie_id").agg(
+    return rated.groupBy("movie_id").agg(
         ((F.sum("rating") + F.lit(prior * mu)) / (F.count(F.lit(1)) + F.lit(prior))).alias("score")
     )
-    top = scored.orderBy(F.col("score").desc(), "movie_id").limit(k).collect()
+
+
+def popular_movies(ratings: DataFrame, k: int, prior: float = 20.0) -> list[tuple[int, float]]:
+    """The ``k`` most popular movies (ties by id) as ``(movie_id, score)``; at most ``k`` rows
+    reach the driver."""
+    top = popularity(ratings, prior).orderBy(F.col("score").desc(), "movie_id").limit(k).collect()
     return [(int(r.movie_id), float(r.score)) for r in top]
 
 
 def movie_recommendations(ratings: DataFrame, members: DataFrame, movies: DataFrame,
-                          k: int = 10, rank: int = 8, reg: float = 0.1, seed: int = 7) -> DataFrame:
-    """The ``k`` unrated movies with the highest ALS score for every member with ratings;
-    members without ratings get the ``k`` movies with the best shrunk mean rating.
-
-    A member's top ``k`` unrated movies are among their top ``k + r`` movies overall, where
-    ``r`` is the number of movies they rated.  Members are grouped by ``r`` rounded up to a
-    power of four and each group asks the model for ``k + 4^j`` movies, so the candidate
-    lists are exact without one oversized request for everyone.
+                          k: int = 10, neighbors: int = 20, min_common: int = 3) -> DataFrame:
+    """Up to ``k`` unrated movies per member, best first (item-based collaborative filtering).
+
+    Candidates come from the ``neighbors`` most similar movies (exact cosine similarity, at
+    least ``min_common`` common users) of each movie the member rated, scored by the
+    similarity-weighted mean of the member's scores.  The join emits at most ``neighbors``
+    rows per rating, so the work grows with the ratings, never with members x movies.
+
+    Members with fewer than ``k`` such candidates (including members without ratings) are
+    filled from the popularity ranking.  A member who rated ``r`` movies finds ``k`` unrated
+    ones among the first ``k + r`` popular movies; ``r`` is rounded up to a power of four so
+    members share a few list lengths, and each member's ranks ``1 .. k + 4^j`` are joined to
+    the ranking by rank, which is exact and linear in the ratings.
     """
-    ensure_checkpoint_dir(ratings.sparkSession)
     scores = user_movie_scores(ratings).persist()
-    model = ALS(userCol="user_id", itemCol="movie_id", ratingCol="score", rank=rank,
-                regParam=reg, maxIter=10, seed=seed, coldStartStrategy="drop",
-                checkpointInterval=5).fit(scores)
-    member_ids = members.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    rated_counts = scores.groupBy("user_id").agg(F.count(F.lit(1)).alias("r")).join(
-        member_ids, "user_id", "left_semi"
+    rated_pairs = scores.select("user_id", "movie_id")
+    sims = cosine_similarity(scores, user="user_id", item="movie_id", score="score",
+                             min_common=min_common)
+    near = sims.withColumn(
+        "_rn",
+        F.row_number().over(
+            Window.partitionBy("item_id").orderBy(F.col("similarity").desc(), "other_item_id")
+        ),
+    ).where((F.col("_rn") <= neighbors) & F.col("similarity").isNotNull())
+    near = near.select(
+        F.col("item_id").alias("movie_id"), F.col("other_item_id").alias("candidate"), "similarity"
     )
-    bucketed = rated_counts.withColumn(
-        "bucket", F.ceil(F.log(4.0, F.col("r").cast("double"))).cast("int")
-    ).persist()
-    buckets = [row.bucket for row in bucketed.select("bucket").distinct().collect()]
-    candidates = None
-    for b in sorted(buckets):
-        users = bucketed.where(F.col("bucket") == b).select(F.col("user_id"))
-        recs = model.recommendForUserSubset(users, k + 4 ** max(b, 0))
-        candidates = recs if candidates is None else candidates.unionByName(recs)
-    titles = movies.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.min("title").alias("title"))
-    # Members without ratings: the same k-row list for each, exploded from a literal, so no
-    # member list is ever joined against all movies.
-    popular = popular_movies(ratings, k)
-    cold = member_ids.join(scores.select("user_id").distinct(), "user_id", "left_anti")
-    pairs = F.array(*[
-        F.struct(F.lit(m).cast("bigint").alias("movie_id"), F.lit(sc).alias("score"), F.lit(i + 1).alias("rank"))
-        for i, (m, sc) in enumerate(popular)
-    ]) if popular else F.array().cast("array<struct<movie_id:bigint,score:double,rank:int>>")
-    cold_recs = cold.select("user_id", F.explode(pairs).alias("p")).select(
-        "user_id", "p.movie_id", "p.score", "p.rank"
+    cf = (
+        scores.join(near, "movie_id")
+        .groupBy("user_id", F.col("candidate").alias("movie_id"))
+        .agg(F.try_divide(F.sum(F.col("similarity") * F.col("score")),
+                          F.sum(F.abs("similarity"))).alias("score"))
+        .where(F.col("score").isNotNull())
+        .join(rated_pairs, ["user_id", "movie_id"], "left_anti")
     )
-    if candidates is None:
-        return cold_recs.join(titles, "movie_id", "left").select("user_id", "movie_id", "title", "score", "rank")
-    flat = candidates.select("user_id", F.explode("recommendations").alias("rec")).select(
-        "user_id", F.col("rec.movie_id").alias("movie_id"), F.col("rec.rating").cast("double").alias("score")
+    member_ids = members.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    # Used three times (ranking, the members short of candidates, and the fill's exclusion),
+    # so the similarity work behind it runs once.
+    cf = cf.join(member_ids, "user_id", "left_semi").persist()
+    have = cf.groupBy("user_id").agg(F.count(F.lit(1)).alias("_have"))
+    rated_counts = scores.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
+    needy = (
+        member_ids.join(have, "user_id", "left").join(rated_counts, "user_id", "left")
+        .where(F.coalesce("_have", F.lit(0)) < k)
+        .select("user_id", F.coalesce("_r", F.lit(0)).alias("_r"))
+        .withColumn("_len", F.lit(k) + F.pow(F.lit(4), F.ceil(F.log(4.0, F.greatest(F.col("_r"), F.lit(1)).cast("double")))).cast("int"))
+        .persist()
     )
-    unrated = flat.join(scores.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    ranked = unrated.withColumn(
+    longest = needy.agg(F.max("_len")).first()[0]
+    parts = [cf.select("user_id", "movie_id", "score", F.lit(0).alias("_prio"), F.col("score").alias("_key"))]
+    if longest:
+        ranking = popularity(ratings).orderBy(F.col("score").desc(), "movie_id").limit(int(longest))
+        ranking = ranking.withColumn(
+            "_pos", F.row_number().over(Window.orderBy(F.col("score").desc(), "movie_id"))
+        )
+        fill = (
+            needy.select("user_id", F.explode(F.sequence(F.lit(1), F.col("_len"))).alias("_pos"))
+            .join(ranking, "_pos")
+            .join(rated_pairs, ["user_id", "movie_id"], "left_anti")
+            .join(cf.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+        )
+        parts.append(fill.select("user_id", "movie_id", "score", F.lit(1).alias("_prio"),
+                                 (-F.col("_pos")).cast("double").alias("_key")))
+    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    ranked = combined.withColumn(
         "rank",
-        F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), "movie_id")),
+        F.row_number().over(
+            Window.partitionBy("user_id").orderBy("_prio", F.col("_key").desc(), "movie_id")
+        ),
     ).where(F.col("rank") <= k)
-    return ranked.unionByName(cold_recs).join(titles, "movie_id", "left").select(
-        "user_id", "movie_id", "title", "score", "rank"
-    )
+    titles = movies.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.min("title").alias("title"))
+    return ranked.join(titles, "movie_id", "left").select("user_id", "movie_id", "title", "score", "rank")
 
 
 # --------------------------------------------------------------------------- runners
