@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators.similarity import cosine_similarity
 from tallyspark.plans.members import parse_members
 from tallyspark.plans.movies import parse_movies
-from tallyspark.session import ensure_checkpoint_dir
+from tallyspark.session import ensure_checkpoint_dir, materialize
 from tallyspark.sources.tables import read_table
 
 # 2019-01-01T00:00:00Z: ratings before it train the model, later ones are predicted.
@@ -42,10 +42,10 @@ def user_movie_scores(ratings: DataFrame) -> DataFrame:
 def similar_movies(ratings: DataFrame, min_common: int = 10, k: int = 10) -> DataFrame:
     """Per movie, its ``k`` most similar other movies (similarity descending, then id).
 
-    The per-user scores are persisted: they are read once to size the blocks and once for
-    the products.
+    The per-user scores are written once to the shared work folder: they are read to size
+    the blocks and again for the products.
     """
-    scores = user_movie_scores(ratings).persist()
+    scores = materialize(user_movie_scores(ratings), "movie_scores")
     sims = cosine_similarity(scores, user="user_id", item="movie_id", score="score",
                              min_common=min_common)
     ranked = sims.withColumn("similarity", F.round("similarity", 12)).withColumn(
@@ -80,7 +80,9 @@ def fit_biases(train: DataFrame, shrinks, iterations: int = 2):
     """Global mean and, for every shrinkage in ``shrinks``, user and movie biases shrunk
     toward zero by that many pseudo-ratings, fitted by alternating per-user and per-movie
     aggregates.  All candidates are computed side by side in the same aggregations
-    (columns ``bu<i>`` and ``bm<i>``), so a grid costs no more jobs than one fit."""
+    (columns ``bu<i>`` and ``bm<i>``), so a grid costs no more jobs than one fit.  Each
+    bias table (one row per user or movie) is written to the shared work folder, so results
+    that use it do not depend on the training rows any more."""
     mu = train.agg(F.avg("rating")).first()[0]
     movie_bias = train.groupBy("movie_id").agg(*[
         (F.sum(F.col("rating") - mu) / (F.count(F.lit(1)) + s)).alias(f"bm{i}")
@@ -95,8 +97,8 @@ def fit_biases(train: DataFrame, shrinks, iterations: int = 2):
                 (F.sum(F.col("rating") - mu - F.col(f"bm{i}")) / (F.count(F.lit(1)) + s)).alias(f"bu{i}")
                 for i, s in enumerate(shrinks)
             ])
-            .persist()
         )
+        user_bias = materialize(user_bias, "user_bias")
         movie_bias = (
             train.join(user_bias, "user_id")
             .groupBy("movie_id")
@@ -104,8 +106,8 @@ def fit_biases(train: DataFrame, shrinks, iterations: int = 2):
                 (F.sum(F.col("rating") - mu - F.col(f"bu{i}")) / (F.count(F.lit(1)) + s)).alias(f"bm{i}")
                 for i, s in enumerate(shrinks)
             ])
-            .persist()
         )
+        movie_bias = materialize(movie_bias, "movie_bias")
     return mu, user_bias, movie_bias
 
 
@@ -181,6 +183,8 @@ def fit_rating_model(train: DataFrame, shrinks=(2.0, 20.0, 200.0, 2000.0), rank:
         residuals = _with_baseline(train, mu, bu, bm).withColumn(
             "residual", F.col("rating") - F.col("baseline"))
         final_factors = _fit_factors(residuals, rank, reg, seed)
+    for cached in (train, fit_part, valid):
+        cached.unpersist()
     return mu, bu, bm, final_factors
 
 
@@ -228,7 +232,7 @@ def movie_recommendations(ratings: DataFrame, members: DataFrame, movies: DataFr
     members share a few list lengths, and each member's ranks ``1 .. k + 4^j`` are joined to
     the ranking by rank, which is exact and linear in the ratings.
     """
-    scores = user_movie_scores(ratings).persist()
+    scores = materialize(user_movie_scores(ratings), "member_scores")
     rated_pairs = scores.select("user_id", "movie_id")
     sims = cosine_similarity(scores, user="user_id", item="movie_id", score="score",
                              min_common=min_common)
@@ -251,8 +255,8 @@ def movie_recommendations(ratings: DataFrame, members: DataFrame, movies: DataFr
     )
     member_ids = members.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     # Used three times (ranking, the members short of candidates, and the fill's exclusion),
-    # so the similarity work behind it runs once.
-    cf = cf.join(member_ids, "user_id", "left_semi").persist()
+    # so it is written once and the similarity work behind it runs once.
+    cf = materialize(cf.join(member_ids, "user_id", "left_semi"), "cf_candidates")
     have = cf.groupBy("user_id").agg(F.count(F.lit(1)).alias("_have"))
     rated_counts = scores.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
     needy = (
@@ -260,8 +264,8 @@ def movie_recommendations(ratings: DataFrame, members: DataFrame, movies: DataFr
         .where(F.coalesce("_have", F.lit(0)) < k)
         .select("user_id", F.coalesce("_r", F.lit(0)).alias("_r"))
         .withColumn("_len", F.lit(k) + F.pow(F.lit(4), F.ceil(F.log(4.0, F.greatest(F.col("_r"), F.lit(1)).cast("double")))).cast("int"))
-        .persist()
     )
+    needy = materialize(needy, "fill_members")
     longest = needy.agg(F.max("_len")).first()[0]
     parts = [cf.select("user_id", "movie_id", "score", F.lit(0).alias("_prio"), F.col("score").alias("_key"))]
     if longest:

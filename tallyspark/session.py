@@ -102,3 +102,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable, shared target."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/checkpoints")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet to a new folder under the shared work folder and return
+    it read back: the result is computed a single time, holds no executor memory, survives
+    lost executors, and later plans start from the files instead of the whole lineage."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
