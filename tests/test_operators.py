@@ -86,3 +86,13 @@ def test_command_line_runs_a_job(spark, scratch_dir):
     out = os.path.join(scratch_dir, "cli")
     assert cli.main(["frequent_words", "--tables", table_dir("sf0.001"), "--result", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_materialize_writes_once_under_the_work_folder(spark):
+    from tallyspark.session import materialize, work_dir
+
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    back = materialize(df, "unit")
+    assert sorted(map(tuple, back.collect())) == [("a", 1), ("b", 2)]
+    files = back.inputFiles()
+    assert files and all(f"{work_dir(spark).removeprefix('file:')}/outputs/unit-" in f for f in files)
