@@ -14,7 +14,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.llm.pieces import Recent, Vocabulary, segments
+from tallyspark.llm.pieces import Recent, Vocabulary, default_model, segments
 from tallyspark.llm.token_counts import slices
 from tallyspark.session import materialize
 from tallyspark.sources.tables import read_table
@@ -145,7 +145,7 @@ def pack_documents(docs: DataFrame, model: str, length: int = 4096, pad: int = 0
     return docs.select("doc_id", "text").mapInArrow(run, PACKED)
 
 
-def run_pack_documents(spark: SparkSession, folder: str, model: str) -> DataFrame:
+def run_pack_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Write every document under ``folder`` as packed sequences to the shared work folder and
     return them read back."""
-    return materialize(pack_documents(read_table(spark, folder, "documents"), model), "packed-tokens")
+    return materialize(pack_documents(read_table(spark, folder, "documents"), model or default_model()), "packed-tokens")

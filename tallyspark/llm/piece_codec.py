@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.pieces import SPACE, Recent, Vocabulary, segments
+from tallyspark.llm.pieces import SPACE, Recent, Vocabulary, default_model, segments
 from tallyspark.llm.token_counts import slices
 from tallyspark.sources.tables import read_table
 
@@ -218,13 +218,13 @@ def decode_pieces(tokens: DataFrame, model: str, ids: str = "token_ids", into: s
     return kept.mapInArrow(run, _ddl(kept) + f"`{into}` string")
 
 
-def run_encode_documents(spark: SparkSession, folder: str, model: str) -> DataFrame:
+def run_encode_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Every document under ``folder`` as ids: ``doc_id, token_ids, n_tokens, restored``.
 
     ``restored`` tells whether decoding the ids gives the text back (a text that itself holds
     the space mark U+2581 comes back with spaces there).
     """
-    return encode_frame(read_table(spark, folder, "documents", ["doc_id", "text"]), model)
+    return encode_frame(read_table(spark, folder, "documents", ["doc_id", "text"]), model or default_model())
 
 
 def encode_frame(docs: DataFrame, model: str) -> DataFrame:

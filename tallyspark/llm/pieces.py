@@ -9,6 +9,7 @@ of a text from one run of spaces to the next is tokenized independently of the r
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -21,6 +22,11 @@ _PART = re.compile(r" *[^ \n]+| +|\n")
 _PART_WITH_BREAKS = re.compile(r" *[^ ]+| +")
 
 
+def default_model() -> str:
+    """The 32,000-piece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 class Vocabulary:
     """Pieces, merge order and byte pieces of the model file at ``path``.
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.pieces import Recent, Vocabulary, segments
+from tallyspark.llm.pieces import Recent, Vocabulary, default_model, segments
 from tallyspark.sources.tables import read_table
 
 # Parts remembered per task and generation of the memo.
@@ -148,6 +148,6 @@ def count_tokens(texts: DataFrame, model: str, text: str = "text", limit: int =
     return kept.mapInArrow(run, schema.lstrip(", ")).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def run_count_tokens(spark: SparkSession, folder: str, model: str) -> DataFrame:
+def run_count_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Token counts of every document under ``folder``: ``doc_id, n_bytes, n_tokens, over_limit``."""
-    return count_tokens(read_table(spark, folder, "documents", ["doc_id", "text"]), model)
+    return count_tokens(read_table(spark, folder, "documents", ["doc_id", "text"]), model or default_model())
