@@ -12,9 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A plain decimal with an optional sign and at most two fractional digits.
-DECIMAL2_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+DECIMAL2_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def is_integer_text(c: Column) -> Column:
@@ -29,7 +29,7 @@ def integer_or_null(c: Column, type_name: str = "int") -> Column:
 
 def decimal_or_null(c: Column, precision: int = 12, scale: int = 2) -> Column:
     """Parse a plain decimal with at most ``scale`` fractional digits, else null."""
-    pattern = r"^[+-]?[0-9]+(\.[0-9]{1," + str(scale) + r"})?$"
+    pattern = r"^[+-]?[0-9]+(\.[0-9]{1," + str(scale) + r"})?\z"
     return F.when(c.rlike(pattern), c.try_cast(f"decimal({precision},{scale})"))
 
 

@@ -20,9 +20,12 @@ WHITESPACE = r"[ \t\n\x0B\f\r]"
 NON_WORD = r"[^A-Za-z0-9_]"
 
 
-def _jvm_split(c: Column, separator: str) -> Column:
-    """``c.split(separator)`` with JVM semantics for a one-character or run separator."""
-    trimmed = F.regexp_replace(c, separator + r"+\z", "")
+def _jvm_split(c: Column, one: str, runs: bool) -> Column:
+    """``c.split`` with JVM semantics at each character of class ``one`` or, with ``runs``, at
+    each run of them.  The pattern for trailing separators starts only at the beginning of a
+    run and never gives characters back, so long runs take linear time."""
+    separator = one + "+" if runs else one
+    trimmed = F.regexp_replace(c, rf"(?<!{one}){one}++\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
@@ -32,12 +35,12 @@ def _jvm_split(c: Column, separator: str) -> Column:
 
 def whitespace_tokens(c: Column) -> Column:
     """Split at runs of ASCII whitespace; punctuation stays attached to the words."""
-    return _jvm_split(c, WHITESPACE + "+")
+    return _jvm_split(c, WHITESPACE, runs=True)
 
 
 def nonword_tokens(c: Column) -> Column:
     """Split at every single non-word character, so adjacent separators give empty tokens."""
-    return _jvm_split(c, NON_WORD)
+    return _jvm_split(c, NON_WORD, runs=False)
 
 
 def delimited_tokens(c: Column, delimiters: Iterable[str] = ("\t", "|", "'", " ")) -> Column:

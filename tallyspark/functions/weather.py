@@ -36,7 +36,7 @@ def year_text(line: Column) -> Column:
 def year(line: Column) -> Column:
     """Chars 16-19 when they are four digits, else null."""
     text = year_text(line)
-    return F.when(text.rlike("^[0-9]{4}$"), text.cast("int"))
+    return F.when(text.rlike(r"^[0-9]{4}\z"), text.cast("int"))
 
 
 def observed_text(line: Column) -> Column:
@@ -57,7 +57,7 @@ def observation_time(line: Column) -> Column:
     parsed = F.try_make_timestamp_ntz(
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), F.lit(0)
     )
-    return F.when(text.rlike("^[0-9]{12}$"), parsed)
+    return F.when(text.rlike(r"^[0-9]{12}\z"), parsed)
 
 
 def temp_tenths(line: Column, min_length: int = 92) -> Column:
@@ -79,7 +79,7 @@ def is_malformed(line: Column) -> Column:
     bad = (
         (F.length(line) < 93)
         | ~fixed_field(line, 88, 88).isin("+", "-")
-        | ~fixed_field(line, 89, 92).rlike("^[0-9]{4}$")
+        | ~fixed_field(line, 89, 92).rlike(r"^[0-9]{4}\z")
         | year(line).isNull()
     )
     return F.coalesce(bad, F.lit(True))

@@ -4,8 +4,8 @@ Alternating *large-star* and *small-star* contractions (Kiveris, Lattanzi, Mirro
 Rastogi, Vassilvitskii, "Connected Components in MapReduce and Beyond", SoCC 2014).  Each
 step is a partial ``min`` aggregate per node and a join back to that node's edges, so the
 work per round is linear in the number of edges: no group is ever collected and no pairs
-are formed among a node's neighbours.  A node with millions of neighbours costs one
-aggregate row per task.  The number of rounds is logarithmic in the number of nodes.
+are formed among a node's neighbours.  The minima are written before they are joined back, so
+Spark can split the edges of a node with millions of neighbours among tasks.  The number of rounds is logarithmic in the number of nodes.
 
 After convergence every edge joins a node to the smallest node of its component.
 Every round is written to the shared work folder and read back, which cuts the lineage.
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.session import fresh_path
+from tallyspark.session import fresh_path, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of ``u`` to the smallest node of ``N(u) + u``."""
     d = _both_ways(edges)
     m = d.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    m = materialize(m, "component-minima")
     return (
         d.where(F.col("b") > F.col("a"))
         .join(m, "a")
@@ -38,7 +39,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect ``u`` and every smaller neighbour of ``u`` to the smallest of them."""
     d = _both_ways(edges).where(F.col("b") < F.col("a"))
-    m = d.groupBy("a").agg(F.min("b").alias("m"))
+    m = materialize(d.groupBy("a").agg(F.min("b").alias("m")), "component-minima")
     star = d.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     keep_u = m.select("a", F.col("m").alias("b"))
     return star.unionByName(keep_u).where(F.col("a") != F.col("b")).distinct()
@@ -82,6 +83,8 @@ def connected_components(
         e = spark.read.parquet(path)
         if _is_star_forest(e):
             break
+    else:
+        raise RuntimeError(f"components have not converged after {max_rounds} rounds")
     # Converged: every edge joins a node (a) to its component's smallest node (b).
     labels = e.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = e.select(F.col("b").alias("node"), F.col("b").alias("component"))

@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import materialize
+
 Cols = str | Sequence[str]
 
 
@@ -67,14 +69,13 @@ def top_per_group(
 ) -> DataFrame:
     """Every row whose ``value`` equals its group's maximum (ties and repeats all kept).
 
-    The maximum is a partial aggregate, then joined back on the keys: no group ever has to
-    be sorted in one task, so a group holding a third of all rows costs nothing extra.  Set
+    The maximum is a partial aggregate, written and then joined back on the keys: no group is
+    sorted in one task, and Spark can split the rows of a hot group in the join.  Set
     ``broadcast_groups`` only when the number of groups has a known small bound.
     """
     key_list = _list(keys)
     best = df.where(F.col(value).isNotNull()).groupBy(*key_list).agg(F.max(value).alias("_best"))
-    if broadcast_groups:
-        best = F.broadcast(best)
+    best = F.broadcast(best) if broadcast_groups else materialize(best, "group-maxima")
     return (
         df.join(best, key_list, "inner")
         .where(F.col(value) == F.col("_best"))

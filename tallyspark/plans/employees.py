@@ -137,7 +137,7 @@ def run_quarantine_employee_records(spark: SparkSession, root: str, out: str | N
 _FIELDS = r"""
 raw AS (
   SELECT file_name, record_no,
-         regexp_extract_all(record, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f
+         regexp_extract_all(',' || record, ',("(?:[^"]|"")*"|[^,]*)', 1) AS f
   FROM employee_csv
   WHERE record <> 'Name,Job Titles,Department,Full or Part-Time,Salary or Hourly,Typical Hours,Annual Salary,Hourly Rate'),
 txt AS (

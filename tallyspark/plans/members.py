@@ -56,11 +56,11 @@ def member_rejection_reason(line: Column) -> Column:
     return (
         F.when(line == "", "empty")
         .when(F.size(parts) != 5, "field_count")
-        .when(~field(0).rlike("^[0-9]+$"), "bad_id")
-        .when(~field(1).rlike("^[0-9]+$"), "bad_age")
+        .when(~field(0).rlike(r"^[0-9]+\z"), "bad_id")
+        .when(~field(1).rlike(r"^[0-9]+\z"), "bad_age")
         .when(~field(2).isin("M", "F"), "bad_gender")
-        .when(~field(3).rlike("^[a-z]+$"), "bad_occupation")
-        .when(~field(4).rlike("^[0-9]{5}$"), "bad_zip")
+        .when(~field(3).rlike(r"^[a-z]+\z"), "bad_occupation")
+        .when(~field(4).rlike(r"^[0-9]{5}\z"), "bad_zip")
     )
 
 

@@ -336,7 +336,7 @@ def run_top_movies_per_occupation(spark: SparkSession, root: str, k: int = 3) ->
 
 _CSV_MOVIES = r"""
 cf AS (
-  SELECT regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f FROM movie_lines),
+  SELECT regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS f FROM movie_lines),
 mv AS (
   SELECT CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS movie_id,
          CASE WHEN f[2] LIKE '"%' THEN replace(f[2][2:-2], '""', '"') ELSE f[2] END AS title,

@@ -27,7 +27,7 @@ from tallyspark.functions.tokens import (
     whitespace_tokens,
 )
 from tallyspark.operators.relational import count_rows, having_count, rank_within
-from tallyspark.session import fresh_path
+from tallyspark.session import fresh_path, materialize
 from tallyspark.sinks.files import (
     read_back_pairs,
     shard_of_file,
@@ -162,34 +162,38 @@ def top_words_per_document(lines: DataFrame, k: int = 3) -> DataFrame:
 # Largest frequent-items sketch the job asks for (counters per task); Spark accepts up to
 # one million.
 MAX_SKETCH_ITEMS = 1 << 19
+SKETCH_BUCKETS = 64
 
 
 def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """Words whose count exceeds ``share`` of all non-empty lower-cased tokens, with
     estimated counts, from one pass with a mergeable frequent-items sketch.
 
-    Each task keeps a sketch of ``m`` counters (Spark's ``approx_top_k``) and ships only the
-    sketch, never its vocabulary; sketches merge into one.  The estimate error is at most
-    ``3.5 / m`` of the token total, so with ``m >= 70 / share`` it stays within
+    Words are dealt by hash into buckets with a sketch of ``m`` counters each (Spark's
+    ``approx_top_k``); tasks ship only sketches, never their vocabulary, and the buckets merge
+    in parallel.  The estimate error is at most ``3.5 / m`` of a bucket's tokens, so with ``m >= 70 / share`` it stays within
     ``0.05 * share`` of the total.  Reporting words estimated above ``0.95 * share`` of the
     total then includes every word above ``share`` and excludes every word below
     ``0.9 * share``; at most ``1 / (0.9 * share)`` words can qualify, which bounds ``k``.
-    Shares below about ``1.3e-4`` hit the sketch size limit and get the looser bound
-    ``3.5 / m`` of the total.
+    For shares below about ``1.3e-4`` the sketches are sized for buckets that hold an even part
+    of the tokens, twice over; a share too small even for that is an error.
     """
     m = 1
-    while m < 70.0 / share:
+    while m * SKETCH_BUCKETS < 2 * 70.0 / share or m < 70.0 / share and m < MAX_SKETCH_ITEMS:
         m <<= 1
-    m = min(m, MAX_SKETCH_ITEMS)
+    if m > MAX_SKETCH_ITEMS:
+        raise ValueError(f"share {share} is too small for sketches; count the words instead")
     k = min(m, math.ceil(1.0 / (0.9 * share)) + 1)
-    toks = tokens(lines, lower=True, keep_empty=False)
-    summary = toks.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.expr(f"approx_top_k(word, {k}, {m})").alias("top"),
+    words = tokens(lines, lower=True, keep_empty=False)
+    found = materialize(
+        words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SKETCH_BUCKETS)).alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(word, {k}, {m})").alias("top")),
+        "frequent-words",
     )
+    total = found.agg(F.sum("n")).first()[0] or 0
     return (
-        summary.select("total", F.explode("top").alias("t"))
-        .where(F.col("t.count") > F.lit(0.95 * share) * F.col("total"))
+        found.select(F.explode("top").alias("t"))
+        .where(F.col("t.count") > 0.95 * share * total)
         .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("n"))
     )
 
@@ -212,8 +216,8 @@ def run_word_count_sharded(spark: SparkSession, root: str, out: str | None = Non
     counts = word_count(_lines(spark, root)).persist()
     write_hash_partitioned(counts, out, "word", n, "\t", mode)
     counts.unpersist()
-    pairs = spark.read.text(out).select("value", shard_of_file().alias("shard"))
-    pattern = r"^(.*)\t([0-9]+)$"
+    pairs = spark.read.option("lineSep", "\n").text(out).select("value", shard_of_file().alias("shard"))
+    pattern = r"(?s)\A(.*)\t([0-9]+)\z"
     return pairs.select(
         F.regexp_extract("value", pattern, 1).alias("word"),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias("n"),
@@ -293,7 +297,7 @@ def run_word_letter_report(spark: SparkSession, root: str, threshold: int = 3,
 
 
 def _read_report(spark: SparkSession, path: str) -> DataFrame:
-    pattern = r"^\((.*),([0-9]+)\)$"
+    pattern = r"(?s)\A\((.*),([0-9]+)\)\z"
     lines = spark.read.text(path)
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias("key"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.graph import connected_components
 from tallyspark.operators.relational import without
+from tallyspark.session import materialize
 from tallyspark.sources.tables import read_table
 
 
@@ -72,7 +73,8 @@ def co_visit_components(visits: DataFrame) -> DataFrame:
     """
     named = visits.where(F.col("user_name").isNotNull())
     pairs = named.where(F.col("site").isNotNull()).select("user_name", "site").distinct()
-    site_min = pairs.groupBy("site").agg(F.min("user_name").alias("first_visitor"))
+    # Written first, so that Spark can split the visitors of a busy site in the join.
+    site_min = materialize(pairs.groupBy("site").agg(F.min("user_name").alias("first_visitor")), "first-visitors")
     edges = (
         pairs.join(site_min, "site", "inner")
         .where(F.col("user_name") != F.col("first_visitor"))

@@ -70,7 +70,7 @@ def quality_status(line) -> "F.Column":
     malformed = (
         (F.length(line) < 93)
         | ~W.fixed_field(line, 88, 88).isin("+", "-")
-        | ~W.fixed_field(line, 89, 92).rlike("^[0-9]{4}$")
+        | ~W.fixed_field(line, 89, 92).rlike(r"^[0-9]{4}\z")
     )
     return (
         F.when(malformed, "malformed")

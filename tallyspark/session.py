@@ -9,6 +9,7 @@ private temporary folder created and registered as the checkpoint directory.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -75,7 +76,7 @@ def work_dir(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` (or a checkpoint directory already set on the context).
     When neither exists, creates a private temporary folder and sets it as the checkpoint
-    directory, which is only suitable for single-machine runs.
+    directory; on a cluster that is an error, as executors would not see each other's files.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -86,6 +87,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         base = current.rstrip("/").rsplit("/", 1)[0]
+    elif not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         base = tempfile.mkdtemp(prefix="tallyspark-")
         spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))

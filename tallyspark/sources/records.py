@@ -19,11 +19,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallyspark.functions.parsing import decimal_or_null, integer_or_null
 
-# Marker that never occurs in data; used so that an empty unquoted field stays "".
+# Marker that never occurs in data: with it as null text, a quoted empty field reads as "".
 _NO_NULL_MARKER = "\u0000\u0001"
 
 
@@ -32,9 +32,9 @@ def split_fields(c: Column, sep: str) -> Column:
     return F.split(c, re.escape(sep), -1)
 
 
-# One CSV field: a quoted field (doubled quotes inside; possessive, so long fields never
-# backtrack) or a run of characters other than commas.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*)'
+# One CSV field with the comma before it: a quoted field (doubled quotes inside; possessive, so
+# long fields never backtrack) or a run of characters other than commas.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def csv_split(c: Column) -> Column:
@@ -43,7 +43,7 @@ def csv_split(c: Column) -> Column:
     Unlike :func:`csv_fields` this keeps the difference between an empty field (``""``)
     and an absent one, so ``size`` gives the record's field count.
     """
-    raw = F.regexp_extract_all(c, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda x: F.when(
@@ -59,6 +59,9 @@ def csv_fields(c: Column, n_fields: int, empty_as_null: bool = True) -> Column:
     Missing trailing fields are null and extra fields are ignored.  With ``empty_as_null``
     an empty unquoted field is null, otherwise it is the empty string.
     """
+    if not empty_as_null:
+        fields = csv_split(c)
+        return F.struct(*[F.get(fields, F.lit(i)).alias(f"_c{i}") for i in range(n_fields)])
     ddl = ", ".join(f"_c{i} string" for i in range(n_fields))
     options = {
         "sep": ",",
@@ -68,8 +71,6 @@ def csv_fields(c: Column, n_fields: int, empty_as_null: bool = True) -> Column:
         "ignoreTrailingWhiteSpace": "false",
         "mode": "PERMISSIVE",
     }
-    if not empty_as_null:
-        options["nullValue"] = _NO_NULL_MARKER
     return F.from_csv(c, ddl, options)
 
 
@@ -114,14 +115,17 @@ def parse_csv_records(
 
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType, sep: str = "\t",
-    empty_as_null: bool = True,
+    empty_as_null: bool = True, null_text: str | None = None,
 ) -> DataFrame:
     """Typed scan of separator-split text files; no quoting, bad fields become null.
-    With ``empty_as_null=False`` an empty field reads as the empty string."""
-    options = {"sep": sep, "quote": "", "mode": "PERMISSIVE"}
-    if not empty_as_null:
-        options["nullValue"] = _NO_NULL_MARKER
-    return spark.read.schema(schema).options(**options).csv(path)
+    With ``empty_as_null=False`` an empty field reads as the empty string, and only a field
+    that equals ``null_text`` is null."""
+    if empty_as_null:
+        return spark.read.schema(schema).options(sep=sep, quote="", mode="PERMISSIVE").csv(path)
+    rows = parse_delimited_records(spark.read.option("lineSep", "\n").text(path), "value", schema, sep)
+    if null_text is None:
+        return rows
+    return rows.select(*[F.nullif(F.col(f.name), F.lit(null_text)).alias(f.name) if isinstance(f.dataType, StringType) else f.name for f in schema.fields])
 
 
 def read_csv(
@@ -143,6 +147,7 @@ def read_csv(
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
             mode="PERMISSIVE",
+            nullValue=_NO_NULL_MARKER,
         )
         .csv(path)
     )
