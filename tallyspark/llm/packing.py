@@ -14,12 +14,12 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.llm.pieces import Recent, Vocabulary, default_model, segments
+from tallyspark.llm.pieces import SPACE, Recent, Vocabulary, default_model, segments
 from tallyspark.llm.token_counts import slices
 from tallyspark.session import materialize
 from tallyspark.sources.tables import read_table
 
-MEMO_PARTS = 300_000
+MEMO_PARTS = 200_000
 # Tokens packed together in a task: enough for nearly full sequences, few enough for memory.
 BUFFER_TOKENS = 4_000_000
 
@@ -87,15 +87,16 @@ class LibraryEncoder:
         memo, found = self.memo, []
         for segment in segments(text):
             parts = self.vocabulary.parts(segment)
-            if parts and (parts[0][0] == "\1" if parts[0] else False):  # unusual spacing: no memo
+            if parts and parts[0][:1] == "\1":  # unusual spacing: no memo
                 found.append(np.array(self.model.encode(segment), np.int32).tobytes())
                 continue
             memo.turn()
-            new = [p for p in set(parts) if not memo.knows(p)]
+            new = [p for p in set(parts) if p and not memo.knows(p)]
             # The library puts a space before each text: its id is dropped before a line break.
-            ids = self.model.encode(["\n" + p[1:] if p[:1] == "\0" else p or " " for p in new], num_threads=1)
+            ids = self.model.encode(["\n" + p[1:] if p[:1] == "\0" else p for p in new], num_threads=1)
             for p, row in zip(new, ids):
-                memo[p] = np.array(row[1:] if p[:1] == "\0" else row if p else row[:1], np.int32).tobytes()
+                memo[p] = np.array(row[1:] if p[:1] == "\0" else row, np.int32).tobytes()
+            memo[""] = np.array([self.vocabulary.ids[SPACE]], np.int32).tobytes()
             found.append(b"".join(map(memo.__getitem__, parts)))
         return np.frombuffer(b"".join(found), np.int32)
 

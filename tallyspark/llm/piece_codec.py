@@ -22,8 +22,8 @@ from tallyspark.llm.pieces import SPACE, Recent, Vocabulary, default_model, segm
 from tallyspark.llm.token_counts import slices
 from tallyspark.sources.tables import read_table
 
-MEMO_PARTS = 300_000
-MEMO_PAIRS = 2_000_000
+MEMO_PARTS = 200_000
+MEMO_PAIRS = 500_000
 
 
 class StreamingEncoder:
