@@ -304,7 +304,8 @@ def run_similar_movies(spark: SparkSession, root: str, min_common: int = 10, k:
 
 
 def run_rating_prediction(spark: SparkSession, root: str) -> DataFrame:
-    return rating_prediction(_ratings(spark, root))
+    """Predictions for the later ratings of ``viewer_ratings``, learnt from its earlier ones."""
+    return rating_prediction(read_table(spark, root, "viewer_ratings", ["user_id", "movie_id", "rating", "rated_at"]))
 
 
 def run_movie_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

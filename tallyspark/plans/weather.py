@@ -162,6 +162,27 @@ def reading_quality_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def station_coverage(records: DataFrame) -> DataFrame:
+    """Per station: readings, missing ones and their share, and the years with valid readings.
+
+    A reading is a line with a signed temperature and a year, valid or not.  Equal lines count
+    once, so a file that is delivered again changes nothing.
+    """
+    line = F.col("line")
+    tenths, quality = line.substr(89, 4), line.substr(93, 1)
+    readings = records.where(
+        (F.length(line) >= 93) & line.substr(88, 1).isin("+", "-")
+        & tenths.rlike(r"^[0-9]{4}\z") & line.substr(16, 4).rlike(r"^[0-9]{4}\z")
+    ).select("line").distinct()
+    missing = tenths == "9999"
+    valid_year = F.when(~missing & quality.isin(*"01459"), line.substr(16, 4).cast("int"))
+    return (
+        readings.groupBy(F.concat_ws("-", line.substr(5, 6), line.substr(11, 5)).alias("station_id"))
+        .agg(F.count("*").alias("n_readings"), F.count_if(missing).alias("n_missing"), F.sort_array(F.collect_set(valid_year)).alias("years"))
+        .select("station_id", "n_readings", "n_missing", (F.col("n_missing") / F.col("n_readings")).alias("missing_share"), F.size("years").alias("n_years"), "years")
+    )
+
+
 def duplicate_readings(records: DataFrame) -> DataFrame:
     """Valid observations found in more than one row, with the number of distinct files."""
     return (
@@ -319,6 +340,10 @@ def run_reading_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     return reading_quality_profile(_records(spark, root, "line"))
 
 
+def run_station_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return station_coverage(_records(spark, root, "line"))
+
+
 def run_duplicate_readings(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_readings(_records(spark, root, "source_file", "line"))
 
@@ -467,3 +492,18 @@ HOTTEST_STATIONS_SQL = "WITH " + _PARSED + r"""
 SELECT year, CAST(temp_tenths / 10.0 AS FLOAT) AS temperature, station_id
 FROM v JOIN (SELECT year, max(temp_tenths) AS best FROM v GROUP BY year) m USING (year)
 WHERE temp_tenths = best"""
+
+STATION_COVERAGE_SQL = r"""
+WITH readings AS (
+  SELECT DISTINCT line FROM weather_records
+  WHERE length(line) >= 93 AND regexp_full_match(substr(line, 88, 5), '[+-][0-9]{4}') AND regexp_full_match(substr(line, 16, 4), '[0-9]{4}')),
+parts AS (
+  SELECT substr(line, 5, 6) || '-' || substr(line, 11, 5) AS station_id, substr(line, 89, 4) = '9999' AS missing,
+         substr(line, 93, 1) IN ('0', '1', '4', '5', '9') AS good, substr(line, 16, 4)::INT AS year
+  FROM readings),
+stations AS (
+  SELECT station_id, count(*)::BIGINT AS n_readings, (count(*) FILTER (missing))::BIGINT AS n_missing,
+         coalesce(list_sort(list(DISTINCT year) FILTER (good AND NOT missing)), []) AS years
+  FROM parts GROUP BY station_id)
+SELECT station_id, n_readings, n_missing, n_missing::DOUBLE / n_readings AS missing_share, len(years)::INT AS n_years, years
+FROM stations"""
