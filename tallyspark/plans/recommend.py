@@ -192,8 +192,9 @@ def rating_prediction(ratings: DataFrame, cutoff: int = TRAIN_CUTOFF) -> DataFra
     """Predict every later rating of a known user and movie from the earlier ratings."""
     train, test = time_split(ratings, cutoff)
     model = fit_rating_model(train)
+    # The factor model returns ids as int.
     return _predict(model, test.select("user_id", "movie_id", "rated_at", "rating")).select(
-        "user_id", "movie_id", "rated_at", "rating", "prediction"
+        F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rated_at", "rating", "prediction"
     )
 
 

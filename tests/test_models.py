@@ -65,7 +65,7 @@ def test_similar_movies_ranks_and_limits(spark):
 def test_rating_prediction_rows_and_range(spark):
     root = table_dir("sf0.001")
     got = recommend.run_rating_prediction(spark, root)
-    ratings = spark.read.parquet(f"{root}/ratings.parquet")
+    ratings = spark.read.parquet(f"{root}/viewer_ratings.parquet")
     _, test = recommend.time_split(ratings)
     assert got.count() == test.count()
     bounds = got.agg(F.min("prediction"), F.max("prediction")).first()
