@@ -64,20 +64,16 @@ def scaled_mean_by(
     )
 
 
-def top_per_group(
-    df: DataFrame, keys: Cols, value: str, broadcast_groups: bool = False
-) -> DataFrame:
+def top_per_group(df: DataFrame, keys: Cols, value: str) -> DataFrame:
     """Every row whose ``value`` equals its group's maximum (ties and repeats all kept).
 
     The maximum is a partial aggregate, written and then joined back on the keys: no group is
-    sorted in one task, and Spark can split the rows of a hot group in the join.  Set
-    ``broadcast_groups`` only when the number of groups has a known small bound.
+    sorted in one task, and Spark can split the rows of a hot group in the join.
     """
     key_list = _list(keys)
     best = df.where(F.col(value).isNotNull()).groupBy(*key_list).agg(F.max(value).alias("_best"))
-    best = F.broadcast(best) if broadcast_groups else materialize(best, "group-maxima")
     return (
-        df.join(best, key_list, "inner")
+        df.join(materialize(best, "group-maxima"), key_list, "inner")
         .where(F.col(value) == F.col("_best"))
         .drop("_best")
     )
@@ -95,6 +91,22 @@ def rank_within(
     return df.withColumn(name, F.rank().over(w)).where(F.col(name) <= k)
 
 
+def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """``df`` with the place of each row in ``order``, from 1, as bigint column ``name``.
+
+    The rows are sorted across tasks and written; a place is the row's place in its part plus
+    the number of rows in the parts before it, so no task holds all rows.
+    """
+    rows = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    rows = materialize(rows, "sorted-rows").withColumn("_part", F.shiftright("_id", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    )
+    place = F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1) + 1
+    return rows.join(F.broadcast(parts), "_part").select(*df.columns, place.alias(name))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """Sort then limit; a fully specified order makes the result deterministic."""
     return df.orderBy(*order).limit(k)

@@ -6,9 +6,8 @@
   optionally corrected by ALS factors on the residuals.  The shrinkage and whether the
   factors help are chosen on a held-out, time-ordered validation split of the training rows,
   so the model never does worse on validation than its simplest candidate.
-* :func:`movie_recommendations`: item-based collaborative filtering over the most similar
-  movies of what each member rated, filled from a popularity ranking; each member gets the
-  ``k`` best movies they have not rated.
+* :func:`movie_recommendations`: for each member, the movies with the best predicted rating
+  among all that the member has not rated.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.operators.relational import number_rows
 from tallyspark.operators.similarity import cosine_similarity
 from tallyspark.plans.members import parse_members
 from tallyspark.plans.movies import parse_movies
@@ -68,10 +68,12 @@ def time_split(ratings: DataFrame, cutoff: int = TRAIN_CUTOFF) -> tuple[DataFram
     in training."""
     rated = _rated(ratings)
     train = rated.where(F.col("rated_at") < cutoff)
+    # Written first, so that Spark can split the rows of a busy user or movie in the join.
+    users = materialize(train.select("user_id").distinct(), "known-users")
+    movies = materialize(train.select("movie_id").distinct(), "known-movies")
     test = (
         rated.where(F.col("rated_at") >= cutoff)
-        .join(train.select("user_id").distinct(), "user_id", "left_semi")
-        .join(train.select("movie_id").distinct(), "movie_id", "left_semi")
+        .join(users, "user_id", "left_semi").join(movies, "movie_id", "left_semi")
     )
     return train, test
 
@@ -82,12 +84,13 @@ def fit_biases(train: DataFrame, shrinks, iterations: int = 2):
     aggregates.  All candidates are computed side by side in the same aggregations
     (columns ``bu<i>`` and ``bm<i>``), so a grid costs no more jobs than one fit.  Each
     bias table (one row per user or movie) is written to the shared work folder, so results
-    that use it do not depend on the training rows any more."""
-    mu = train.agg(F.avg("rating")).first()[0]
-    movie_bias = train.groupBy("movie_id").agg(*[
+    that use it do not depend on the training rows any more.  Users and movies are numbered
+    from 1 there (``user_no``, ``movie_no``), as the factor model takes small integers only."""
+    mu = train.agg(F.avg("rating")).first()[0] or 0.0
+    movie_bias = materialize(train.groupBy("movie_id").agg(*[
         (F.sum(F.col("rating") - mu) / (F.count(F.lit(1)) + s)).alias(f"bm{i}")
         for i, s in enumerate(shrinks)
-    ])
+    ]), "movie_bias")
     user_bias = None
     for _ in range(iterations):
         user_bias = (
@@ -108,13 +111,16 @@ def fit_biases(train: DataFrame, shrinks, iterations: int = 2):
             ])
         )
         movie_bias = materialize(movie_bias, "movie_bias")
+    user_bias = materialize(number_rows(user_bias, ["user_id"], "user_no"), "user_bias")
+    movie_bias = materialize(number_rows(movie_bias, ["movie_id"], "movie_no"), "movie_bias")
     return mu, user_bias, movie_bias
 
 
 def pick_biases(user_bias: DataFrame, movie_bias: DataFrame, i: int):
-    """The ``i``-th candidate of :func:`fit_biases` as ``(user_id, bu)`` and ``(movie_id, bm)``."""
-    return (user_bias.select("user_id", F.col(f"bu{i}").alias("bu")),
-            movie_bias.select("movie_id", F.col(f"bm{i}").alias("bm")))
+    """The ``i``-th candidate of :func:`fit_biases` as ``(user_id, user_no, bu)`` and
+    ``(movie_id, movie_no, bm)``."""
+    return (user_bias.select("user_id", "user_no", F.col(f"bu{i}").alias("bu")),
+            movie_bias.select("movie_id", "movie_no", F.col(f"bm{i}").alias("bm")))
 
 
 def _with_baseline(rows: DataFrame, mu: float, user_bias, movie_bias) -> DataFrame:
@@ -136,7 +142,7 @@ def _rmse(df: DataFrame, prediction: str) -> float:
 
 
 def _fit_factors(residuals: DataFrame, rank: int, reg: float, seed: int):
-    als = ALS(userCol="user_id", itemCol="movie_id", ratingCol="residual", rank=rank,
+    als = ALS(userCol="user_no", itemCol="movie_no", ratingCol="residual", rank=rank,
               regParam=reg, maxIter=10, seed=seed, coldStartStrategy="nan",
               checkpointInterval=5)
     return als.fit(residuals)
@@ -146,7 +152,7 @@ def _predict(model_parts, rows: DataFrame) -> DataFrame:
     mu, user_bias, movie_bias, factors = model_parts
     out = _with_baseline(rows, mu, user_bias, movie_bias)
     if factors is not None:
-        out = factors.transform(out).withColumn(
+        out = factors.transform(out.na.fill(0, ["user_no", "movie_no"])).withColumn(
             "baseline", F.col("baseline") + F.coalesce(F.nanvl("prediction", F.lit(0.0)), F.lit(0.0))
         ).drop("prediction")
     return out.withColumn("prediction", _clip(F.col("baseline"))).drop("baseline")
@@ -157,11 +163,10 @@ def fit_rating_model(train: DataFrame, shrinks=(2.0, 20.0, 200.0, 2000.0), rank:
     """Choose the bias shrinkage and whether ALS factors help on the latest
     ``validation_share`` of the training rows, then refit on all training rows."""
     ensure_checkpoint_dir(train.sparkSession)
-    train = train.persist()
+    train = materialize(train.select("user_id", "movie_id", "rating", "rated_at"), "training-ratings")
     v_cut = train.approxQuantile("rated_at", [1.0 - validation_share], 0.001)[0]
     fit_part, valid = time_split(train, int(v_cut))
-    fit_part = fit_part.persist()
-    valid = valid.select("user_id", "movie_id", "rating").persist()
+    valid = materialize(valid.select("user_id", "movie_id", "rating"), "validation-ratings")
     mu, bu_all, bm_all = fit_biases(fit_part, shrinks)
     scored = valid.join(bu_all, "user_id", "left").join(bm_all, "movie_id", "left")
     errors = scored.agg(*[
@@ -183,8 +188,6 @@ def fit_rating_model(train: DataFrame, shrinks=(2.0, 20.0, 200.0, 2000.0), rank:
         residuals = _with_baseline(train, mu, bu, bm).withColumn(
             "residual", F.col("rating") - F.col("baseline"))
         final_factors = _fit_factors(residuals, rank, reg, seed)
-    for cached in (train, fit_part, valid):
-        cached.unpersist()
     return mu, bu, bm, final_factors
 
 
@@ -192,105 +195,45 @@ def rating_prediction(ratings: DataFrame, cutoff: int = TRAIN_CUTOFF) -> DataFra
     """Predict every later rating of a known user and movie from the earlier ratings."""
     train, test = time_split(ratings, cutoff)
     model = fit_rating_model(train)
-    # The factor model returns ids as int.
     return _predict(model, test.select("user_id", "movie_id", "rated_at", "rating")).select(
-        F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rated_at", "rating", "prediction"
+        "user_id", "movie_id", "rated_at", "rating", "prediction"
     )
 
 
 # --------------------------------------------------------------------------- recommendations
 
 
-def popularity(ratings: DataFrame, prior: float = 20.0) -> DataFrame:
-    """``(movie_id, score)``: each rated movie's mean rating shrunk toward the global mean by
-    ``prior`` pseudo-ratings, so a few enthusiastic ratings do not outrank many good ones."""
-    rated = _rated(ratings)
-    mu = rated.agg(F.avg("rating")).first()[0] or 0.0
-    return rated.groupBy("movie_id").agg(
-        ((F.sum("rating") + F.lit(prior * mu)) / (F.count(F.lit(1)) + F.lit(prior))).alias("score")
-    )
-
-
-def popular_movies(ratings: DataFrame, k: int, prior: float = 20.0) -> list[tuple[int, float]]:
-    """The ``k`` most popular movies (ties by id) as ``(movie_id, score)``; at most ``k`` rows
-    reach the driver."""
-    top = popularity(ratings, prior).orderBy(F.col("score").desc(), "movie_id").limit(k).collect()
-    return [(int(r.movie_id), float(r.score)) for r in top]
-
-
 def movie_recommendations(ratings: DataFrame, members: DataFrame, movies: DataFrame,
-                          k: int = 10, neighbors: int = 20, min_common: int = 3) -> DataFrame:
-    """Up to ``k`` unrated movies per member, best first (item-based collaborative filtering).
-
-    Candidates come from the ``neighbors`` most similar movies (exact cosine similarity, at
-    least ``min_common`` common users) of each movie the member rated, scored by the
-    similarity-weighted mean of the member's scores.  The join emits at most ``neighbors``
-    rows per rating, so the work grows with the ratings, never with members x movies.
-
-    Members with fewer than ``k`` such candidates (including members without ratings) are
-    filled from the popularity ranking.  A member who rated ``r`` movies finds ``k`` unrated
-    ones among the first ``k + r`` popular movies; ``r`` is rounded up to a power of four so
-    members share a few list lengths, and each member's ranks ``1 .. k + 4^j`` are joined to
-    the ranking by rank, which is exact and linear in the ratings.
+                          k: int = 10, shrink: float = 20.0) -> DataFrame:
+    """The ``k`` movies with the best predicted rating among all that a member has not rated.
+
+    A prediction is the mean rating plus the shrunk effects of the member and of the movie
+    (:func:`fit_biases`), 0 for those without ratings.  All members thus order the movies
+    alike, and one who rated r of them finds the best ``k`` others among the first ``k + r``.
+    Only those places are looked up: the work grows with the ratings, not with members x movies.
     """
-    scores = materialize(user_movie_scores(ratings), "member_scores")
-    rated_pairs = scores.select("user_id", "movie_id")
-    sims = cosine_similarity(scores, user="user_id", item="movie_id", score="score",
-                             min_common=min_common)
-    near = sims.withColumn(
-        "_rn",
-        F.row_number().over(
-            Window.partitionBy("item_id").orderBy(F.col("similarity").desc(), "other_item_id")
-        ),
-    ).where((F.col("_rn") <= neighbors) & F.col("similarity").isNotNull())
-    near = near.select(
-        F.col("item_id").alias("movie_id"), F.col("other_item_id").alias("candidate"), "similarity"
-    )
-    cf = (
-        scores.join(near, "movie_id")
-        .groupBy("user_id", F.col("candidate").alias("movie_id"))
-        .agg(F.try_divide(F.sum(F.col("similarity") * F.col("score")),
-                          F.sum(F.abs("similarity"))).alias("score"))
-        .where(F.col("score").isNotNull())
-        .join(rated_pairs, ["user_id", "movie_id"], "left_anti")
+    rated = _rated(ratings)
+    mu, user_bias, movie_bias = fit_biases(rated, (shrink,))
+    user_bias, movie_bias = pick_biases(user_bias, movie_bias, 0)
+    titles = movies.groupBy("movie_id").agg(F.min("title").alias("title"))
+    every = titles.join(movie_bias, "movie_id", "full").where(F.col("movie_id").isNotNull())
+    every = every.select("movie_id", "title", F.coalesce("bm", F.lit(0.0)).alias("bm"))
+    order = materialize(number_rows(every, [F.col("bm").desc(), "movie_id"], "place"), "movie-order")
+    seen = materialize(rated.select("user_id", "movie_id").distinct(), "rated-movies")
+    n_seen = seen.groupBy("user_id").agg(F.count("movie_id").alias("r"))
+    places = (
+        members.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+        .join(n_seen, "user_id", "left").join(user_bias, "user_id", "left")
+        .select("user_id", F.coalesce("bu", F.lit(0.0)).alias("bu"),
+                F.explode(F.sequence(F.lit(1), F.coalesce("r", F.lit(0)) + k)).alias("place"))
     )
-    member_ids = members.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    # Used three times (ranking, the members short of candidates, and the fill's exclusion),
-    # so it is written once and the similarity work behind it runs once.
-    cf = materialize(cf.join(member_ids, "user_id", "left_semi"), "cf_candidates")
-    have = cf.groupBy("user_id").agg(F.count(F.lit(1)).alias("_have"))
-    rated_counts = scores.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
-    needy = (
-        member_ids.join(have, "user_id", "left").join(rated_counts, "user_id", "left")
-        .where(F.coalesce("_have", F.lit(0)) < k)
-        .select("user_id", F.coalesce("_r", F.lit(0)).alias("_r"))
-        .withColumn("_len", F.lit(k) + F.pow(F.lit(4), F.ceil(F.log(4.0, F.greatest(F.col("_r"), F.lit(1)).cast("double")))).cast("int"))
+    best = Window.partitionBy("user_id").orderBy("place")
+    return (
+        places.join(order, "place").join(seen, ["user_id", "movie_id"], "left_anti")
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        .select("user_id", "movie_id", "title",
+                _clip(F.lit(mu) + F.col("bu") + F.col("bm")).alias("score"), "rank")
     )
-    needy = materialize(needy, "fill_members")
-    longest = needy.agg(F.max("_len")).first()[0]
-    parts = [cf.select("user_id", "movie_id", "score", F.lit(0).alias("_prio"), F.col("score").alias("_key"))]
-    if longest:
-        ranking = popularity(ratings).orderBy(F.col("score").desc(), "movie_id").limit(int(longest))
-        ranking = ranking.withColumn(
-            "_pos", F.row_number().over(Window.orderBy(F.col("score").desc(), "movie_id"))
-        )
-        fill = (
-            needy.select("user_id", F.explode(F.sequence(F.lit(1), F.col("_len"))).alias("_pos"))
-            .join(ranking, "_pos")
-            .join(rated_pairs, ["user_id", "movie_id"], "left_anti")
-            .join(cf.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-        )
-        parts.append(fill.select("user_id", "movie_id", "score", F.lit(1).alias("_prio"),
-                                 (-F.col("_pos")).cast("double").alias("_key")))
-    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    ranked = combined.withColumn(
-        "rank",
-        F.row_number().over(
-            Window.partitionBy("user_id").orderBy("_prio", F.col("_key").desc(), "movie_id")
-        ),
-    ).where(F.col("rank") <= k)
-    titles = movies.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.min("title").alias("title"))
-    return ranked.join(titles, "movie_id", "left").select("user_id", "movie_id", "title", "score", "rank")
 
 
 # --------------------------------------------------------------------------- runners

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import weather as W
-from tallyspark.operators.relational import scaled_mean_by, top_per_group
+from tallyspark.operators.relational import rank_within, scaled_mean_by
 from tallyspark.session import fresh_path
 from tallyspark.sinks.files import read_back_pairs, write_delimited, write_range_partitioned
 from tallyspark.sources.avro import (
@@ -30,9 +30,6 @@ from tallyspark.sources.avro import (
 )
 from tallyspark.sources.tables import read_table
 
-# Four-digit years bound the number of per-year groups (at most 10,000 rows).
-MAX_YEARS = 10_000
-
 
 def _records(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     return read_table(spark, root, "weather_records", list(columns) or None)
@@ -206,15 +203,13 @@ def distinct_readings(records: DataFrame) -> DataFrame:
     )
 
 
-def hottest_stations(records: DataFrame, readings: DataFrame | None = None) -> DataFrame:
+def hottest_stations(records: DataFrame) -> DataFrame:
     """Each year's highest valid temperature with every reading row that reached it.
 
-    ``readings`` may pass the persisted ``(year, temp_tenths, station_id)`` projection so the
-    raw lines are parsed once for both the yearly maxima and the join back.
+    The raw lines are parsed once; each task passes on only its own hottest rows of a year.
     """
-    if readings is None:
-        readings = valid_readings(records).select("year", "temp_tenths", "station_id")
-    best = top_per_group(readings, "year", "temp_tenths", broadcast_groups=True)
+    readings = valid_readings(records).select("year", "temp_tenths", "station_id")
+    best = rank_within(readings, "year", [F.col("temp_tenths").desc()], 1)
     return best.select(
         "year", (F.col("temp_tenths") / 10.0).cast("float").alias("temperature"), "station_id"
     )
@@ -389,12 +384,9 @@ def run_hottest_stations_by_year(spark: SparkSession, root: str, out: str | None
                                  mode: str = "errorifexists") -> DataFrame:
     """Yearly maxima with their stations stored as Avro pairs, latest year first."""
     out = out or fresh_path(spark, "hottest_stations")
-    records = _records(spark, root, "source_file", "line")
-    readings = valid_readings(records).select("year", "temp_tenths", "station_id").persist()
-    best = hottest_stations(records, readings)
+    best = hottest_stations(_records(spark, root, "source_file", "line"))
     ordered = best.orderBy(F.col("year").desc(), F.col("temperature").desc(), F.col("station_id"))
     write_avro_pairs(ordered, out, ["year", "temperature"], "station_id", HOTTEST_STATIONS_SCHEMA, mode)
-    readings.unpersist()
     back = read_avro(spark, out)
     return back.select(
         F.col("key.year").alias("year"), F.col("key.temperature").alias("temperature"),

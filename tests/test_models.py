@@ -86,15 +86,37 @@ def test_recommendations_skip_rated_movies(spark):
     assert member_ids.join(recs, "user_id", "left_anti").count() == 0
 
 
-def test_members_without_ratings_get_popular_movies(spark):
-    # made-up ratings and members
-    ratings = _ratings(spark, [(1, 10, 5.0, 0), (1, 11, 1.0, 0), (2, 10, 4.0, 0), (2, 12, 5.0, 0),
-                               (3, 11, 2.0, 0), (3, 12, 4.5, 0)])
-    member_rows = spark.createDataFrame([(f"{u}|30|M|writer|12345",) for u in (1, 2, 3, 9)], "line string")
-    movie_rows = spark.createDataFrame([(f"{m},T{m},Drama",) for m in (10, 11, 12)], "line string")
-    recs = recommend.movie_recommendations(ratings, members.parse_members(member_rows),
-                                           movies.parse_movies(movie_rows), k=2)
-    cold = sorted((r.movie_id, r.rank) for r in recs.where(F.col("user_id") == 9).collect())
-    assert [m for m, _ in sorted(cold, key=lambda x: x[1])] == [m for m, _ in recommend.popular_movies(ratings, 2)]
-    rated = {(r.user_id, r.movie_id) for r in ratings.collect()}
-    assert not [r for r in recs.collect() if (r.user_id, r.movie_id) in rated]
+def test_recommended_movies_are_rated_highly_later(spark):
+    # made-up ratings: movies differ in quality, members in mood; every other rating is held out
+    rng = random.Random(3)
+    rows = [(u, m, min(5.0, max(0.5, 1.5 + m % 5 * 0.6 + u % 3 * 0.3 + rng.gauss(0, 0.3))), 0)
+            for u in range(40) for m in range(30)]
+    rng.shuffle(rows)
+    known, later = rows[::2], {(u, m): r for u, m, r, _ in rows[1::2]}
+    member_rows = spark.createDataFrame([(u,) for u in range(40)], "user_id bigint")
+    titles = spark.createDataFrame([(m, f"T{m}") for m in range(30)], "movie_id bigint, title string")
+    recs = recommend.movie_recommendations(_ratings(spark, known), member_rows, titles, k=3).collect()
+    assert len(recs) == 120
+    found = [later[r.user_id, r.movie_id] for r in recs]  # fails if a known rating is recommended
+    assert sum(found) / len(found) > sum(later.values()) / len(later) + 0.8
+
+
+def test_every_unrated_movie_can_be_recommended(spark):
+    # made-up ratings; member 9 has none, movie 13 has none, member 1 rated the best movie
+    ratings = _ratings(spark, [(1, 10, 5.0, 0), (1, 10, 4.0, 0), (2, 10, 4.0, 0), (2, 12, 3.0, 0), (3, 11, 1.0, 0)])
+    member_rows = spark.createDataFrame([(1,), (9,), (9,), (None,)], "user_id bigint")
+    titles = spark.createDataFrame([(m, f"T{m}") for m in (10, 11, 12, 13)], "movie_id bigint, title string")
+    recs = recommend.movie_recommendations(ratings, member_rows, titles, k=10).orderBy("user_id", "rank").collect()
+    assert sorted(r.movie_id for r in recs if r.user_id == 1) == [11, 12, 13]
+    assert sorted(r.movie_id for r in recs if r.user_id == 9) == [10, 11, 12, 13]
+    assert [r.movie_id for r in recs if r.user_id == 9][0] == 10
+
+
+def test_rating_prediction_takes_large_ids(spark):
+    # made-up ratings with ids beyond 32 bits
+    rng, big = random.Random(4), 1 << 40
+    rows = [(big + u, big + m, float(1 + (u + m) % 5), recommend.TRAIN_CUTOFF + rng.randint(-900, 100))
+            for u in range(20) for m in range(20)]
+    got = recommend.rating_prediction(_ratings(spark, rows))
+    assert got.count() == sum(r[3] >= recommend.TRAIN_CUTOFF for r in rows)
+    assert got.where("prediction IS NULL OR user_id < 1000").count() == 0

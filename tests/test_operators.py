@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tallyspark.operators.relational import (
-    arg_max, count_by, count_rows, having_count, join_back, rank_within, scaled_mean_by,
+    arg_max, count_by, count_rows, having_count, join_back, number_rows, rank_within, scaled_mean_by,
     semi_join, top_k, top_per_group, where_equal, without,
 )
 
@@ -30,6 +30,14 @@ def test_top_per_group_keeps_ties_and_repeats(spark):
     assert got == [("x", 5), ("x", 5), ("y", 1)]
 
 
+def test_number_rows_follows_the_order(spark):
+    df = spark.range(1000).repartition(7).selectExpr("id * 3 AS v", "'x' AS c")
+    got = number_rows(df, [F.col("v").desc()], "place")
+    assert got.columns == ["v", "c", "place"]
+    assert sorted((r.place, r.v) for r in got.collect()) == [(i + 1, 2997 - 3 * i) for i in range(1000)]
+    assert number_rows(df.limit(0), ["v"], "place").count() == 0
+
+
 def test_rank_within_shares_ranks(spark):
     df = _df(spark, [("x", 5), ("x", 5), ("x", 4), ("x", 3)])
     got = sorted(r.v for r in rank_within(df, "k", [F.col("v").desc()], 2).collect())

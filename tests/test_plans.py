@@ -1,6 +1,5 @@
 """Every batch job plans without cartesian products, nested-loop joins or row-at-a-time
-Python; the one per-group pandas step is the similarity blocks, which the similarity and
-recommendation jobs use."""
+Python; the one per-group pandas step is the blocks of similar movies."""
 
 import pytest
 
@@ -8,7 +7,7 @@ from tallyspark import cli
 from tests.conftest import table_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-PANDAS_ALLOWED = {"similar_movies", "movie_recommendations"}
+PANDAS_ALLOWED = {"similar_movies"}
 
 
 @pytest.mark.parametrize("name", sorted(cli.batch_jobs()))
