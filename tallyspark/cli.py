@@ -2,6 +2,7 @@
 
     spark-submit tallyspark/cli.py word_count --tables /data/tables --result /data/out/wc
     python -m tallyspark.cli word_count --text /data/books --set out=/data/out/wc --set mode=overwrite
+    python -m tallyspark.cli ingest_spool --set spool_dir=/data/spool --set out=/data/out --set checkpoint_root=/data/ckpt
     python -m tallyspark.cli --list
 
 Each job reads its input tables from ``--tables`` (``<table>.parquet`` per table).  Text jobs
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.plans import employees, members, movies, recommend, stocks, text, visits, weather
-from tallyspark.session import build_session, fresh_path
+from tallyspark.session import build_session, fresh_path, scale_settings
 from tallyspark.streaming import spool
 
 
@@ -37,6 +38,15 @@ def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return jobs
 
 
+def ingest_spool(spark: SparkSession, **settings: object) -> None:
+    """Ingest a spool folder; returns when the streams end."""
+    spool.await_all(spool.ingest_spool(spark, **settings))
+
+
+# Jobs that bring data in and take all they need from ``--set``.
+FEEDS = {"ingest_spool": ingest_spool, "import_table": stocks.import_table}
+
+
 def lines_of_files(spark: SparkSession, path: str) -> str:
     """The lines of the text files at ``path`` as a ``text_lines`` table; returns its folder."""
     folder = fresh_path(spark, "text")
@@ -64,7 +74,8 @@ def parameters(settings: list[str]) -> dict[str, object]:
 def main(argv: list[str] | None = None) -> int:
     jobs = batch_jobs()
     parser = argparse.ArgumentParser(description="Run a tallyspark job.")
-    parser.add_argument("job", nargs="?", choices=sorted(jobs))
+    parser.add_argument("job", nargs="?", choices=sorted(jobs | FEEDS))
+    parser.add_argument("--input-gib", type=int, help="size of the input, to set the size of partitions")
     parser.add_argument("--tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("--text", help="text files to use as the text_lines table")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
@@ -73,12 +84,20 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(jobs)))
+        print("\n".join(sorted(jobs | FEEDS)))
         return 0
-    if not (args.tables or args.text):
+    if args.job not in FEEDS and not (args.tables or args.text):
         parser.error("--tables or --text is required")
     spark = build_session(app_name=f"tallyspark-{args.job}")
-    result = jobs[args.job](spark, args.tables or lines_of_files(spark, args.text), **parameters(args.set))
+    if args.input_gib:
+        for name, value in scale_settings(args.input_gib << 30, spark.sparkContext.defaultParallelism).items():
+            spark.conf.set(name, value)
+    if args.job in FEEDS:
+        result = FEEDS[args.job](spark, **parameters(args.set))
+    else:
+        result = jobs[args.job](spark, args.tables or lines_of_files(spark, args.text), **parameters(args.set))
+    if result is None:
+        return 0
     if args.result:
         result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.result)
     else:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.parsing import DECIMAL2_TEXT, INTEGER_TEXT, decimal_or_null, integer_or_null
 from tallyspark.operators.relational import top_per_group
 from tallyspark.session import fresh_path
-from tallyspark.sources.catalog import register_table
+from tallyspark.sources.catalog import register_files, register_table
 from tallyspark.sources.records import csv_split
 from tallyspark.sources.tables import read_table
 
@@ -103,9 +103,15 @@ def run_top_paid_per_department(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quarantine_employee_records(spark: SparkSession, root: str, out: str | None = None,
-                                    mode: str = "errorifexists") -> DataFrame:
-    """Route every non-header record in one pass to ``outcome=accepted`` (typed employee
-    row) or ``outcome=rejected`` (with reason); returns the quarantine read back."""
+                                    mode: str = "errorifexists", table: str | None = None,
+                                    quarantine: str | None = None) -> DataFrame:
+    """Route every non-header record in one pass: accepted ones to the employee table
+    ``table``, rejected ones with their reason to the table ``quarantine``.
+
+    Both are catalog tables over files below ``out``.  Returns the quarantine table's rows.
+    """
+    name = uuid.uuid4().hex[:10]
+    table, quarantine = table or f"employees_{name}", quarantine or f"rejected_employees_{name}"
     out = out or fresh_path(spark, "employee_quarantine")
     records = _records(spark, root)
     reason = employee_rejection_reason(F.col("record"))
@@ -124,9 +130,10 @@ def run_quarantine_employee_records(spark: SparkSession, root: str, out: str | N
         decimal_or_null(f[7]).alias("hourly_rate"),
     )
     routed.write.mode(mode).partitionBy("outcome").parquet(out)
-    return spark.read.parquet(out).where(F.col("outcome") == "rejected").select(
-        "file_name", "record_no", "reason"
-    )
+    accepted = routed.drop("outcome", "reason").schema
+    register_files(spark, table, f"{out}/outcome=accepted", accepted)
+    rejected = routed.select("file_name", "record_no", "reason").schema
+    return register_files(spark, quarantine, f"{out}/outcome=rejected", rejected)
 
 
 # --------------------------------------------------------------------------- result SQL

@@ -42,8 +42,14 @@ def register_table(
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and register a named catalog table over it."""
     df.write.mode(mode).parquet(path)
+    return register_files(spark, name, path, df.schema)
+
+
+def register_files(spark: SparkSession, name: str, path: str, schema: StructType) -> DataFrame:
+    """Register the Parquet files at ``path`` as a named catalog table; a missing folder
+    makes an empty table."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     return spark.table(name)
 
 

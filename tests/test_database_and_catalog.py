@@ -10,7 +10,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tallyspark.plans import stocks
+from tallyspark import cli
+from tallyspark.plans import employees, stocks
 from tallyspark.sources.catalog import recreate_family_table, register_csv_table
 from tallyspark.sources.jdbc import derby_memory_url, write_jdbc
 
@@ -73,3 +74,33 @@ def test_register_csv_table_reads_quoted_records(spark, scratch_dir):
     rows = sorted(map(tuple, table.collect()))
     assert [r[:2] for r in rows] == [("DOE,  JANE", "CLERK"), ("ROE,  RICH", "ENGINEER, CIVIL")]
     assert rows[1][2] is None
+
+
+def test_quarantine_fills_the_employee_table(spark, scratch_dir):
+    # made-up employee records for the test
+    good, bad = '"DOE,  JANE",CLERK,LAW,F,Salary,,100.50,', "ROE,CLERK,LAW,F,Salary,,,"
+    name = uuid.uuid4().hex[:8]
+    for k, records in enumerate([[good, bad], [bad], [good]]):
+        rows = [("a", i, r) for i, r in enumerate([employees.HEADER, *records], 1)]
+        spark.createDataFrame(rows, "file_name string, record_no int, record string").write.parquet(f"{scratch_dir}/{k}/employee_csv.parquet")
+        rejected = employees.run_quarantine_employee_records(
+            spark, f"{scratch_dir}/{k}", f"{scratch_dir}/{k}/out", table=f"emp_{name}", quarantine=f"bad_{name}")
+        assert [r.reason for r in rejected.collect()] == ["pay_mismatch"] * records.count(bad)
+        assert [r.name for r in spark.table(f"emp_{name}").collect()] == ["DOE,  JANE"] * records.count(good)
+
+
+def test_command_line_imports_a_table(spark, scratch_dir):
+    url = derby_memory_url(f"t{uuid.uuid4().hex[:8]}")
+    write_jdbc(_quotes(spark), url, "stocks", stocks.STOCK_COLUMN_TYPES, primary_key=("id",))
+    settings = [f"url={url}", "table=stocks", f"path={scratch_dir}/files"]
+    assert cli.main(["import_table", "--result", f"{scratch_dir}/rows", *sum([["--set", s] for s in settings], [])]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/rows").count() == 3
+
+
+def test_command_line_ingests_a_spool_folder(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/spool")
+    with open(f"{scratch_dir}/spool/a.log", "w") as f:
+        f.write("one\ntwo\n")
+    settings = [f"spool_dir={scratch_dir}/spool", f"out={scratch_dir}/out", f"checkpoint_root={scratch_dir}/ckpt"]
+    assert cli.main(["ingest_spool", *sum([["--set", s] for s in settings], [])]) == 0
+    assert sorted(r.value for r in spark.read.text(f"{scratch_dir}/out/events").collect()) == ["one", "two"]
