@@ -63,10 +63,14 @@ def find_novel(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int,
     lowered, spans = text.lower(), []
     if not any(w in lowered for w in SENSITIVE):
         return spans
+    passed, covered = 0, 0  # known spans that start before a candidate's end, and how far they reach
     for m in CANDIDATE.finditer(text):
         start, end = m.span(1)
         value = m[1]
-        if any(s < end and start < e for s, e, _ in known) or not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
+        while passed < len(known) and known[passed][0] < end:
+            covered = max(covered, known[passed][1])
+            passed += 1
+        if start < covered or not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
             continue
         if added_bytes(value, text[max(0, start - SURROUNDINGS):start], text[end:end + SURROUNDINGS]) >= NOVELTY * len(value):
             spans.append((start, end, "novel"))
