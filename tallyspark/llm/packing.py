@@ -14,12 +14,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.llm.pieces import SPACE, Recent, Vocabulary, default_model, segments
+from tallyspark.llm.pieces import Vocabulary, default_model, segments
 from tallyspark.llm.token_counts import slices
 from tallyspark.session import materialize
 from tallyspark.sources.tables import read_table
 
-MEMO_PARTS = 200_000
 # Tokens packed together in a task: enough for nearly full sequences, few enough for memory.
 BUFFER_TOKENS = 4_000_000
 
@@ -76,29 +75,9 @@ def pack(lengths: Iterable[int], capacity: int) -> list[list[int]]:
     return out
 
 
-class LibraryEncoder:
-    """Token ids from the SentencePiece library, asked once per repeated part of the texts."""
-
-    def __init__(self, model: str) -> None:
-        self.vocabulary, self.memo = Vocabulary(model), Recent(MEMO_PARTS)
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model)
-
-    def encode(self, text: str) -> np.ndarray:
-        memo, found = self.memo, []
-        for segment in segments(text):
-            parts = self.vocabulary.parts(segment)
-            if parts and parts[0][:1] == "\1":  # unusual spacing: no memo
-                found.append(np.array(self.model.encode(segment), np.int32).tobytes())
-                continue
-            memo.turn()
-            new = [p for p in set(parts) if p and not memo.knows(p)]
-            # The library puts a space before each text: its id is dropped before a line break.
-            ids = self.model.encode(["\n" + p[1:] if p[:1] == "\0" else p for p in new], num_threads=1)
-            for p, row in zip(new, ids):
-                memo[p] = np.array(row[1:] if p[:1] == "\0" else row, np.int32).tobytes()
-            memo[""] = np.array([self.vocabulary.ids[SPACE]], np.int32).tobytes()
-            found.append(b"".join(map(memo.__getitem__, parts)))
-        return np.frombuffer(b"".join(found), np.int32)
+def encode(model: sentencepiece.SentencePieceProcessor, text: str) -> np.ndarray:
+    """Token ids of a text, a bounded stretch at a time."""
+    return np.concatenate([np.array(model.encode(s), np.int32) for s in segments(text)])
 
 
 def _sequences(buffer: list[tuple[int, np.ndarray]], capacity: int, pad: int, kind: np.dtype) -> pa.RecordBatch:
@@ -128,15 +107,15 @@ def pack_documents(docs: DataFrame, model: str, length: int = 4096, pad: int = 0
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = LibraryEncoder(model)
-        kind = np.dtype("<u2" if encoder.vocabulary.size <= 1 << 16 else "<u4")
+        size = Vocabulary(model).size  # fails for models whose texts can't be cut at spaces
+        encoder, kind = sentencepiece.SentencePieceProcessor(model_file=model), np.dtype("<u2" if size <= 1 << 16 else "<u4")
         buffer, held = [], 0
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             for start, texts in slices(batch.column("text")):
                 for k, text in enumerate(texts, start):
                     if text:
-                        buffer.append((ids[k], encoder.encode(text)))
+                        buffer.append((ids[k], encode(encoder, text)))
                         held += len(buffer[-1][1])
                         if held >= BUFFER_TOKENS:
                             yield _sequences(buffer, length, pad, kind)
