@@ -4,13 +4,16 @@ For every position the encoder keeps the one piece that ends the best path there
 back to where that piece starts, looking back no further than the longest piece.  A piece may
 follow another only if byte-pair merging would leave the two apart, which makes the best path
 equal to the library's own result.  Once all paths that are still alive run through one
-boundary, the ids before it are committed and the window moves on, so memory is bounded by
-the window, not by the text.
+boundary, the ids before it are committed and the window moves on: paths are kept for the
+window only, not for the whole text.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import filterfalse
 
 import ahocorasick
 import numpy as np
@@ -85,32 +88,36 @@ class StreamingEncoder:
 
     def encode_part(self, part: str) -> list[int]:
         """Ids of one independently tokenized part."""
-        out: list[int] = []
-        if len(part) > 1 and part.strip(SPACE) == "":
+        if len(part) > 1 and part[-1] == SPACE:
             return self._spaces(len(part))
-        window, size = self.vocabulary.max_length, self.vocabulary.size
+        out: list[int] = []
+        window, size = 4 * self.vocabulary.max_length, self.vocabulary.size
         length, apart, base = self.length, self.apart, 0
-        last = [-1] * (len(part) + 1)  # piece that ends the best path at each position
-        ends: list[list[int]] = [[] for _ in part]
-        for end, i in self.found.iter(part):
-            ends[end].append(i)
-        for end, candidates in enumerate(ends, 1):
-            for i in candidates:
-                before = last[end - length[i]]
-                if end == length[i] or before < 0:  # a byte-encoded character never merges
-                    last[end] = i
-                    break
-                key = before * size + i
-                if (fits := apart.get(key)) is None:
-                    if len(apart) > MEMO_PAIRS:
-                        apart.clear()
-                    fits = apart[key] = self._stay_apart(before, i)
-                if fits:
-                    last[end] = i
-                    break
-            if end - base >= 4 * window:
-                base = self._commit(part, last, base, end, out)
-        self._emit(part, last, base, len(part), out)
+        # The piece that ends the best path at each position from `base` on; -1: none.
+        last = [-1] * (min(len(part), window) + 1)
+        room = len(last)
+        for stop, i in self.found.iter(part):  # by end, the longest piece first
+            end = stop + 1 - base
+            if end >= room:
+                base += self._commit(part, last, base, out)
+                end = stop + 1 - base
+                last.extend([-1] * (end + window - len(last)))
+                room = len(last)
+            if last[end] >= 0:
+                continue
+            before = last[end - length[i]]
+            if before < 0:  # the start, or a byte-encoded character, which never merges
+                last[end] = i
+                continue
+            key = before * size + i
+            if (fits := apart.get(key)) is None:
+                if len(apart) > MEMO_PAIRS:
+                    apart.clear()
+                fits = apart[key] = self._stay_apart(before, i)
+            if fits:
+                last[end] = i
+        last.extend([-1] * (len(part) - base + 1 - len(last)))
+        self._emit(part, last, base, len(part) - base, out)
         return out
 
     def _spaces(self, n: int) -> list[int]:
@@ -118,33 +125,33 @@ class StreamingEncoder:
         ids, longest = self.vocabulary.ids, max(k for k in range(1, self.vocabulary.max_length + 1) if SPACE * k in self.vocabulary.ids)
         return [ids[SPACE * longest]] * (n // longest) + ([ids[SPACE * (n % longest)]] if n % longest else [])
 
-    def _commit(self, part: str, last: list[int], base: int, end: int, out: list[int]) -> int:
-        """Write out the ids up to the boundary that all paths alive at ``end`` share."""
-        alive = set(range(max(base, end - self.vocabulary.max_length + 1), end + 1))
+    def _commit(self, part: str, last: list[int], base: int, out: list[int]) -> int:
+        """Write out the ids up to the boundary that all paths still alive share, forget the
+        positions before it, and return how many these are."""
+        end = len(last) - 1
+        alive = set(range(max(0, end - self.vocabulary.max_length + 1), end + 1))
         while len(alive) > 1:
             at = max(alive)
-            if at <= base:
-                return base
             alive.remove(at)
             alive.add(at - (self.length[last[at]] if last[at] >= 0 else 1))
         shared = alive.pop()
-        if shared > base:
-            self._emit(part, last, base, shared, out)
-            return shared
-        return base
+        self._emit(part, last, base, shared, out)
+        del last[:shared]
+        return shared
 
     def _emit(self, part: str, last: list[int], base: int, end: int, out: list[int]) -> None:
-        """Append the ids of the path from ``base`` to ``end``."""
+        """Append the ids of the path from ``base`` to ``end`` positions further."""
         found: list[int] = []
-        while end > base:
+        while end > 0:
             i = last[end]
             if i < 0:
-                found.extend(self.vocabulary.byte_ids[b] for b in reversed(part[end - 1].encode("utf-8", "surrogatepass")))
+                found.extend(self.vocabulary.byte_ids[b] for b in reversed(part[base + end - 1].encode("utf-8", "surrogatepass")))
                 end -= 1
             else:
                 found.append(i)
                 end -= self.length[i]
-        out.extend(reversed(found))
+        found.reverse()
+        out += found
 
     def encode_texts(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as an int32 array; null and empty texts give none."""
@@ -154,14 +161,20 @@ class StreamingEncoder:
             found: list[bytes] = []
             for segment in segments(text) if text else ():
                 parts = vocabulary.parts(segment)
-                for p in parts:
-                    if p not in memo and not memo.knows(p):
-                        memo[p] = np.array(self.encode_part(vocabulary.spell(p)), np.int32).tobytes()
+                for p in filterfalse(memo.knows, filterfalse(memo.__contains__, set(parts))):
+                    memo[p] = array("i", self.encode_part(vocabulary.spell(p))).tobytes()
                 found.append(b"".join(map(memo.__getitem__, parts)))
             out.append(np.frombuffer(b"".join(found), np.int32))
         return out
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(model: str) -> StreamingEncoder:
+    """The encoder of this Python process for the model at path ``model``.  Spark reuses its
+    Python workers, so a task profits from the words that earlier tasks have encoded."""
+    return StreamingEncoder(Vocabulary(model))
+
+
 class Decoder:
     """Texts of id arrays, joined from the pieces' bytes."""
 
@@ -191,7 +204,7 @@ def encode_pieces(texts: DataFrame, model: str, text: str = "text") -> DataFrame
     kept = texts.drop("token_ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = StreamingEncoder(Vocabulary(model))
+        encoder = shared_encoder(model)
         for batch in batches:
             for start, rows in slices(batch.column(text)):
                 ids = encoder.encode_texts(rows)

@@ -49,6 +49,12 @@ def test_encoding_equals_the_library_and_decodes_back(spark, library):
     assert {r.doc_id for r in rows if not r.restored} == {i for i, t in enumerate(texts) if "▁" in (t or "")}
 
 
+def test_encoding_of_long_stretches_without_spaces(library):
+    encoder = piece_codec.shared_encoder(default_model())
+    for text in ("ab" * 30_000, "x" + "😀" * 5_000 + "hello", "=" * 7_777, "internationalization" * 3_000, "漢字かな" * 4_000):
+        assert encoder.encode_texts([text])[0].tolist() == library.encode(text)
+
+
 def test_packing_loses_no_token(spark, library):
     texts = ODD + random_texts(40)
     found = {}
