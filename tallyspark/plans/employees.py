@@ -12,11 +12,12 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyspark.functions.parsing import DECIMAL2_TEXT, INTEGER_TEXT, decimal_or_null, integer_or_null
 from tallyspark.operators.relational import top_per_group
 from tallyspark.session import fresh_path
-from tallyspark.sources.catalog import register_files, register_table
+from tallyspark.sources.catalog import register_csv_table, register_files, register_table
 from tallyspark.sources.records import csv_split
 from tallyspark.sources.tables import read_table
 
@@ -83,6 +84,47 @@ def top_paid_per_department(employees: DataFrame) -> DataFrame:
     )
 
 
+def employee_files_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Register the employee CSV files at ``path`` as catalog table ``table`` (all columns text)
+    and return its typed rows: empty fields and unreadable numbers are null.
+
+    Titles may hold line breaks, so a file is read by one task; parallelism comes from the
+    number of files.
+    """
+    text = StructType([StructField(c, StringType()) for c in EMPLOYEE_COLUMNS])
+    rows = register_csv_table(spark, table, path, text, multiline=True)
+    return rows.select(
+        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in EMPLOYEE_COLUMNS[:5]],
+        integer_or_null(F.col("typical_hours"), "int").alias("typical_hours"),
+        decimal_or_null(F.col("annual_salary")).alias("annual_salary"),
+        decimal_or_null(F.col("hourly_rate")).alias("hourly_rate"),
+    )
+
+
+def payroll_cost_report(employees: DataFrame, weeks: int = 52) -> DataFrame:
+    """Yearly payroll cost per department and job title, per department, and in all.
+
+    A record costs its annual salary or else its hours times rate times ``weeks``; records
+    without either are counted in ``n_unpriced``.  ``level`` tells subtotals from groups whose
+    department or title is null.  Subtotals add up the titles, not the records again.
+    """
+    cost = F.coalesce("annual_salary", F.col("typical_hours") * F.col("hourly_rate") * weeks).cast("decimal(20,2)")
+    titles = employees.groupBy("department", "job_title").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(cost.isNull()).alias("unpriced"), F.sum(cost).alias("cost")
+    )
+    return (
+        titles.rollup("department", "job_title")
+        .agg(
+            F.grouping_id().alias("above"), F.sum("records").alias("n_records"),
+            F.sum("unpriced").alias("n_unpriced"), F.sum("cost").cast("decimal(20,2)").alias("annual_cost"),
+        )
+        .select(
+            F.when(F.col("above") == 0, "title").when(F.col("above") == 1, "department").otherwise("all").alias("level"),
+            "department", "job_title", "n_records", "n_unpriced", "annual_cost",
+        )
+    )
+
+
 # --------------------------------------------------------------------------- runners
 
 
@@ -177,6 +219,14 @@ SELECT department, name, job_title, annual_salary FROM emp e
 WHERE department IS NOT NULL AND annual_salary IS NOT NULL
   AND annual_salary = (SELECT max(annual_salary) FROM emp m WHERE m.department = e.department)"""
 
+PAYROLL_COST_REPORT_SQL = "WITH " + _FIELDS + """,
+priced AS (
+  SELECT department, job_title, coalesce(annual_salary, typical_hours * hourly_rate * 52)::DECIMAL(20,2) AS cost FROM emp)
+SELECT CASE grouping(department, job_title) WHEN 0 THEN 'title' WHEN 1 THEN 'department' ELSE 'all' END AS level,
+       department, job_title, count(*)::BIGINT AS n_records, (count(*) - count(cost))::BIGINT AS n_unpriced,
+       sum(cost)::DECIMAL(20,2) AS annual_cost
+FROM priced GROUP BY ROLLUP (department, job_title)"""
+
 QUARANTINE_EMPLOYEE_RECORDS_SQL = "WITH " + _FIELDS + r""",
 r AS (
   SELECT file_name, record_no,

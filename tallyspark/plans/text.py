@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.parsing import contains_all
@@ -159,6 +159,36 @@ def top_words_per_document(lines: DataFrame, k: int = 3) -> DataFrame:
     return rank_within(word_count_by_document(lines), "doc_id", [F.col("n").desc()], k)
 
 
+def document_key_terms(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most characteristic words of every document of ``doc_id, line`` rows.
+
+    Words are runs of letters, marks and numbers of the lower-cased text.  A word scores its
+    count in the document times ``ln(documents / documents with the word)``, rounded to 6
+    decimals; equal scores go by word.  Counts and document frequencies are written before
+    they are joined, so Spark can split the rows of a word that most documents hold.
+    """
+    words = F.regexp_extract_all(F.lower("line"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    counts = materialize(
+        lines.select("doc_id", F.explode(words).alias("word")).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n")),
+        "document-words",
+    )
+    spread = materialize(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs")), "document-frequencies")
+    documents = counts.select("doc_id").distinct().count()
+    score = F.round(F.col("n") * F.log(F.lit(float(documents)) / F.col("n_docs")), 6)
+    best = Window.partitionBy("doc_id").orderBy(F.col("score").desc(), "word")
+    return (
+        counts.join(spread, "word").withColumn("score", score)
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        .select("doc_id", "rank", "word", "n", "n_docs", "score")
+    )
+
+
+def key_terms_of_files(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """:func:`document_key_terms` of text files stored as ``<folder>/doc_id=<id>/<any name>``."""
+    files = spark.read.option("lineSep", "\n").schema("value string, doc_id bigint").text(folder)
+    return document_key_terms(files.withColumnRenamed("value", "line"), k)
+
+
 # Largest frequent-items sketch the job asks for (counters per task); Spark accepts up to
 # one million.
 MAX_SKETCH_ITEMS = 1 << 19
@@ -390,6 +420,19 @@ SELECT 'counts' AS output, word AS key, n FROM counts
 UNION ALL SELECT 'frequent', word, n FROM freq
 UNION ALL SELECT 'letters', letter, sum(n)::BIGINT FROM letters GROUP BY letter"""
 
+DOCUMENT_KEY_TERMS_SQL = r"""
+WITH lines AS (SELECT doc_id, any_value(line) AS line FROM text_lines GROUP BY doc_id, line_no),
+words AS (
+  SELECT doc_id, unnest(regexp_extract_all(lower(line), '[\p{L}\p{M}\p{N}]+')) AS word FROM lines),
+counts AS (SELECT doc_id, word, count(*)::BIGINT AS n FROM words GROUP BY ALL),
+spread AS (SELECT word, count(*)::BIGINT AS n_docs FROM counts GROUP BY word),
+scored AS (
+  SELECT doc_id, word, n, n_docs,
+         round(n * ln((SELECT count(DISTINCT doc_id) FROM counts)::DOUBLE / n_docs), 6) AS score
+  FROM counts JOIN spread USING (word))
+SELECT doc_id, (row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word))::INT AS rank, word, n, n_docs, score
+FROM scored QUALIFY rank <= 10"""
+
 TAB_LINE_COUNT_SQL = "SELECT count(*)::BIGINT AS n FROM text_lines"
 
 MATCHING_LINE_COUNT_SQL = """

@@ -14,7 +14,7 @@ costs one partial-aggregate row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import weather as W
@@ -180,6 +180,35 @@ def station_coverage(records: DataFrame) -> DataFrame:
     )
 
 
+def temperature_anomalies(records: DataFrame, first: int = 1961, last: int = 1990, min_years: int = 10) -> DataFrame:
+    """Per year the mean departure from each station's own monthly normals.
+
+    A normal is the mean of a station's monthly means over ``first``..``last``, when at least
+    ``min_years`` of those years have one.  Stations that come and go then don't bend the trend.
+    Equal lines count once.  All steps after the first work on one row per station and month.
+    """
+    line = F.col("line")
+    month_text = W.fixed_field(line, 20, 21)
+    monthly = (
+        records.where(W.is_valid(line) & month_text.rlike(r"^(0[1-9]|1[0-2])\z"))
+        .select("line").distinct()
+        .groupBy(W.fixed_field(line, 5, 15).alias("station"), month_text.alias("month"), W.year(line).alias("year"))
+        .agg((F.sum(W.temp_tenths(line, 93).cast("bigint")) / 10.0 / F.count(F.lit(1))).alias("mean"))
+    )
+    in_base = F.when(F.col("year").between(first, last), F.col("mean"))
+    same_month = Window.partitionBy("station", "month")
+    normal = F.when(F.count(in_base).over(same_month) >= min_years, F.avg(in_base).over(same_month))
+    return (
+        monthly.withColumn("departure", F.col("mean") - normal)
+        .groupBy("year")
+        .agg(
+            F.count_distinct(F.when(F.col("departure").isNotNull(), F.col("station"))).alias("n_stations"),
+            F.count("departure").alias("n_anomalies"),
+            F.avg("departure").alias("anomaly"),
+        )
+    )
+
+
 def duplicate_readings(records: DataFrame) -> DataFrame:
     """Valid observations found in more than one row, with the number of distinct files."""
     return (
@@ -327,6 +356,10 @@ def run_valid_yearly_mean(spark: SparkSession, root: str) -> DataFrame:
     return valid_yearly_mean(_records(spark, root, "source_file", "line"))
 
 
+def run_temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return temperature_anomalies(_records(spark, root, "line"))
+
+
 def run_station_yearly_summary(spark: SparkSession, root: str) -> DataFrame:
     return station_yearly_summary(_records(spark, root, "source_file", "line"))
 
@@ -485,6 +518,22 @@ SELECT year, CAST(temp_tenths / 10.0 AS FLOAT) AS temperature, station_id
 FROM v JOIN (SELECT year, max(temp_tenths) AS best FROM v GROUP BY year) m USING (year)
 WHERE temp_tenths = best"""
 
+TEMPERATURE_ANOMALIES_SQL = r"""
+WITH readings AS (
+  SELECT DISTINCT line FROM weather_records
+  WHERE length(line) >= 93 AND regexp_full_match(line[88:93], '[+-][0-9]{4}[01459]') AND line[89:92] <> '9999'
+    AND regexp_full_match(line[16:21], '[0-9]{4}(0[1-9]|1[0-2])')),
+monthly AS (
+  SELECT line[5:15] AS station, line[20:21] AS month, line[16:19]::INT AS year,
+         avg(line[88:92]::INT / 10.0::DOUBLE) AS mean
+  FROM readings GROUP BY ALL),
+normals AS (
+  SELECT station, month, avg(mean) AS normal FROM monthly
+  WHERE year BETWEEN 1961 AND 1990 GROUP BY ALL HAVING count(*) >= 10)
+SELECT year, (count(DISTINCT station) FILTER (normal IS NOT NULL))::BIGINT AS n_stations,
+       count(normal)::BIGINT AS n_anomalies, avg(mean - normal) AS anomaly
+FROM monthly LEFT JOIN normals USING (station, month) GROUP BY year"""
+
 STATION_COVERAGE_SQL = r"""
 WITH readings AS (
   SELECT DISTINCT line FROM weather_records

@@ -16,13 +16,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyspark.functions.tokens import whitespace_tokens
 
 LOG = logging.getLogger(__name__)
 
-_EVENT_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})Z$"
+_EVENT_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})Z\z"
 
 
 def event_time(line: Column) -> Column:
@@ -84,7 +84,7 @@ def stream_lines(spark: SparkSession, directory: str, max_files: int | None = No
     )
 
 
-def _batch_done(spark: SparkSession, path: str) -> bool:
+def batch_done(spark: SparkSession, path: str) -> bool:
     """True when a batch folder was completely written by an earlier attempt (its commit
     marker exists).  Replayed batches carry the same input, so they are skipped; a folder
     left incomplete by a failed attempt is rewritten."""
@@ -92,8 +92,10 @@ def _batch_done(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
-def _trigger(writer, interval: str | None):
-    return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+def start(writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
+    """Start a stream on that trigger interval, or for the files that are there now."""
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    return writer.trigger(**trigger).start()
 
 
 def stream_to_files(stream: DataFrame, path: str, checkpoint: str, interval: str | None = None,
@@ -109,7 +111,7 @@ def stream_to_files(stream: DataFrame, path: str, checkpoint: str, interval: str
     )
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, interval).start()
+    return start(writer, interval)
 
 
 def stream_to_log(stream: DataFrame, path: str, checkpoint: str, interval: str | None = None,
@@ -126,7 +128,7 @@ def stream_to_log(stream: DataFrame, path: str, checkpoint: str, interval: str |
     writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, interval).start()
+    return start(writer, interval)
 
 
 def fan_out(stream: DataFrame, sinks: Sequence[Callable[[DataFrame], StreamingQuery]]) -> list[StreamingQuery]:
@@ -181,7 +183,7 @@ def stream_word_count(spark: SparkSession, spool_dir: str, result: str, checkpoi
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         path = f"{result}/batch_id={batch_id}"
-        if not _batch_done(session, path):
+        if not batch_done(session, path):
             batch.write.mode("overwrite").parquet(path)
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
             snapshot_word_counts(session, result, batch_id)
@@ -191,7 +193,7 @@ def stream_word_count(spark: SparkSession, spool_dir: str, result: str, checkpoi
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, interval).start()
+    return start(writer, interval)
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -240,7 +242,7 @@ def snapshot_word_counts(spark: SparkSession, result: str, upto: int) -> None:
     """Write the full table as of batch ``upto`` to a new ``snapshot/upto=<upto>`` folder
     (skipped when that snapshot is already complete)."""
     path = f"{result}/snapshot/upto={upto}"
-    if _batch_done(spark, path):
+    if batch_done(spark, path):
         return
     table = _latest_counts(spark, result, upto)
     if table is not None:
@@ -295,7 +297,7 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if _batch_done(session, f"{out}/final/batch_id={batch_id}"):
+        if batch_done(session, f"{out}/final/batch_id={batch_id}"):
             return
         lines = batch.select(
             "file_path", "arrived_at",
@@ -338,7 +340,7 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
 
     stream = stream_lines(spark, spool_dir, max_files)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _trigger(writer, interval).start()
+    return start(writer, interval)
 
 
 def _previous_max(spark: SparkSession, out: str, batch_id: int):
