@@ -271,6 +271,9 @@ def _window_start(ts: Column, seconds: int) -> Column:
     return F.window(ts, f"{seconds} seconds").start
 
 
+FINAL_WINDOWS = "window_start timestamp_ntz, level string, n bigint, place bigint, closed_by string"
+
+
 def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoint: str,
                         window_seconds: int = 600, lateness_seconds: int = 3600,
                         interval: str | None = None, max_files: int = 64) -> StreamingQuery:
@@ -287,9 +290,11 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
 
     * ``partials/window_day=D/batch_id=N``: kept-line counts per window and level, so that
       finalising windows lists and reads only the days that can close;
-    * ``progress/batch_id=N``: the largest event time so far and the batch's late-line count;
+    * ``files/batch_id=N``: place among all files and watermark before and after each file;
+    * ``progress/batch_id=N``: the largest event time and the number of files so far, and the
+      batch's late-line count;
     * ``final/batch_id=N``: windows that became final in this batch (their end is at or
-      below the new watermark), with their complete counts.
+      below the new watermark), with their complete counts and the file that closed them.
 
     ``final`` is written last, so a replayed batch whose ``final`` folder is complete is
     skipped; otherwise its folders are rewritten from the same input.
@@ -302,19 +307,22 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
         lines = batch.select(
             "file_path", "arrived_at",
             event_time(F.col("line")).alias("ts"), level(F.col("line")).alias("level"),
-        ).where(F.col("ts").isNotNull())
-        previous = _previous_max(session, out, batch_id)
-        files = lines.groupBy("file_path", "arrived_at").agg(F.max("ts").alias("file_max"))
-        order = Window.orderBy("arrived_at", "file_path").rowsBetween(Window.unboundedPreceding, -1)
-        earlier = F.max("file_max").over(order)
-        if previous is not None:
-            earlier = F.greatest(earlier, _ntz(previous))
-        marks = files.select(
-            "file_path",
-            (earlier - F.make_dt_interval(secs=F.lit(lateness_seconds))).alias("wm"),
         )
-        judged = lines.join(F.broadcast(marks), "file_path").withColumn(
-            "late", F.coalesce(F.col("ts") < F.col("wm"), F.lit(False))
+        previous, n_files = _progress(session, out, batch_id)
+        order = Window.orderBy("arrived_at", "file_path")
+        known = F.lit(None).cast("timestamp_ntz") if previous is None else _ntz(previous)
+
+        def watermark(last: int) -> Column:
+            seen = F.max("file_max").over(order.rowsBetween(Window.unboundedPreceding, last))
+            return F.greatest(seen, known) - F.make_dt_interval(secs=F.lit(lateness_seconds))
+
+        lines.groupBy("file_path", "arrived_at").agg(F.max("ts").alias("file_max")).select(
+            "file_path", (F.row_number().over(order) + F.lit(n_files)).alias("place"),
+            watermark(-1).alias("before"), watermark(0).alias("after"),
+        ).write.mode("overwrite").parquet(f"{out}/files/batch_id={batch_id}")
+        files = session.read.parquet(f"{out}/files/batch_id={batch_id}")
+        judged = lines.where(F.col("ts").isNotNull()).join(F.broadcast(files), "file_path").withColumn(
+            "late", F.coalesce(F.col("ts") < F.col("before"), F.lit(False))
         ).persist()
         (
             judged.where(~F.col("late"))
@@ -330,7 +338,8 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
         batch_max = F.max("ts")
         running = batch_max if previous is None else F.greatest(batch_max, _ntz(previous))
         summary = judged.agg(
-            running.alias("max_event"), F.count(F.when(F.col("late"), 1)).alias("late_lines")
+            running.alias("max_event"), F.count(F.when(F.col("late"), 1)).alias("late_lines"),
+            F.lit(n_files + files.count()).alias("n_files"),
         )
         summary.write.mode("overwrite").parquet(f"{out}/progress/batch_id={batch_id}")
         late = session.read.parquet(f"{out}/progress/batch_id={batch_id}").first().late_lines
@@ -343,17 +352,18 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
     return start(writer, interval)
 
 
-def _previous_max(spark: SparkSession, out: str, batch_id: int):
-    """Largest event time of all batches before ``batch_id``: each progress record holds the
-    running maximum, so only the previous batch's one-row record is read."""
+def _progress(spark: SparkSession, out: str, batch_id: int) -> tuple:
+    """Largest event time and number of files of all batches before ``batch_id``: each progress
+    record holds running values, so only the previous batch's one-row record is read."""
     if batch_id == 0:
-        return None
-    return spark.read.parquet(f"{out}/progress/batch_id={batch_id - 1}").first().max_event
+        return None, 0
+    row = spark.read.parquet(f"{out}/progress/batch_id={batch_id - 1}").first()
+    return row.max_event, row.n_files
 
 
 def _emit_final(spark: SparkSession, out: str, batch_id: int, previous, window_seconds: int,
                 lateness_seconds: int) -> None:
-    current = _previous_max(spark, out, batch_id + 1)
+    current, _ = _progress(spark, out, batch_id + 1)
     if current is None:
         return
     new_mark = _ntz(current) - F.make_dt_interval(secs=F.lit(lateness_seconds))
@@ -372,12 +382,17 @@ def _emit_final(spark: SparkSession, out: str, batch_id: int, previous, window_s
         paths = [f"{out}/partials/window_day={d.isoformat()}" for d in days]
         paths = [p for p in paths if _exists(spark, p)]
         if not paths:
-            spark.createDataFrame([], "window_start timestamp_ntz, level string, n bigint").write.mode(
-                "overwrite").parquet(f"{out}/final/batch_id={batch_id}")
+            spark.createDataFrame([], FINAL_WINDOWS).write.mode("overwrite").parquet(f"{out}/final/batch_id={batch_id}")
             return
         partials = spark.read.option("basePath", f"{out}/partials").parquet(*paths)
-    partials.where((F.col("batch_id") <= batch_id) & closing).groupBy("window_start", "level").agg(
+    closed = partials.where((F.col("batch_id") <= batch_id) & closing).groupBy("window_start", "level").agg(
         F.sum("n").alias("n")
+    )
+    # The closing file is the one that moved the watermark past the end of the window.
+    files = F.broadcast(spark.read.parquet(f"{out}/files/batch_id={batch_id}"))
+    passed = (end <= F.col("after")) & (F.col("before").isNull() | (end > F.col("before")))
+    closed.join(files, passed).select(
+        "window_start", "level", "n", F.col("place").cast("bigint").alias("place"), F.col("file_path").alias("closed_by")
     ).write.mode("overwrite").parquet(f"{out}/final/batch_id={batch_id}")
 
 
@@ -393,6 +408,12 @@ def read_level_window_counts(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def read_final_windows(spark: SparkSession, out: str) -> DataFrame:
+    """The windows that are final, each with the path of the file that closed it and the place
+    of this file among all files, from 1."""
+    return spark.read.schema(FINAL_WINDOWS).parquet(f"{out}/final")
+
+
 def late_line_count(spark: SparkSession, out: str) -> int:
     """Number of late lines dropped so far."""
     return spark.read.parquet(f"{out}/progress").agg(F.sum("late_lines")).first()[0] or 0

@@ -61,6 +61,11 @@ def test_level_windows_drop_lines_below_watermark(spark, scratch_dir):
     assert spool.late_line_count(spark, out) == 1
     final = spark.read.parquet(f"{out}/final")
     assert final.where(F.col("window_start") == "2024-03-01 05:00:00").count() == 0
+    _drop(src, "4.log", ["2024-03-01T06:00:00Z h INFO d"], base + 30)
+    spool.level_window_counts(spark, src, out, ckpt, max_files=2).awaitTermination()
+    closed = [(str(r.window_start), r.level, r.n, r.place, os.path.basename(r.closed_by))
+              for r in spool.read_final_windows(spark, out).orderBy("window_start").collect()]
+    assert closed == [("2024-03-01 01:00:00", "INFO", 1, 1, "1.log"), ("2024-03-01 04:00:00", "WARN", 1, 4, "4.log")]
 
 
 def test_level_windows_survive_a_restart(spark, scratch_dir):
