@@ -24,9 +24,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "novel")
 
-# Words that announce a credential, and what may follow them up to the candidate.
+# Words that announce a credential up to 24 characters before it on the same line.
 SENSITIVE = ("password", "passwd", "secret", "token", "key", "credential", "bearer", "authorization", "private", "signature")
-CANDIDATE = re.compile(r"(?:" + "|".join(SENSITIVE) + r")[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})", re.I | re.A)
+ANNOUNCED = re.compile(r"(?:" + "|".join(SENSITIVE) + r")[^\n]{0,24}\Z", re.I | re.A)
+REACH = 24 + max(map(len, SENSITIVE))
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:=++(?![A-Za-z0-9+/_-]))?")
 # Identifiers and phrases of code and configuration that are not secrets.
 IDENTIFIERS = (
     b"abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 username user_name client_id session_id request_id "
@@ -65,12 +67,12 @@ def find_novel(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int,
         return spans
     passed, covered = 0, 0  # known spans that start before a candidate's end, and how far they reach
     for m in CANDIDATE.finditer(text):
-        start, end = m.span(1)
-        value = m[1]
+        start, end = m.span()
+        value = m[0]
         while passed < len(known) and known[passed][0] < end:
             covered = max(covered, known[passed][1])
             passed += 1
-        if start < covered or not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
+        if start < covered or not ANNOUNCED.search(text, max(0, start - REACH), start) or not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
             continue
         if added_bytes(value, text[max(0, start - SURROUNDINGS):start], text[end:end + SURROUNDINGS]) >= NOVELTY * len(value):
             spans.append((start, end, "novel"))

@@ -82,6 +82,15 @@ def test_secret_spans_follow_the_patterns(spark):
     assert rows[4].spans == f"novel:25:{25 + len(key)}" and rows[5].spans == "" and rows[2].base_sha256 == sha256(b"").hexdigest()
 
 
+@pytest.mark.parametrize("word", secret_scan.SENSITIVE)
+def test_unquoted_secrets_are_found(word):
+    key = "wJ4lrXUt9FEMIK7MDENGbPxRf1CYq8Zs"  # made up
+    for before in (f"{word.upper()}_ID=", f"https://x.org/?{word}_v=", f"the {word} ACCESS_ID_SETTING="):
+        start = len(before)
+        assert secret_scan.find_novel(f"{before}{key}==\n", []) == [(start, start + len(key) + 2, "novel")]
+    assert secret_scan.find_novel(f"{word}\nabout {key}", []) == []
+
+
 def prose(seed, n):
     pick = random.Random(seed)
     return " ".join("".join(pick.choice("abcdefghijklmnop") for _ in range(pick.randint(2, 7))) for _ in range(n))
