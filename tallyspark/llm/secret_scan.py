@@ -2,7 +2,9 @@
 
 A string next to a word such as ``credential`` is measured by the bytes it adds to a
 Zstandard frame whose dictionary holds common identifiers and the text around the string.
-Words, names and repeated code cost a few bytes; a random key costs nearly its length.
+Repeated names and code cost a few bytes; a random key costs as much as any random string of
+its length and alphabet.  Words that the frame doesn't know cost that much too, so they are
+told by their letter pairs.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from random import Random
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import zstandard
@@ -37,8 +41,20 @@ IDENTIFIERS = (
     b"import function return string integer boolean default parameter response version timestamp created_at updated_at "
 )
 SURROUNDINGS = 400
-# Share of its length that a string must add to the frame to be reported.
+# Share of what a random string adds to the frame that a string must add to be reported.
 NOVELTY = 0.8
+# Alphabets of keys, smallest first.
+ALPHABETS = (
+    digits, digits + "abcdef", digits + "ABCDEF", ascii_lowercase, ascii_uppercase, ascii_uppercase + "234567", digits + ascii_lowercase,
+    digits + ascii_uppercase, ascii_letters, digits + ascii_letters, digits + ascii_letters + "+/_-",
+)
+# The letter pairs that make up most of the words in European languages and in code.
+PAIRS = frozenset(
+    "ab ac ad ag ai al am an ap ar as at au be bi bl bo ca ce ch ci ck cl co ct de di do ea ec ed ee ef eg ei el em en ep er es et ev ex fi fo "
+    "ge gh ha he hi ho ia ib ic id ie if ig il im in io ir is it iv ke la ld le li ll lo ly ma me mi mo mp na nc nd ne ng ni no ns nt "
+    "ob oc od of ol om on op or os ot ou ow pa pe pl po pr ra rc rd re ri ro rs rt ru sa sc se sh si so sp ss st su ta te th ti to tr "
+    "tu ty ue ui ul um un up ur us ut va ve vi wa we wi".split()
+)
 
 
 def added_bytes(value: str, before: str, after: str) -> int:
@@ -48,6 +64,28 @@ def added_bytes(value: str, before: str, after: str) -> int:
     return len(pack(value.encode())) - len(pack(b""))
 
 
+def random_like(value: str) -> str:
+    """A random string with the length and alphabet of ``value``, always the same one."""
+    body = value.rstrip("=")
+    alphabet = next((a for a in ALPHABETS if set(body) <= set(a)), ALPHABETS[-1])
+    return "".join(Random(len(body)).choices(alphabet, k=len(body))) + value[len(body):]
+
+
+def reads_like_words(value: str) -> bool:
+    """Whether at least half of the neighbouring characters are common letter pairs."""
+    joined = re.sub("[+/_=-]", "", value.lower())
+    return 2 * sum(joined[i:i + 2] in PAIRS for i in range(len(joined) - 1)) >= len(joined) - 1
+
+
+def is_novel(value: str, before: str, after: str) -> bool:
+    """Whether ``value`` compresses as badly as a random string and isn't made of words.  Words
+    mixed with digits count as well if they add nearly their length: they may be a passphrase."""
+    added = added_bytes(value, before, after)
+    if added >= NOVELTY * len(value) and re.search("[0-9]", value) and re.search("[A-Za-z]", value):
+        return True
+    return not reads_like_words(value) and added >= NOVELTY * added_bytes(random_like(value), before, after)
+
+
 def find_spans(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of the known formats in ``text``, in code points, end exclusive."""
     lowered, spans = text.lower(), []
@@ -60,8 +98,8 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def find_novel(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Strings in sensitive places that mix letters and digits and don't compress; those that
-    overlap ``known`` spans are left out."""
+    """Strings in sensitive places that don't compress; those that overlap ``known`` spans are
+    left out."""
     lowered, spans = text.lower(), []
     if not any(w in lowered for w in SENSITIVE):
         return spans
@@ -72,9 +110,9 @@ def find_novel(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int,
         while passed < len(known) and known[passed][0] < end:
             covered = max(covered, known[passed][1])
             passed += 1
-        if start < covered or not ANNOUNCED.search(text, max(0, start - REACH), start) or not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
+        if start < covered or not ANNOUNCED.search(text, max(0, start - REACH), start):
             continue
-        if added_bytes(value, text[max(0, start - SURROUNDINGS):start], text[end:end + SURROUNDINGS]) >= NOVELTY * len(value):
+        if is_novel(value, text[max(0, start - SURROUNDINGS):start], text[end:end + SURROUNDINGS]):
             spans.append((start, end, "novel"))
     return spans
 

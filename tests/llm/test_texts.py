@@ -6,6 +6,7 @@ All personal data and credentials below are made up for the tests.
 import random
 import re
 from hashlib import sha256
+from string import ascii_letters, digits
 
 import numpy as np
 import pytest
@@ -91,6 +92,19 @@ def test_unquoted_secrets_are_found(word):
     assert secret_scan.find_novel(f"{word}\nabout {key}", []) == []
 
 
+@pytest.mark.parametrize("alphabet, length", [("0123456789ABCDEF", 64), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 128), (ascii_letters + digits + "+/", 2000), (ascii_letters, 32), (digits, 40)])
+def test_random_keys_of_any_length_and_alphabet_are_found(alphabet, length):
+    pick = random.Random(9)
+    for _ in range(20):
+        key = "".join(pick.choices(alphabet, k=length))
+        assert secret_scan.find_novel(f"private: {key}", []) == [(9, 9 + length, "novel")]
+
+
+def test_words_and_repeats_are_no_secrets():
+    for name in ("internationalization", "Geschwindigkeitsbegrenzung", "calculate_monthly_average_temperature", "getAccessTokenFromServer", "desarrollo-sostenible-del-pais", "MAX_CONNECTION_POOL_SIZE", "-" * 30, "0" * 20):
+        assert secret_scan.find_novel(f"the key {name} here", []) == []
+
+
 def prose(seed, n):
     pick = random.Random(seed)
     return " ".join("".join(pick.choice("abcdefghijklmnop") for _ in range(pick.randint(2, 7))) for _ in range(n))
