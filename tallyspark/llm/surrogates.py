@@ -20,10 +20,14 @@ MALE = r"Mr|Herr|Monsieur|Señor|Sr|Г-н"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
+# Groups of digits that may begin with a card and go on with other numbers, such as its expiry date.
+CARD_GROUPS = r"\d{4,19}(?:[ -]\d{4,15}){0,3}(?:[ -]\d{1,3})?(?!\d)"
+# Digits without blanks are one number, of which no part is a phone number.
+NUMBER = r"\d(?:-?\d){12,18}(?!\d)"
 PHONE = r"(?:\+?\d{1,3}[ .-])?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)"
 ADDRESS = rf"{OCTET}(?:\.{OCTET}){{3}}(?![\d.]*\d)"
 NAME = rf"(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?"
-ENTITY = rf"(?<![\p{{L}}\p{{N}}._%+-])(?:{EMAIL}|{ADDRESS}|{CARD}|{PHONE}|{NAME})"
+START = r"(?<![\p{L}\p{N}._%+-])"
 # Texts without any of these hold no entity and aren't searched further.
 HINT = rf"@|\d{{3}}|\d\.\d|(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}"
 
@@ -47,12 +51,33 @@ def _check_value(place: str, first: str) -> str:
     return f"element_at({values}, 1 + 10 * (({place} + {first}) % 2) + CAST(substr(ds, -{place}, 1) AS INT))"
 
 
-def _kind(value: str) -> str:
-    """SQL for the kind of an entity; null for digits that fail the card checksum."""
-    digits = f"regexp_replace({value}, '[^0-9]', '')"
+def _is_card(value: str) -> str:
+    """SQL for whether the digits of ``value`` are as many as a card has and pass its checksum."""
     luhn = f"aggregate(sequence(1, length(ds)), 0, (t, i) -> t + {_check_value('i', '1')})"
+    return f"transform(array(regexp_replace({value}, '[^0-9]', '')), ds -> length(ds) BETWEEN 13 AND 19 AND {luhn} % 10 = 0)[0]"
+
+
+def _entity(text: str) -> str:
+    """SQL for the pattern of the entities in ``text``, which names the text's valid cards.
+
+    A card is the longest valid part of a run of digits that begins and ends with a group, and
+    between such cards any run that is valid as a whole."""
+    groups = f"regexp_extract_all({text}, {_text(f'{START}(?=({CARD_GROUPS}))')}, 1)"
+    ends = "filter(sequence(13, greatest(length(g), 13)), i -> substr(g, i, 1) RLIKE '[0-9]' AND substr(g, i + 1, 1) IN ('', ' ', '-'))"
+    parts = f"array_distinct(flatten(transform({groups}, g -> transform({ends}, i -> left(g, i)))))"
+    named = lambda cards: f"array_join(transform(array_sort(filter({cards}, c -> {_is_card('c')}), (a, b) -> length(b) - length(a)), c -> concat(c, '(?![0-9])|')), '')"
+    rest = f"regexp_replace({text}, concat({_text(f'{START}(?:')}, p, '(?!))'), '#')"
+    whole = f"array_distinct(regexp_extract_all({rest}, {_text(START + CARD)}, 0))"
+    found = f"IF({text} RLIKE {_text(CARD)}, transform(array({named(parts)}), p -> concat(p, {named(whole)}))[0], '')"
+    other = _text(f"{NUMBER}|{PHONE}|{NAME})")
+    apart = f"IF(f = '', {other}, replace({other}, '[ .-]', concat('(?! (?:', f, '(?!)))[ .-]')))"  # no phone number runs into a card
+    return f"transform(array({found}), f -> concat({_text(f'{START}(?:{EMAIL}|{ADDRESS}|')}, f, {apart}))[0]"
+
+
+def _kind(value: str) -> str:
+    """SQL for the kind of an entity; null for long numbers that are no cards."""
     return f"""CASE WHEN {value} LIKE '%@%' THEN 'email' WHEN {value} RLIKE {_text('^' + ADDRESS + '$')} THEN 'address'
-        WHEN {value} RLIKE {_text('^' + CARD + '$')} THEN transform(array({digits}), ds -> IF({luhn} % 10 = 0, 'card', NULL))[0]
+        WHEN {value} RLIKE {_text('^' + CARD + '$')} AND {_is_card(value)} THEN 'card' WHEN {value} RLIKE {_text('^' + NUMBER + '$')} THEN NULL
         WHEN {value} RLIKE '^[+(0-9]' THEN 'phone' WHEN {value} RLIKE {_text(f'^(?:{FEMALE})[. ]')} THEN 'woman'
         WHEN {value} RLIKE {_text(f'^(?:{MALE})[. ]')} THEN 'man' ELSE 'person' END"""
 
@@ -101,7 +126,7 @@ def _replace(entity: str, key: str, attempts: str) -> str:
 
 
 def _entities(text: str) -> str:
-    return f"IF({text} RLIKE {_text(HINT)}, regexp_extract_all({text}, {_text(ENTITY)}, 0), array())"
+    return f"IF({text} RLIKE {_text(HINT)}, regexp_extract_all({text}, {_entity(text)}, 0), array())"
 
 
 def _doc_atoms(docs: DataFrame) -> DataFrame:
@@ -143,7 +168,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         moved = materialize(moved.agg(F.map_from_entries(F.collect_list(F.struct("atom", "attempt"))).alias("_attempts")), "moved-surrogates")
         rows, attempts = docs.join(moved, docs["doc_id"].eqNullSafe(moved["_moved_id"]), "left"), "_attempts"
     replaced = _replace("x", key, attempts)
-    joined = f"array_join(zip_with(split(text, {_text(ENTITY)}), es, (p, x) -> concat(p, IF(x IS NULL, '', {replaced}))), '')"
+    joined = f"array_join(zip_with(split(text, {_entity('text')}), es, (p, x) -> concat(p, IF(x IS NULL, '', {replaced}))), '')"
     text = f"IF(text IS NULL, NULL, transform(array({_entities('text')}), es -> IF(size(es) = 0, text, {joined}))[0])"
     return rows.select(*(F.expr(text).alias(c) if c == "text" else docs[c] for c in docs.columns))
 

@@ -165,6 +165,14 @@ def test_surrogates_keep_kind_and_coreference(spark):
     assert (new[5], new[6], new[7]) == ("", None, "plain 123 text")
 
 
+@pytest.mark.parametrize("start, end", [("", " 123"), ("", " 12/27"), ("", "-123"), ("", " 12 27 123"), ("123 ", ""), ("555-123-4567 ", " 4012 8888 8888 1881"), ("", " 555-123-4567")])
+def test_cards_next_to_other_numbers_are_replaced(spark, start, end):
+    text = f"{start}4111 1111 1111 1111{end}"
+    new = surrogates.replace_personal_data(docs(spark, [text, "order 2390 4095 0064 8960"]), "key").orderBy("doc_id").collect()
+    assert len(new[0].text) == len(text) and new[1].text == "order 2390 4095 0064 8960"
+    assert not any(number in new[0].text for number in ("1111 1111", "8888 8888", "123-4567"))
+
+
 def test_colliding_surrogates_move_on(spark):
     # 300 addresses of one letter and one digit have only 260 surrogates of their own shape at best.
     atoms = spark.createDataFrame([(f"email:{c}{d}@x.org",) for c in "abcdefgh" for d in range(5)], "atom string")
