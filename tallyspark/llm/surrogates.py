@@ -24,12 +24,12 @@ CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
 CARD_GROUPS = r"\d{4,19}(?:[ -]\d{4,15}){0,3}(?:[ -]\d{1,3})?(?!\d)"
 # Digits without blanks are one number, of which no part is a phone number.
 NUMBER = r"\d(?:-?\d){12,18}(?!\d)"
-PHONE = r"(?:\+?\d{1,3}[ .-])?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)"
+PHONE = r"(?:\+?\d{1,3}[ .-])?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]?\d{3,4}(?!\d)|\+(?=\d(?:[ .-]?\d){6})\d{1,3}(?:[ .-]?\d{1,4}){3,5}(?!\d)|(?:\d{1,3}[ .-])?\d{3} \d{3}[ .-]\d{4}(?!\d)"
 ADDRESS = rf"{OCTET}(?:\.{OCTET}){{3}}(?![\d.]*\d)"
 NAME = rf"(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?"
 START = r"(?<![\p{L}\p{N}._%+-])"
 # Texts without any of these hold no entity and aren't searched further.
-HINT = rf"@|\d{{3}}|\d\.\d|(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}"
+HINT = rf"@|\d{{3}}|\d\.\d|\+\d|\d(?:[ -]?\d){{12}}|(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}"
 
 LATIN = ("bcdfghklmnprstvz", "aeiou", "abcdefghijklmnopqrstuvwxyz")
 CYRILLIC = ("бвгдзклмнпрстфхц", "аеиоу", "абвгдежзиклмнопрстуфхцчшэюя")

@@ -173,6 +173,14 @@ def test_cards_next_to_other_numbers_are_replaced(spark, start, end):
     assert not any(number in new[0].text for number in ("1111 1111", "8888 8888", "123-4567"))
 
 
+def test_numbers_in_any_notation_are_replaced(spark):
+    texts = ["+49 89 12 34 56 78", "+33 6 12 34 56 78", "555 123 4567", "1 555 123 4567", "(499) 555-6503", "555.123.4567", "+4989123456", "41 11 11 11 11 11 11 11"]
+    plain = ["1 + 2 3 4", "+1 2 3 4", "12 34 56", "1 234 567"]
+    new = [r.text for r in surrogates.replace_personal_data(docs(spark, texts + plain), "key").orderBy("doc_id").collect()]
+    assert not set(texts) & set(new) and new[len(texts):] == plain
+    assert [re.sub(r"\d", "0", t) for t in new] == [re.sub(r"\d", "0", t) for t in texts + plain]
+
+
 def test_colliding_surrogates_move_on(spark):
     # 300 addresses of one letter and one digit have only 260 surrogates of their own shape at best.
     atoms = spark.createDataFrame([(f"email:{c}{d}@x.org",) for c in "abcdefgh" for d in range(5)], "atom string")
