@@ -58,13 +58,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     holds a passage at least ``similarity`` alike to a benchmark item (``item_id, text``).
 
     Of several such passages the most similar, then first one is given.  A shingle that
-    occurs in n items weighs 1/n, so phrases common to many items count little.  Null texts and
-    items with fewer than five words hold no shingle and are never reported.
+    occurs in n differently worded items weighs 1/n, so phrases common to many items count
+    little; one that the item lacks weighs as much as the item's mean shingle.  Null texts and items with fewer than five words hold no shingle and are never reported.
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("ws")).where(F.size("ws") >= WORDS).distinct()
-    items = materialize(items.select(F.xxhash64("item_id", "ws").alias("item"), "item_id", F.size("ws").alias("length"), simhash("ws").alias("item_print"), shingle_hashes("ws").alias("hs")), "benchmark-items")
-    places = items.select("item", "length", F.posexplode("hs").alias("at", "h"))
-    weights = places.groupBy("h").agg((1 / F.count_distinct("item")).alias("weight"))
+    items = materialize(items.select(F.xxhash64("item_id", "ws").alias("item"), "item_id", F.xxhash64("ws").alias("wording"), F.size("ws").alias("length"), simhash("ws").alias("item_print"), shingle_hashes("ws").alias("hs")), "benchmark-items")
+    places = items.select("item", "wording", "length", F.posexplode("hs").alias("at", "h"))
+    weights = places.groupBy("h").agg((1 / F.count_distinct("wording")).alias("weight"))
     places = materialize(places.join(weights, "h"), "benchmark-shingles")
     small = places.count() <= BROADCAST_SHINGLES
 
@@ -88,7 +88,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     weighed = places.dropDuplicates(["item", "h"]).groupBy("item").agg(F.map_from_entries(F.collect_list(F.struct("h", "weight"))).alias("weights"), F.sum("weight").alias("total"))
     shared = "aggregate(own, 0D, (a, h) -> a + coalesce(try_element_at(weights, h), 0D))"
     alone = "size(filter(own, h -> NOT map_contains_key(weights, h)))"
-    verified = candidates.join(weighed, "item").select("doc_id", "item", "start", F.expr(f"{shared} / (total + {alone})").alias("similarity"))
+    verified = candidates.join(weighed, "item").select("doc_id", "item", "start", F.expr(f"{shared} / (total + {alone} * total / size(weights))").alias("similarity"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back")))
     return (
         verified.where(F.col("similarity") >= similarity - 1e-9).join(items.select("item", "item_id"), "item")

@@ -151,6 +151,15 @@ def test_benchmark_passages_are_found(spark):
     assert decontaminate.find_passages(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_edited_passages_of_repeated_items_are_found(spark):
+    item, start = prose(11, 50), prose(12, 40)
+    shared = [f"{start} {prose(s, 20)}" for s in range(20, 25)]  # items with a common beginning
+    items = [(i, item) for i in range(10)] + list(enumerate(shared, 10))
+    edited = [" ".join([*t.split()[:25], "changed", *t.split()[26:]]) for t in (item, shared[0])]
+    found = decontaminate.find_passages(docs(spark, edited), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, i) for i in range(10)} | {(1, 10)}
+
+
 def test_surrogates_keep_kind_and_coreference(spark):
     texts = ["Ask anna.k5@mail.example.com or Anna.K5@mail.example.com", "call +1 (499) 555-6503, again 1-499-555-6503.", "card 4111 1111 1111 1111, order 2390409500648960", "host 192.168.17.4", "Mrs. Jane Miller and Dr. Miller", "", None, "plain 123 text"]
     rows = docs(spark, texts)
