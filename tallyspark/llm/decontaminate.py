@@ -1,12 +1,8 @@
 """Benchmark passages inside training texts, found with DataFrame functions only.
 
-Windows of a text that are as long as a benchmark item get a 64-bit SimHash of their words.
-Window and item are compared through blocks of their fingerprints: two fingerprints that
-differ in at most RADIUS bits agree in one of RADIUS + 1 blocks, so none within the radius is
-missed.  What remains is verified by the exact weighted similarity of word shingles.
-
-Windows are laid where a text holds a shingle of an item, at the place the item would start;
-anywhere else the similarity is zero, so leaving those windows out loses nothing.
+Windows as long as a benchmark item are laid where a text holds a shingle of the item, at the
+place the item would start; anywhere else the similarity is zero, so leaving those windows out
+loses nothing.  Every window is compared by the exact weighted similarity of word shingles.
 """
 
 from __future__ import annotations
@@ -19,7 +15,6 @@ from tallyspark.sources.tables import read_table
 
 WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 12
 # Benchmark shingles (24 bytes each) that are sent to every executor; beyond, the join shuffles.
 BROADCAST_SHINGLES = 4_000_000
 
@@ -40,29 +35,17 @@ def shingle_hashes(ws: str) -> Column:
     return F.transform(F.array(ws), _shingles)[0]
 
 
-def simhash(ws: str) -> Column:
-    """64-bit fingerprint of the word array ``ws``: each bit is the majority among word hashes."""
-    ones = "aggregate(hs, 0, (n, h) -> n + CAST(shiftrightunsigned(h, b) & 1L AS INT))"
-    bits = f"aggregate(sequence(0, 63), 0L, (f, b) -> f | IF(2 * {ones} > size(hs), shiftleft(1L, b), 0L))"
-    return F.expr(f"transform(array(transform({ws}, w -> xxhash64(w))), hs -> {bits})[0]")
-
-
-def _blocks(fingerprint: str) -> Column:
-    """One row for each block of the fingerprint: its number with its bits."""
-    width = -(-64 // (RADIUS + 1))
-    return F.explode(F.expr(f"transform(sequence(0, {RADIUS}), k -> struct(k, shiftrightunsigned({fingerprint}, k * {width}) & {(1 << width) - 1}L AS bits))"))
-
-
 def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, item_id, first_word, similarity`` for each document (``doc_id, text``) that
     holds a passage at least ``similarity`` alike to a benchmark item (``item_id, text``).
 
     Of several such passages the most similar, then first one is given.  A shingle that
     occurs in n differently worded items weighs 1/n, so phrases common to many items count
-    little; one that the item lacks weighs as much as the item's mean shingle.  Null texts and items with fewer than five words hold no shingle and are never reported.
+    little; one that the item lacks weighs as much as the item's mean shingle.  Null
+    texts and items with fewer than five words hold no shingle and are never reported.
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("ws")).where(F.size("ws") >= WORDS).distinct()
-    items = materialize(items.select(F.xxhash64("item_id", "ws").alias("item"), "item_id", F.xxhash64("ws").alias("wording"), F.size("ws").alias("length"), simhash("ws").alias("item_print"), shingle_hashes("ws").alias("hs")), "benchmark-items")
+    items = materialize(items.select(F.xxhash64("item_id", "ws").alias("item"), "item_id", F.xxhash64("ws").alias("wording"), F.size("ws").alias("length"), shingle_hashes("ws").alias("hs")), "benchmark-items")
     places = items.select("item", "wording", "length", F.posexplode("hs").alias("at", "h"))
     weights = places.groupBy("h").agg((1 / F.count_distinct("wording")).alias("weight"))
     places = materialize(places.join(weights, "h"), "benchmark-shingles")
@@ -76,15 +59,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     starts = texts.join(F.broadcast(found) if small else found, "h").select("doc_id", "item", "length", (F.col("pos") - F.col("at")).alias("start"), "ws")
     window = F.expr("slice(ws, greatest(start, 0) + 1, length + least(start, 0))")
     windows = starts.select("doc_id", "item", "start", window.alias("ws")).dropDuplicates(["doc_id", "item", "start"])
-    windows = windows.select("*", simhash("ws").alias("print"))
-
-    candidates = (
-        windows.select("*", _blocks("print").alias("block"))
-        .join(items.select("item", "item_print", _blocks("item_print").alias("block")), ["item", "block"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .dropDuplicates(["doc_id", "item", "start"])
-        .select("doc_id", "item", "start", F.array_distinct(shingle_hashes("ws")).alias("own"))
-    )
+    candidates = windows.select("doc_id", "item", "start", F.array_distinct(shingle_hashes("ws")).alias("own"))
     weighed = places.dropDuplicates(["item", "h"]).groupBy("item").agg(F.map_from_entries(F.collect_list(F.struct("h", "weight"))).alias("weights"), F.sum("weight").alias("total"))
     shared = "aggregate(own, 0D, (a, h) -> a + coalesce(try_element_at(weights, h), 0D))"
     alone = "size(filter(own, h -> NOT map_contains_key(weights, h)))"

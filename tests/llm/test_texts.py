@@ -160,6 +160,13 @@ def test_edited_passages_of_repeated_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, i) for i in range(10)} | {(1, 10)}
 
 
+def test_no_passage_above_the_similarity_is_missed(spark):
+    items = [prose(s, 100) for s in range(1000, 1400)]
+    edited = [" ".join([*t.split()[:40], *["changed"] * 6, *t.split()[46:]]) for t in items]  # 86 of 106 shingles shared
+    found = decontaminate.find_passages(docs(spark, edited), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(400)}
+
+
 def test_surrogates_keep_kind_and_coreference(spark):
     texts = ["Ask anna.k5@mail.example.com or Anna.K5@mail.example.com", "call +1 (499) 555-6503, again 1-499-555-6503.", "card 4111 1111 1111 1111, order 2390409500648960", "host 192.168.17.4", "Mrs. Jane Miller and Dr. Miller", "", None, "plain 123 text"]
     rows = docs(spark, texts)
