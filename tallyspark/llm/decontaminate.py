@@ -73,9 +73,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage; rows with a null id are kept."""
-    leaks = materialize(find_passages(docs, benchmark).select(F.col("doc_id").alias("leak")).distinct(), "contaminated")
-    return docs.join(leaks, docs["doc_id"] == leaks["leak"], "left_anti")
+    """The rows of ``docs`` that hold no benchmark passage.  Rows are told apart by id and text, so
+    null and repeated ids are checked like any other."""
+    own = F.xxhash64(docs["doc_id"], docs["text"])
+    leaks = find_passages(docs.select(own.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(materialize(leaks, "contaminated"), own == F.col("leak"), "left_anti")
 
 
 def run_find_passages(spark: SparkSession, folder: str) -> DataFrame:

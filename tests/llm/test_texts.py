@@ -151,6 +151,13 @@ def test_benchmark_passages_are_found(spark):
     assert decontaminate.find_passages(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_passages_under_null_and_repeated_ids_are_dropped(spark):
+    item, other = prose(7, 30), prose(8, 30)
+    rows = spark.createDataFrame([(None, item), (None, other), (1, item), (1, other), (None, None)], "doc_id long, text string")
+    kept = decontaminate.without_passages(rows, spark.createDataFrame([(0, item)], "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, other), (1, other), (None, None)], key=str)
+
+
 def test_edited_passages_of_repeated_items_are_found(spark):
     item, start = prose(11, 50), prose(12, 40)
     shared = [f"{start} {prose(s, 20)}" for s in range(20, 25)]  # items with a common beginning
