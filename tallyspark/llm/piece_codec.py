@@ -19,14 +19,17 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyspark.llm.pieces import SPACE, Recent, Vocabulary, default_model, segments
 from tallyspark.llm.token_counts import slices
 from tallyspark.sources.tables import read_table
 
-MEMO_PARTS = 200_000
-MEMO_PAIRS = 500_000
+MEMO_PARTS = 150_000
+MEMO_PAIRS = 250_000
+# Longer parts are encoded each time they occur, so that the memo is bounded in bytes too.
+MEMO_CHARS = 200
+# Marks that end a word without joining it in any piece, unless the vocabulary says otherwise.
+ENDS = ".,;:!?"
 
 
 class StreamingEncoder:
@@ -43,6 +46,7 @@ class StreamingEncoder:
             if len(piece) == 1 or self.halves[i]:  # pieces that no merge reaches are never used
                 self.found.add_word(piece, i)
         self.found.make_automaton()
+        self.loose_ends = not any(a.isalpha() and b in ENDS for p in v.ids for a, b in zip(p, p[1:]))
 
     def _last_merges(self) -> list[tuple[int, int] | None]:
         """For each piece the two pieces that its last merge joins."""
@@ -153,17 +157,38 @@ class StreamingEncoder:
         found.reverse()
         out += found
 
+    def _encode_key(self, key: str) -> bytes:
+        """Ids of the part with that key; those of a word come from the memo if only marks follow it."""
+        word = key.rstrip(ENDS)
+        if self.loose_ends and len(word) < len(key) and word[-1].isalpha():
+            return self._recall(word) + self._recall("\1" + key[len(word):])
+        return array("i", self.encode_part(self.vocabulary.spell(key))).tobytes()
+
+    def _recall(self, key: str) -> bytes:
+        if self.memo.knows(key):
+            return self.memo[key]
+        ids = self._encode_key(key)
+        if len(key) <= MEMO_CHARS:
+            self.memo[key] = ids
+        return ids
+
     def encode_texts(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as an int32 array; null and empty texts give none."""
         memo, vocabulary, out = self.memo, self.vocabulary, []
         for text in texts:
-            memo.turn()
             found: list[bytes] = []
             for segment in segments(text) if text else ():
+                memo.turn()
                 parts = vocabulary.parts(segment)
+                long = {}
                 for p in filterfalse(memo.knows, filterfalse(memo.__contains__, set(parts))):
-                    memo[p] = array("i", self.encode_part(vocabulary.spell(p))).tobytes()
-                found.append(b"".join(map(memo.__getitem__, parts)))
+                    ids = self._recall(p)
+                    if len(p) > MEMO_CHARS:
+                        long[p] = ids
+                if long:
+                    found.append(b"".join(long[p] if p in long else memo[p] for p in parts))
+                else:
+                    found.append(b"".join(map(memo.__getitem__, parts)))
             out.append(np.frombuffer(b"".join(found), np.int32))
         return out
 
@@ -241,7 +266,19 @@ def run_encode_documents(spark: SparkSession, folder: str, model: str | None = N
 
 
 def encode_frame(docs: DataFrame, model: str) -> DataFrame:
-    """Encode and decode ``doc_id, text`` rows; see `run_encode_documents`."""
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model), model)
-    original = F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), (F.col("decoded") == original).alias("restored"))
+    """Encode and decode ``doc_id, text`` rows in one pass; see `run_encode_documents`."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(model)
+        decoder = Decoder(encoder.vocabulary)
+        for batch in batches:
+            for start, texts in slices(batch.column("text"), 1_000_000):
+                ids = encoder.encode_texts(texts)
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+                lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(np.concatenate(ids)))
+                restored = pa.array([decoder.decode(row.tolist()) == (text or "") for row, text in zip(ids, texts)])
+                names = batch.column("doc_id").slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays([names, lists, pa.array(sizes), restored], ["doc_id", "token_ids", "n_tokens", "restored"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, token_ids array<int>, n_tokens long, restored boolean")
