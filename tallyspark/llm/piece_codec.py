@@ -160,7 +160,7 @@ class StreamingEncoder:
     def _encode_key(self, key: str) -> bytes:
         """Ids of the part with that key; those of a word come from the memo if only marks follow it."""
         word = key.rstrip(ENDS)
-        if self.loose_ends and len(word) < len(key) and word[-1].isalpha():
+        if self.loose_ends and len(word) < len(key) and word[-1:].isalpha():
             return self._recall(word) + self._recall("\1" + key[len(word):])
         return array("i", self.encode_part(self.vocabulary.spell(key))).tobytes()
 
