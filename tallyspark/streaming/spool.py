@@ -72,9 +72,10 @@ def run_late_spool_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, directory: str, max_files: int | None = None) -> DataFrame:
-    """Every new file of ``directory`` (recursively) as lines, with its path and arrival."""
+    """Every new file of ``directory`` (recursively) as lines, with its path and arrival.  Only a line
+    feed ends a line; a carriage return is text."""
     # Older than any file can be: the source skips files that are this much older than the newest.
-    reader = spark.readStream.format("text").option("maxFileAge", "36500d")
+    reader = spark.readStream.format("text").options(maxFileAge="36500d", lineSep="\n")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.load(directory).select(
