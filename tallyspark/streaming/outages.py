@@ -22,6 +22,11 @@ def _seconds(n: int) -> Column:
     return F.make_dt_interval(secs=F.lit(n))
 
 
+def _largest(rows: DataFrame, column: str) -> Column:
+    """The largest time in ``column`` as a literal, null if there is none."""
+    return F.lit(rows.agg(F.max(column).cast("string")).first()[0]).cast("timestamp_ntz")
+
+
 def outage_alarms(spark: SparkSession, spool_dir: str, out: str, checkpoint: str, silence_seconds: int = 3600,
                   lateness_seconds: int = 3600, interval: str | None = None, max_files: int = 1000) -> StreamingQuery:
     """Write each outage once below ``out``; `read_alarms` gives them.
@@ -40,8 +45,7 @@ def outage_alarms(spark: SparkSession, spool_dir: str, out: str, checkpoint: str
         if batch_done(session, alarms):
             return
         before = session.read.schema(STATE).parquet(f"{out}/state/batch_id={batch_id - 1}") if batch_id else session.createDataFrame([], STATE)
-        known = before.agg(F.max("watermark")).first()[0]
-        known = F.lit(None if known is None else known.isoformat()).cast("timestamp_ntz")
+        known = _largest(before, "watermark")
         line = F.col("line")
         events = batch.select("file_path", "arrived_at", event_time(line).alias("ts"), F.get(F.split(line, " ", 3), 1).alias("host"))
         events = events.where("ts is not null and host != ''")
@@ -57,7 +61,7 @@ def outage_alarms(spark: SparkSession, spool_dir: str, out: str, checkpoint: str
             "file_path", watermark(-1).alias("before"), watermark(0).alias("after")
         ).write.mode("overwrite").parquet(f"{out}/files/batch_id={batch_id}")
         files = session.read.parquet(f"{out}/files/batch_id={batch_id}")
-        now = F.lit((files.agg(F.max("after")).first()[0] or before.agg(F.max("watermark")).first()[0])).cast("timestamp_ntz")
+        now = F.greatest(_largest(files, "after"), known)
 
         kept = events.join(F.broadcast(files), "file_path").where("before is null or ts >= before")
         seen = kept.select("host", "ts").unionByName(before.where("host is not null").select("host", "ts")).distinct()
@@ -79,4 +83,4 @@ def outage_alarms(spark: SparkSession, spool_dir: str, out: str, checkpoint: str
 
 def read_alarms(spark: SparkSession, out: str) -> DataFrame:
     """``host, last_seen, alarmed_by`` of every outage so far; the last is the path of a file."""
-    return spark.read.schema(ALARM).parquet(f"{out}/alarms")
+    return spark.read.schema(ALARM).parquet(f"{out}/alarms").select("host", "last_seen", "alarmed_by")
