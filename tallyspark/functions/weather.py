@@ -29,6 +29,24 @@ def station_id(line: Column) -> Column:
     return F.concat(fixed_field(line, 5, 10), F.lit("-"), fixed_field(line, 11, 15))
 
 
+def place_text(line: Column) -> Column:
+    """Chars 29-41, latitude and longitude in signed thousandths of a degree; null if they are no place
+    on earth (``+99999+999999`` means unknown)."""
+    text = fixed_field(line, 29, 41)
+    known = text.rlike(r"^[+-][0-9]{5}[+-][0-9]{6}\z") & (F.abs(latitude(text)) <= 90) & (F.abs(longitude(text)) <= 180)
+    return F.when(known, text)
+
+
+def latitude(place: Column) -> Column:
+    """Degrees north of a `place_text`."""
+    return F.substring(place, 1, 6).try_cast("int") / 1000.0
+
+
+def longitude(place: Column) -> Column:
+    """Degrees east of a `place_text`."""
+    return F.substring(place, 7, 7).try_cast("int") / 1000.0
+
+
 def year_text(line: Column) -> Column:
     return fixed_field(line, 16, 19)
 

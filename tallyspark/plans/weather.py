@@ -180,32 +180,35 @@ def station_coverage(records: DataFrame) -> DataFrame:
     )
 
 
-def temperature_anomalies(records: DataFrame, first: int = 1961, last: int = 1990, min_years: int = 10) -> DataFrame:
-    """Per year the mean departure from each station's own monthly normals.
+def monthly_departures(records: DataFrame, first: int = 1961, last: int = 1990, min_years: int = 10) -> DataFrame:
+    """``station, month, year, place, departure``: each monthly mean less the station's normal for the month.
 
     A normal is the mean of a station's monthly means over ``first``..``last``, when at least
-    ``min_years`` of those years have one.  Stations that come and go then don't bend the trend.
-    Equal lines count once.  All steps after the first work on one row per station and month.
+    ``min_years`` of those years have one; without a normal the departure is null.  ``place`` is the smallest
+    readable coordinates text of the month.  Equal lines count once.  All steps after the first work
+    on one row per station and month.
     """
     line = F.col("line")
-    month_text = W.fixed_field(line, 20, 21)
+    month_text, place = W.fixed_field(line, 20, 21), W.place_text(line)
     monthly = (
         records.where(W.is_valid(line) & month_text.rlike(r"^(0[1-9]|1[0-2])\z"))
         .select("line").distinct()
         .groupBy(W.fixed_field(line, 5, 15).alias("station"), month_text.alias("month"), W.year(line).alias("year"))
-        .agg((F.sum(W.temp_tenths(line, 93).cast("bigint")) / 10.0 / F.count(F.lit(1))).alias("mean"))
+        .agg((F.sum(W.temp_tenths(line, 93).cast("bigint")) / 10.0 / F.count(F.lit(1))).alias("mean"), F.min(place).alias("place"))
     )
     in_base = F.when(F.col("year").between(first, last), F.col("mean"))
     same_month = Window.partitionBy("station", "month")
     normal = F.when(F.count(in_base).over(same_month) >= min_years, F.avg(in_base).over(same_month))
-    return (
-        monthly.withColumn("departure", F.col("mean") - normal)
-        .groupBy("year")
-        .agg(
-            F.count_distinct(F.when(F.col("departure").isNotNull(), F.col("station"))).alias("n_stations"),
-            F.count("departure").alias("n_anomalies"),
-            F.avg("departure").alias("anomaly"),
-        )
+    return monthly.select("station", "month", "year", "place", (F.col("mean") - normal).alias("departure"))
+
+
+def temperature_anomalies(records: DataFrame, first: int = 1961, last: int = 1990, min_years: int = 10) -> DataFrame:
+    """Per year the mean departure from each station's own monthly normals (see `monthly_departures`).
+    Stations that come and go then don't bend the trend."""
+    return monthly_departures(records, first, last, min_years).groupBy("year").agg(
+        F.count_distinct(F.when(F.col("departure").isNotNull(), F.col("station"))).alias("n_stations"),
+        F.count("departure").alias("n_anomalies"),
+        F.avg("departure").alias("anomaly"),
     )
 
 
