@@ -2,13 +2,15 @@
 
 Parts of texts that the memo of the task doesn't know yet are laid out as one ragged NumPy
 array of symbols.  In each round every part applies its own best-ranked pair at the same
-time; when no part has a pair left, the surviving symbols are counted.  Counts equal those
-of the SentencePiece library for the same model file.
+time; when no part has a pair left, the surviving symbols are counted.  Long parts, such as
+encoded files without a blank, keep their pairs by rank, so that a round visits only what is
+due.  Counts equal those of the SentencePiece library for the same model file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -23,6 +25,8 @@ from tallyspark.sources.tables import read_table
 # Parts remembered per task and generation of the memo.
 MEMO_PARTS = 400_000
 NO_PAIR = np.int64(1) << 40
+# Parts with more characters take many rounds, which then must not go over all symbols.
+LONG_PART = 100
 
 
 class SymbolCounter:
@@ -40,7 +44,7 @@ class SymbolCounter:
             if len(piece) == 1:
                 self.symbol[ord(piece)] = i
         self.cost = np.ones(self.base, np.int64)
-        self.cost[v.size + 1:] = (1, 2, 3, 4)
+        self.cost[v.size:] = (0, 1, 2, 3, 4)  # the first one is no symbol: it marks gaps
         rank = np.array(v.rank + [0] * 5, np.int64)
         pairs, hasty = {}, np.zeros(self.base, bool)
         for piece, i in v.ids.items():
@@ -64,6 +68,88 @@ class SymbolCounter:
         return into, np.where(self.keys[at] == key, self.rank[into], NO_PAIR)
 
     def count(self, parts: list[str]) -> np.ndarray:
+        """Surviving symbols of each part."""
+        total, long = np.zeros(len(parts), np.int64), np.fromiter((len(p) > LONG_PART for p in parts), bool, len(parts))
+        for chosen, count in ((~long, self._count_short), (long, self._count_long)):
+            if chosen.any():
+                total[chosen] = count([parts[i] for i in np.flatnonzero(chosen)])
+        return total
+
+    def _count_long(self, parts: list[str]) -> np.ndarray:
+        """Surviving symbols of each part.  A round applies the lowest rank that is left in any
+        part; pairs wait by rank, and merged symbols are linked past the gaps they leave."""
+        gap = self.vocabulary.size
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) + 1  # a gap ends each part
+        part = np.repeat(np.arange(len(parts)), sizes)
+        symbol = self.symbol[np.frombuffer("\0".join([*parts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        symbol[np.cumsum(sizes) - 1] = gap
+        last = len(symbol) - 1
+        after, before = np.minimum(np.arange(1, last + 2), last), np.r_[last, np.arange(last)]
+        into, rank = self._pairs(symbol, symbol[after])
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def wait(at: np.ndarray) -> None:
+            at = at[rank[at] != NO_PAIR]
+            at = at[np.argsort(rank[at], kind="stable")]
+            start = np.flatnonzero(np.r_[True, rank[at[1:]] != rank[at[:-1]]][:len(at)])
+            for r, a, b in zip(rank[at[start]].tolist(), start.tolist(), [*start[1:].tolist(), len(at)]):
+                if r not in waiting:
+                    waiting[r] = []
+                    heappush(ranks, r)
+                waiting[r].append(at[a:b])
+
+        wait(np.arange(last))
+        while ranks:
+            lowest = heappop(ranks)
+            due = np.unique(np.concatenate(waiting.pop(lowest)))
+            due = due[rank[due] == lowest]
+            if not len(due):
+                continue
+            if self.hasty[into[due]].any():
+                wait(self._merge_singly(due, symbol, into, rank, before, after))
+                continue
+            due = due[self._every_second(np.r_[True, due[1:] != after[due[:-1]]])]
+            right = after[due]
+            symbol[due], symbol[right], rank[right] = into[due], gap, NO_PAIR
+            after[due] = after[right]
+            before[after[due]] = due
+            changed = np.unique(np.concatenate([due, before[due]]))
+            into[changed], rank[changed] = self._pairs(symbol[changed], symbol[after[changed]])
+            wait(changed)
+        return np.add.reduceat(self.cost[symbol], np.cumsum(sizes) - sizes)
+
+    def _merge_singly(self, due: np.ndarray, symbol: np.ndarray, into: np.ndarray, rank: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Apply the pairs ``due``, all of one rank, from the left, each followed by the pairs of
+        that rank or a lower one that it opens.  Returns where other pairs may have changed."""
+        lowest, changed = int(rank[due[0]]), set()
+        queue = [(lowest, at) for at in due.tolist()]
+        while queue:
+            r, at = heappop(queue)
+            if rank[at] != r:
+                continue
+            right = after[at]
+            symbol[at], symbol[right], rank[right] = into[at], self.vocabulary.size, NO_PAIR
+            after[at] = after[right]
+            before[after[at]] = at
+            for left in (int(before[at]), at):
+                key = int(symbol[left]) * self.base + int(symbol[after[left]])
+                k = min(int(self.keys.searchsorted(key)), len(self.keys) - 1)
+                into[left] = self.into[k]
+                rank[left] = new = int(self.rank[self.into[k]]) if self.keys[k] == key else int(NO_PAIR)
+                if new <= lowest:
+                    heappush(queue, (new, left))
+                else:
+                    changed.add(left)
+        return np.array(sorted(changed), np.int64)
+
+    @staticmethod
+    def _every_second(new_run: np.ndarray) -> np.ndarray:
+        """Of overlapping pairs (a a a) every second one merges, from the left."""
+        place = np.arange(len(new_run))
+        return (place - np.maximum.accumulate(np.where(new_run, place, 0))) % 2 == 0
+
+    def _count_short(self, parts: list[str]) -> np.ndarray:
         """Surviving symbols of each part, all parts merged side by side."""
         total = np.zeros(len(parts), np.int64)
         codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -86,12 +172,9 @@ class SymbolCounter:
                 if not len(symbol):
                     break
             due = np.flatnonzero(rank == np.repeat(best, sizes))
-            # Of overlapping pairs (a a a) every second one merges, from the left; of a hasty
-            # merge only the first one of each part.
-            new_run = np.r_[True, (due[1:] != due[:-1] + 1) | (part[due[1:]] != part[due[:-1]])]
-            run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(due)), 0))
+            # Of a hasty merge only the first one of each part is applied.
             leftmost = np.r_[True, part[due[1:]] != part[due[:-1]]]
-            due = due[((np.arange(len(due)) - run_start) % 2 == 0) & (leftmost | ~self.hasty[into[due]])]
+            due = due[self._every_second(leftmost | np.r_[True, due[1:] != due[:-1] + 1]) & (leftmost | ~self.hasty[into[due]])]
             symbol[due] = into[due]
             keep = np.ones(len(symbol), bool)
             keep[due + 1] = False

@@ -43,6 +43,14 @@ def test_token_counts_equal_the_library(spark, library):
     assert token_counts.count_tokens(docs(spark, []), default_model()).count() == 0
 
 
+def test_token_counts_of_long_stretches_without_spaces(library):
+    counter, pick = token_counts.SymbolCounter(token_counts.Vocabulary(default_model())), random.Random(6)
+    texts = ["".join(pick.choices(letters, k=n)) for letters in (ascii_letters + digits + "+/", "etaoin", "aé=-漢字▁0 \n", "= ", " ") for n in (99, 101, 2_000, 30_000)]
+    assert counter.count_texts(texts) == [len(library.encode(t)) for t in texts]
+    million = "".join(pick.choices(ascii_letters + digits + "+/", k=1_000_000))
+    assert counter.count_texts([million]) == [len(library.encode(million))]
+
+
 def test_encoding_equals_the_library_and_decodes_back(spark, library):
     texts = ODD + random_texts()
     rows = piece_codec.encode_frame(docs(spark, texts), default_model()).collect()
