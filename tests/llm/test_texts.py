@@ -212,6 +212,26 @@ def test_numbers_in_any_notation_are_replaced(spark):
     assert [re.sub(r"\d", "0", t) for t in new] == [re.sub(r"\d", "0", t) for t in texts + plain]
 
 
+def test_names_are_replaced_wherever_they_occur(spark):
+    texts = ["Mrs. Jane Miller arrived. Later Jane Miller spoke; Miller's speech was Dr. Jane Miller's best.", "MR. JOHN SMITH and John Smith", "Mr. O'Neil met Anna"]
+    new = [r.text for r in surrogates.replace_personal_data(docs(spark, texts), "key").orderBy("doc_id").collect()]
+    first, last = re.match(r"Mrs\. (\w+) (\w+) arrived", new[0]).groups()
+    assert new[0] == texts[0].replace("Jane", first).replace("Miller", last) and "Jane" != first and "Miller" != last
+    man, family = re.search(r"and (\w+) (\w+)$", new[1]).groups()
+    assert new[1] == f"MR. {man.upper()} {family.upper()} and {man} {family}" and man != "John" and family != "Smith"
+    assert re.fullmatch(r"Mr\. \w+ met Anna", new[2])
+
+
+def test_other_numbers_and_addresses_keep_their_format(spark):
+    texts = ["id 123-45-6789", "account GB82 WEST 1234 5698 7654 32", "host 2001:db8::ff00:42:8329", "tel 020 7946 0958", "version 1.2.3.4 at 12:30:45, code AB12 CDEF 1234 5678"]
+    new = [r.text for r in surrogates.replace_personal_data(docs(spark, texts), "key").orderBy("doc_id").collect()]
+    assert all(a != b for a, b in zip(texts[:4], new)) and new[4] == texts[4]
+    shape = lambda t: re.sub(r"[0-9a-f]", "0", t)
+    assert [shape(t) for t in new] == [shape(t) for t in texts]
+    account = new[1].split(" ", 1)[1].replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def test_colliding_surrogates_move_on(spark):
     # 300 addresses of one letter and one digit have only 260 surrogates of their own shape at best.
     atoms = spark.createDataFrame([(f"email:{c}{d}@x.org",) for c in "abcdefgh" for d in range(5)], "atom string")
