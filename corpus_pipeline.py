@@ -18,6 +18,10 @@ from tallyspark.llm.surrogates import replace_personal_data
 from tallyspark.session import materialize
 from tallyspark.sources.tables import read_table
 
+# Session setting with the secret that surrogates of personal data depend on.  Whoever knows it can
+# recompute them, so set one of your own; Spark masks settings of such a name in its logs.
+SECRET_SETTING, DEFAULT_SECRET = "spark.tallyspark.surrogates.secret", "change-this-key"
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model, trained on the labelled ones, rejects."""
@@ -36,8 +40,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data; ``n_chars`` follows the new text."""
-    hidden = replace_personal_data(docs, "change-this-key")
+    """Replace personal data with surrogates for the secret in the session's ``SECRET_SETTING``;
+    ``n_chars`` follows the new text."""
+    hidden = replace_personal_data(docs, spark.conf.get(SECRET_SETTING, DEFAULT_SECRET))
     return hidden.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else hidden
 
 

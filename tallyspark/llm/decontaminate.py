@@ -77,7 +77,8 @@ def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     null and repeated ids are checked like any other."""
     own = F.xxhash64(docs["doc_id"], docs["text"])
     leaks = find_passages(docs.select(own.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leak")).distinct()
-    return docs.join(materialize(leaks, "contaminated"), own == F.col("leak"), "left_anti")
+    leaks = materialize(leaks, "contaminated")
+    return docs.join(leaks, own == leaks["leak"], "left_anti")
 
 
 def run_find_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -203,14 +203,16 @@ def taken_attempts(atoms: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, for the secret ``key``.
 
-    Other columns stay as they are; null and empty texts too.
+    Other columns stay as they are, whatever their names; null and empty texts too.  Repeated
+    rows stay repeated, and an empty table stays empty.
     """
     taken = taken_attempts(_doc_atoms(docs).select("atom").distinct(), key)
     rows, attempts = docs, "CAST(map() AS MAP<STRING, INT>)"
     if taken.limit(1).count():
+        attempts = "_attempts" + "_" * max(map(len, docs.columns))  # longer than any other name
         moved = _doc_atoms(docs).distinct().join(taken, "atom").groupBy(F.col("doc_id").alias("_moved_id"))
-        moved = materialize(moved.agg(F.map_from_entries(F.collect_list(F.struct("atom", "attempt"))).alias("_attempts")), "moved-surrogates")
-        rows, attempts = docs.join(moved, docs["doc_id"].eqNullSafe(moved["_moved_id"]), "left"), "_attempts"
+        moved = materialize(moved.agg(F.map_from_entries(F.collect_list(F.struct("atom", "attempt"))).alias(attempts)), "moved-surrogates")
+        rows = docs.join(moved, docs["doc_id"].eqNullSafe(moved["_moved_id"]), "left")
     replaced = _replace("x", "n", key, attempts)
     joined = f"array_join(zip_with(split(text, {_entity('text')}), es, (p, x) -> concat(p, IF(x IS NULL, '', {replaced}))), '')"
     text = f"IF(text IS NULL, NULL, transform(array({_entities('text')}), es -> IF(size(es) = 0, text, transform(array({_names('text')}), n -> {joined})[0]))[0])"

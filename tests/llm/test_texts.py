@@ -131,6 +131,13 @@ def test_near_copies_share_a_class(spark):
     assert near_copies.near_copy_classes(docs(spark, [])).count() == 0
 
 
+def test_different_texts_under_one_id_are_all_kept(spark):
+    a, b = prose(1, 60), prose(2, 60)
+    rows = spark.createDataFrame([(1, a), (1, b), (None, a), (None, prose(3, 60)), (None, prose(3, 60)), (1, a), (None, None), (2, b)], "doc_id long, text string")
+    kept = near_copies.one_of_each(rows).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, prose(3, 60)), (None, None)], key=str)
+
+
 def test_similarity_equals_brute_force():
     import pyarrow as pa
 
@@ -232,6 +239,16 @@ def test_other_numbers_and_addresses_keep_their_format(spark):
     assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def test_columns_of_any_name_stay_when_surrogates_collide(spark):
+    texts = [f"{c}{d}@x.org" for c in "abcdefgh" for d in range(10)]  # made up; so short that some surrogates are taken
+    rows = docs(spark, texts).withColumns({"_attempts": F.lit(1), "_moved_id": F.lit(2), "leak": F.lit(3)})
+    new = surrogates.replace_personal_data(rows, "key")
+    assert new.columns == rows.columns and len({r.text for r in new.collect()} - set(texts)) == 80
+    item = spark.createDataFrame([(0, prose(7, 30))], "item_id long, text string")
+    assert decontaminate.without_passages(rows, item).columns == rows.columns
+    assert surrogates.replace_personal_data(rows.limit(0), "key").count() == 0
+
+
 def test_colliding_surrogates_move_on(spark):
     # 300 addresses of one letter and one digit have only 260 surrogates of their own shape at best.
     atoms = spark.createDataFrame([(f"email:{c}{d}@x.org",) for c in "abcdefgh" for d in range(5)], "atom string")
