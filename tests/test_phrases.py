@@ -25,3 +25,12 @@ def test_phrases_are_found_as_by_a_full_scan(spark, scratch_dir, monkeypatch, ch
             if at:
                 expected.add((" ".join(phrase), doc, len(at), words[at[0]][1]))
     assert set(map(tuple, found)) == expected and len(found) == len(expected) > 30
+
+
+def test_three_words_are_looked_up_at_once(spark, scratch_dir):
+    """However common their pairs are: the index is joined with the phrases once, and no place is checked again."""
+    lines = spark.createDataFrame([(1, 1, "a b a b a b"), (1, 2, "c"), (2, 1, "b c a")], "doc_id long, line_no int, line string")
+    phrases.build_phrase_index(lines, f"{scratch_dir}/index", buckets=2)
+    found = phrases.find_phrases(spark, f"{scratch_dir}/index", spark.createDataFrame([("a b c",)], "phrase string"))
+    assert [tuple(r) for r in found.collect()] == [("a b c", 1, 1, 1)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
