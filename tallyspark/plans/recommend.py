@@ -1,6 +1,6 @@
 """Rating models: item similarity, rating prediction and recommendations.
 
-* :func:`similar_movies`: exact cosine similarity of per-user scores (blocked products, see
+* :func:`similar_movies`: exact cosine similarity of per-user scores (sparse products, see
   :mod:`tallyspark.operators.similarity`), top ``k`` partners per movie.
 * :func:`rating_prediction`: a baseline of global mean plus shrunk user and movie biases,
   optionally corrected by ALS factors on the residuals.  The shrinkage and whether the
@@ -42,8 +42,7 @@ def user_movie_scores(ratings: DataFrame) -> DataFrame:
 def similar_movies(ratings: DataFrame, min_common: int = 10, k: int = 10) -> DataFrame:
     """Per movie, its ``k`` most similar other movies (similarity descending, then id).
 
-    The per-user scores are written once to the shared work folder: they are read to size
-    the blocks and again for the products.
+    The per-user scores are written once to the shared work folder, as they are read several times.
     """
     scores = materialize(user_movie_scores(ratings), "movie_scores")
     sims = cosine_similarity(scores, user="user_id", item="movie_id", score="score",

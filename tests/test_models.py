@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tallyspark.operators.similarity import cosine_similarity
+from tallyspark.operators.similarity import cosine_pairs, cosine_similarity, routed_scores
 from tallyspark.plans import members, movies, recommend
 from tests.conftest import table_dir
 
@@ -120,3 +120,16 @@ def test_rating_prediction_takes_large_ids(spark):
     got = recommend.rating_prediction(_ratings(spark, rows))
     assert got.count() == sum(r[3] >= recommend.TRAIN_CUTOFF for r in rows)
     assert got.where("prediction IS NULL OR user_id < 1000").count() == 0
+
+
+def test_similarity_copies_scores_only_to_blocks_that_share_a_user(spark):
+    """Each pair of movies has users of its own, so more movies don't copy a score more often."""
+    rows = [(pair * 10 + u, 2 * pair + m, float(1 + (u + m) % 5)) for pair in range(60) for u in range(3) for m in (0, 1)]
+    scores = spark.createDataFrame(rows, "user_id long, item_id long, score double")
+    groups = []
+    for upto in (30, 60):
+        part = scores.where(F.col("item_id") < 2 * upto)
+        pairs = cosine_pairs(part, min_common=3, block_size=6)
+        assert {(r.item_a, r.item_b, r.common) for r in pairs.collect()} == {(2 * p, 2 * p + 1, 3) for p in range(upto)}
+        groups.append(routed_scores(part, "user_id", "item_id", "score", 6).count())
+    assert groups[0] <= 2 * 30 * 6 and groups[1] <= 2 * 60 * 6
