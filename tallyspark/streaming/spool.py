@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyspark.functions.tokens import whitespace_tokens
+from tallyspark.session import list_in_few_tasks
 
 LOG = logging.getLogger(__name__)
 
@@ -74,6 +75,7 @@ def run_late_spool_files(spark: SparkSession, root: str) -> DataFrame:
 def stream_lines(spark: SparkSession, directory: str, max_files: int | None = None) -> DataFrame:
     """Every new file of ``directory`` (recursively) as lines, with its path and arrival.  Only a line
     feed ends a line; a carriage return is text."""
+    list_in_few_tasks(spark)
     # Older than any file can be: the source skips files that are this much older than the newest.
     reader = spark.readStream.format("text").options(maxFileAge="36500d", lineSep="\n")
     if max_files:

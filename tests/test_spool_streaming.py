@@ -118,3 +118,14 @@ def test_word_count_snapshots_give_the_same_table(spark, scratch_dir):
     assert sorted(os.listdir(os.path.join(result, "snapshot"))) == ["upto=1", "upto=3"]
     got = {r.word: r.n for r in spool.read_word_counts(spark, result).collect()}
     assert got == {"a": 2, "b": 2, "c": 3, "d": 1, "e": 1}
+
+
+def test_many_files_are_looked_up_in_few_tasks(spark, scratch_dir):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.unset(name)
+    spool.stream_lines(spark, scratch_dir)
+    assert spark.conf.get(name) == "32"
+    spark.conf.set(name, "5")  # a setting of the session's own stays
+    spool.stream_lines(spark, scratch_dir)
+    assert spark.conf.get(name) == "5"
+    spark.conf.unset(name)
