@@ -24,7 +24,8 @@ from tallyspark.sources.tables import read_table
 # Executors get the functions of this module with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_CELLS = 4_000_000
+# Distances held at a time, in a few arrays of 2 MB, whatever the number of stations.
+BLOCK_CELLS = 1 << 18
 
 
 def _on_sphere(place: Column) -> list[Column]:

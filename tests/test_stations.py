@@ -3,6 +3,7 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
 from tallyspark.plans import stations
@@ -51,3 +52,10 @@ def test_estimates_come_from_the_nearest_station_within_the_hour(spark):
     found = stations.fill_missing_temperatures(spark.createDataFrame([(r,) for r in rows], "line string")).collect()
     assert sorted((r.station_id, f"{r.observed_at:%H%M}", r.source_station, r.source_time and f"{r.source_time:%H%M}", r.temperature) for r in found) == [
         ("900001-00000", "0100", "900003-00000", "0030", -1.2), ("900004-00000", "0300", None, None, None)]
+
+
+def test_distances_are_held_in_small_blocks():
+    """Whatever the number of stations: blocks of 2 MB, which together hold every pair once."""
+    places = pa.table({c: [float(i) for i in range(2000)] for c in "xyz"})
+    blocks = [distance.size for _, distance in stations._distances(places, places)]
+    assert max(blocks) <= 1 << 18 and sum(blocks) == 2000 ** 2
