@@ -131,6 +131,28 @@ def test_near_copies_share_a_class(spark):
     assert near_copies.near_copy_classes(docs(spark, [])).count() == 0
 
 
+def test_classes_of_a_template_family_equal_brute_force(spark):
+    """Made-up letters from one template: pairs of them are alike, but no other two."""
+    import pyarrow as pa
+
+    words, texts = prose(5, 500).split(), []
+    for k in range(60):
+        first = [*words]
+        first[8 * k:8 * k + 40] = prose(100 + k, 40).split()
+        second, at = [*first], (8 * k + 240) % 460
+        second[at:at + 36] = prose(200 + k, 36).split()
+        texts += [" ".join(first), " ".join(second)]
+    rows = docs(spark, texts)
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a)]
+    alike = near_copies.similarities(*(pa.array([texts[p[i]] for p in pairs]) for i in (0, 1)), near_copies.shingle_weights(rows)) >= near_copies.SIMILARITY
+    classes = list(range(len(texts)))
+    for (a, b), linked in zip(pairs, alike, strict=True):
+        if linked:
+            classes = [min(classes[a], classes[b]) if c in (classes[a], classes[b]) else c for c in classes]
+    assert 40 < len(set(classes)) < len(texts)
+    assert dict(near_copies.near_copy_classes(rows).collect()) == dict(enumerate(classes))
+
+
 def test_different_texts_under_one_id_are_all_kept(spark):
     a, b = prose(1, 60), prose(2, 60)
     rows = spark.createDataFrame([(1, a), (1, b), (None, a), (None, prose(3, 60)), (None, prose(3, 60)), (1, a), (None, None), (2, b)], "doc_id long, text string")
