@@ -48,7 +48,8 @@ def outage_alarms(spark: SparkSession, spool_dir: str, out: str, checkpoint: str
         known = _largest(before, "watermark")
         line = F.col("line")
         events = batch.select("file_path", "arrived_at", event_time(line).alias("ts"), F.get(F.split(line, " ", 3), 1).alias("host"))
-        events = events.where("ts is not null and host != ''")
+        # Kept for this batch, so that its many small files are read once only.
+        events = events.where("ts is not null and host != ''").persist()
 
         # One row for each file of the batch: the watermarks before and after it.
         order = Window.orderBy("arrived_at", "file_path")
@@ -57,8 +58,8 @@ def outage_alarms(spark: SparkSession, spool_dir: str, out: str, checkpoint: str
             seen = F.max("latest").over(order.rowsBetween(Window.unboundedPreceding, last))
             return F.greatest(known, seen - _seconds(lateness_seconds))
 
-        events.groupBy("file_path", "arrived_at").agg(F.max("ts").alias("latest")).select(
-            "file_path", watermark(-1).alias("before"), watermark(0).alias("after")
+        events.groupBy("file_path", "arrived_at").agg(F.max("ts").alias("latest"), F.min("ts").alias("earliest")).select(
+            "file_path", "earliest", watermark(-1).alias("before"), watermark(0).alias("after")
         ).write.mode("overwrite").parquet(f"{out}/files/batch_id={batch_id}")
         files = session.read.parquet(f"{out}/files/batch_id={batch_id}")
         now = F.greatest(_largest(files, "after"), known)
@@ -73,9 +74,15 @@ def outage_alarms(spark: SparkSession, spool_dir: str, out: str, checkpoint: str
         judged.where(undecided).select("host", "ts").unionByName(mark).withColumn("watermark", now).write.mode("overwrite").parquet(state)
 
         passed = (F.col("after") > silent_from) & (F.col("before").isNull() | (F.col("before") <= silent_from))
-        judged.where(F.col("silent")).join(F.broadcast(files), passed).select(
+        # By the days that each file's watermark passes, so that an outage meets the files of one day only.
+        first = F.coalesce("before", F.col("earliest") + _seconds(silence_seconds))
+        days = F.sequence(F.to_date(F.least(first, "after")), F.to_date("after"))
+        moved = files.where("before is null or after > before").withColumn("day", F.explode(days))
+        silent = judged.where(F.col("silent") & (silent_from < now)).withColumn("day", F.to_date(silent_from))
+        silent.join(F.broadcast(moved), (silent["day"] == moved["day"]) & passed).select(
             "host", F.col("ts").alias("last_seen"), F.col("file_path").alias("alarmed_by")
         ).write.mode("overwrite").parquet(alarms)
+        events.unpersist()
 
     stream = stream_lines(spark, spool_dir, max_files)
     return start(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), interval)

@@ -52,3 +52,13 @@ def test_carriage_returns_stay_in_their_lines(spark, scratch_dir):
         f.write("\n".join(lines) + "\n")
     spool.await_all(spool.ingest_spool(spark, folder, out, f"{out}/checkpoints"))
     assert sorted(r.value for r in spark.read.option("lineSep", "\n").text(f"{out}/events").collect()) == sorted(lines)
+
+
+def test_a_batch_reads_its_files_once(spark, scratch_dir):
+    folder, out = os.path.join(scratch_dir, "spool"), os.path.join(scratch_dir, "out")
+    os.mkdir(folder)
+    for i in range(4):
+        drop(folder, f"{i}.log", [f"2024-03-01T{5 * i:02}:00:00Z web-{i} INFO up", "no event"], 1_700_000_000 + i)
+    query = outages.outage_alarms(spark, folder, out, f"{out}/checkpoint", max_files=2)
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 8
