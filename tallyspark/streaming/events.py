@@ -40,7 +40,8 @@ def log_event_table(spark: SparkSession, spool_dir: str, table: str, checkpoint:
         session, folder = batch.sparkSession, f"{table}/batch_id={batch_id}"
         if batch_done(session, folder):
             return
-        events = parse_events(batch).withColumn("event_day", F.to_date("event_time"))
+        # Kept for this batch, so that its many small files are read once only.
+        events = parse_events(batch).withColumn("event_day", F.to_date("event_time")).persist()
         first = F.min_by("file_path", F.struct("arrived_at", "file_path")).alias("file_path")
         new = events.groupBy("event_day", *KEY).agg(first)
         if batch_id:
@@ -48,6 +49,7 @@ def log_event_table(spark: SparkSession, spool_dir: str, table: str, checkpoint:
             known = read_batches(session, table).where((F.col("batch_id") < batch_id) & F.col("event_day").isin(days))
             new = new.join(known, KEY, "left_anti")
         new.hint("rebalance", "event_day").write.mode("overwrite").partitionBy("event_day").parquet(folder)
+        events.unpersist()
 
     stream = stream_lines(spark, spool_dir, max_files)
     return start(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), interval)

@@ -41,3 +41,13 @@ def test_each_event_is_stored_once(spark, scratch_dir):
     for i, name in enumerate(LINES):
         drop(spool, f"again-{name}", LINES[name], 1_700_000_200 + i)
     assert run() == found
+
+
+def test_a_batch_reads_its_files_once(spark, scratch_dir):
+    spool, table, checkpoint = (os.path.join(scratch_dir, n) for n in ("spool", "table", "checkpoint"))
+    os.mkdir(spool)
+    for i, name in enumerate(LINES):
+        drop(spool, name, LINES[name], 1_700_000_000 + i)
+    query = log_event_table(spark, spool, table, checkpoint, max_files=1)
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == sum(map(len, LINES.values()))
