@@ -307,10 +307,11 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
         session = batch.sparkSession
         if batch_done(session, f"{out}/final/batch_id={batch_id}"):
             return
+        # Kept for this batch, so that its many small files are read once only.
         lines = batch.select(
             "file_path", "arrived_at",
             event_time(F.col("line")).alias("ts"), level(F.col("line")).alias("level"),
-        )
+        ).persist()
         previous, n_files = _progress(session, out, batch_id)
         order = Window.orderBy("arrived_at", "file_path")
         known = F.lit(None).cast("timestamp_ntz") if previous is None else _ntz(previous)
@@ -326,7 +327,7 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
         files = session.read.parquet(f"{out}/files/batch_id={batch_id}")
         judged = lines.where(F.col("ts").isNotNull()).join(F.broadcast(files), "file_path").withColumn(
             "late", F.coalesce(F.col("ts") < F.col("before"), F.lit(False))
-        ).persist()
+        )
         (
             judged.where(~F.col("late"))
             .groupBy(_window_start(F.col("ts"), window_seconds).alias("window_start"), "level")
@@ -347,7 +348,7 @@ def level_window_counts(spark: SparkSession, spool_dir: str, out: str, checkpoin
         summary.write.mode("overwrite").parquet(f"{out}/progress/batch_id={batch_id}")
         late = session.read.parquet(f"{out}/progress/batch_id={batch_id}").first().late_lines
         LOG.info("window counts batch %s: %s late lines dropped", batch_id, late)
-        judged.unpersist()
+        lines.unpersist()
         _emit_final(session, out, batch_id, previous, window_seconds, lateness_seconds)
 
     stream = stream_lines(spark, spool_dir, max_files)

@@ -129,3 +129,13 @@ def test_many_files_are_looked_up_in_few_tasks(spark, scratch_dir):
     spool.stream_lines(spark, scratch_dir)
     assert spark.conf.get(name) == "5"
     spark.conf.unset(name)
+
+
+def test_level_windows_read_the_files_of_a_batch_once(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "spool"), os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    for i in range(2):
+        _drop(src, f"{i}.log", [f"2024-03-01T0{i}:00:00Z h INFO a", "no event"], int(time.time()) - 100 + i)
+    query = spool.level_window_counts(spark, src, out, f"{out}/checkpoint")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 4
