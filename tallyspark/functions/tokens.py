@@ -20,12 +20,14 @@ WHITESPACE = r"[ \t\n\x0B\f\r]"
 NON_WORD = r"[^A-Za-z0-9_]"
 
 
-def _jvm_split(c: Column, one: str, runs: bool) -> Column:
-    """``c.split`` with JVM semantics at each character of class ``one`` or, with ``runs``, at
-    each run of them.  The pattern for trailing separators starts only at the beginning of a
-    run and never gives characters back, so long runs take linear time."""
-    separator = one + "+" if runs else one
-    trimmed = F.regexp_replace(c, rf"(?<!{one}){one}++\z", "")
+def _without_trailing(c: Column, one: str) -> Column:
+    """``c`` without trailing characters of class ``one``.  The pattern starts only at the beginning
+    of a run and never gives characters back, so long runs take linear time."""
+    return F.regexp_replace(c, rf"(?<!{one}){one}++\z", "")
+
+
+def _jvm_split(c: Column, trimmed: Column, separator: str) -> Column:
+    """``c.split(separator)`` with JVM semantics; ``trimmed`` is ``c`` without trailing separators."""
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
@@ -35,12 +37,13 @@ def _jvm_split(c: Column, one: str, runs: bool) -> Column:
 
 def whitespace_tokens(c: Column) -> Column:
     """Split at runs of ASCII whitespace; punctuation stays attached to the words."""
-    return _jvm_split(c, WHITESPACE, runs=True)
+    # Trimming a fixed set of characters looks at the end of a line only, a pattern at all its spaces.
+    return _jvm_split(c, F.rtrim(c, F.lit(" \t\n\x0B\f\r")), WHITESPACE + "+")
 
 
 def nonword_tokens(c: Column) -> Column:
     """Split at every single non-word character, so adjacent separators give empty tokens."""
-    return _jvm_split(c, NON_WORD, runs=False)
+    return _jvm_split(c, _without_trailing(c, NON_WORD), NON_WORD)
 
 
 def delimited_tokens(c: Column, delimiters: Iterable[str] = ("\t", "|", "'", " ")) -> Column:

@@ -21,6 +21,8 @@ def test_whitespace_split_follows_jvm_rules(spark):
     assert _split(spark, whitespace_tokens, " \t ") == []
     assert _split(spark, whitespace_tokens, "  a  b \t") == ["", "a", "b"]
     assert _split(spark, whitespace_tokens, "a\x0bb\x0cc\rd\ne") == ["a", "b", "c", "d", "e"]
+    assert _split(spark, whitespace_tokens, "é 語 \t\n\x0b\x0c\r") == ["é", "語"]
+    assert _split(spark, whitespace_tokens, "a\u2003 ") == ["a\u2003"]
     # a no-break space is not ASCII whitespace
     assert _split(spark, whitespace_tokens, "a b") == ["a b"]
     assert _split(spark, whitespace_tokens, "Hadoop, it's") == ["Hadoop,", "it's"]
