@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -62,18 +63,18 @@ def similar_movies(ratings: DataFrame, min_common: int = 10, k: int = 10) -> Dat
 # --------------------------------------------------------------------------- prediction
 
 
-def time_split(ratings: DataFrame, cutoff: int = TRAIN_CUTOFF) -> tuple[DataFrame, DataFrame]:
+def time_split(ratings: DataFrame, cutoff: int = TRAIN_CUTOFF, known_only: bool = True) -> tuple[DataFrame, DataFrame]:
     """Training rows before ``cutoff``; test rows from it on whose user and movie both occur
-    in training."""
+    in training.  Without ``known_only`` all later rows are test rows, for callers that join them
+    with the bias tables, which hold just the users and movies of the training rows."""
     rated = _rated(ratings)
     train = rated.where(F.col("rated_at") < cutoff)
-    # Written first, so that Spark can split the rows of a busy user or movie in the join.
-    users = materialize(train.select("user_id").distinct(), "known-users")
-    movies = materialize(train.select("movie_id").distinct(), "known-movies")
-    test = (
-        rated.where(F.col("rated_at") >= cutoff)
-        .join(users, "user_id", "left_semi").join(movies, "movie_id", "left_semi")
-    )
+    test = rated.where(F.col("rated_at") >= cutoff)
+    if known_only:
+        # Written first, so that Spark can split the rows of a busy user or movie in the join.
+        users = materialize(train.select("user_id").distinct(), "known-users")
+        movies = materialize(train.select("movie_id").distinct(), "known-movies")
+        test = test.join(users, "user_id", "left_semi").join(movies, "movie_id", "left_semi")
     return train, test
 
 
@@ -123,11 +124,10 @@ def pick_biases(user_bias: DataFrame, movie_bias: DataFrame, i: int):
 
 
 def _with_baseline(rows: DataFrame, mu: float, user_bias, movie_bias) -> DataFrame:
+    """The rows whose user and movie both have a bias, with the prediction of the biases."""
     return (
-        rows.join(user_bias, "user_id", "left")
-        .join(movie_bias, "movie_id", "left")
-        .withColumn("baseline", F.lit(mu) + F.coalesce("bu", F.lit(0.0)) + F.coalesce("bm", F.lit(0.0)))
-        .drop("bu", "bm")
+        rows.join(user_bias, "user_id").join(movie_bias, "movie_id")
+        .withColumn("baseline", F.lit(mu) + F.col("bu") + F.col("bm")).drop("bu", "bm")
     )
 
 
@@ -140,63 +140,66 @@ def _rmse(df: DataFrame, prediction: str) -> float:
     return math.inf if value is None else value
 
 
-def _fit_factors(residuals: DataFrame, rank: int, reg: float, seed: int):
+def _fit_factors(train: DataFrame, mu: float, user_bias, movie_bias, rank: int, reg: float, seed: int):
+    """ALS factors of what the biases leave unexplained."""
+    residuals = _with_baseline(train, mu, user_bias, movie_bias).withColumn(
+        "residual", F.col("rating") - F.col("baseline"))
     als = ALS(userCol="user_no", itemCol="movie_no", ratingCol="residual", rank=rank,
               regParam=reg, maxIter=10, seed=seed, coldStartStrategy="nan",
               checkpointInterval=5)
     return als.fit(residuals)
 
 
-def _predict(model_parts, rows: DataFrame) -> DataFrame:
-    mu, user_bias, movie_bias, factors = model_parts
-    out = _with_baseline(rows, mu, user_bias, movie_bias)
+def _add_factors(rows: DataFrame, factors) -> DataFrame:
+    """``rows`` with ``prediction``: their ``baseline`` plus what the factors add, if there are any."""
     if factors is not None:
-        out = factors.transform(out.na.fill(0, ["user_no", "movie_no"])).withColumn(
+        rows = factors.transform(rows).withColumn(
             "baseline", F.col("baseline") + F.coalesce(F.nanvl("prediction", F.lit(0.0)), F.lit(0.0))
         ).drop("prediction")
-    return out.withColumn("prediction", _clip(F.col("baseline"))).drop("baseline")
+    return rows.withColumn("prediction", _clip(F.col("baseline"))).drop("baseline")
 
 
 def fit_rating_model(train: DataFrame, shrinks=(2.0, 20.0, 200.0, 2000.0), rank: int = 8,
                      reg: float = 0.1, validation_share: float = 0.15, seed: int = 7):
     """Choose the bias shrinkage and whether ALS factors help on the latest
-    ``validation_share`` of the training rows, then refit on all training rows."""
+    ``validation_share`` of the training rows, then refit on all training rows.
+
+    The factors for the validation and those of all training rows are fitted side by side, as one
+    fit alone leaves cores idle between its many short stages."""
     ensure_checkpoint_dir(train.sparkSession)
     train = materialize(train.select("user_id", "movie_id", "rating", "rated_at"), "training-ratings")
     v_cut = train.approxQuantile("rated_at", [1.0 - validation_share], 0.001)[0]
-    fit_part, valid = time_split(train, int(v_cut))
-    valid = materialize(valid.select("user_id", "movie_id", "rating"), "validation-ratings")
+    fit_part, valid = time_split(train, int(v_cut), known_only=False)
     mu, bu_all, bm_all = fit_biases(fit_part, shrinks)
-    scored = valid.join(bu_all, "user_id", "left").join(bm_all, "movie_id", "left")
-    errors = scored.agg(*[
-        F.avg((F.col("rating") - _clip(F.lit(mu) + F.coalesce(F.col(f"bu{i}"), F.lit(0.0))
-                                       + F.coalesce(F.col(f"bm{i}"), F.lit(0.0)))) ** 2).alias(f"e{i}")
-        for i in range(len(shrinks))
+    valid = materialize(valid.join(bu_all, "user_id").join(bm_all, "movie_id").select(
+        "user_no", "movie_no", "rating",
+        *[(F.lit(mu) + F.col(f"bu{i}") + F.col(f"bm{i}")).alias(f"baseline{i}") for i in range(len(shrinks))],
+    ), "validation-ratings")
+    errors = valid.agg(*[
+        F.avg((F.col("rating") - _clip(F.col(f"baseline{i}"))) ** 2).alias(f"e{i}") for i in range(len(shrinks))
     ]).first()
     best = min(range(len(shrinks)), key=lambda i: errors[f"e{i}"] if errors[f"e{i}"] is not None else math.inf)
-    bu, bm = pick_biases(bu_all, bm_all, best)
     best_rmse = math.sqrt(errors[f"e{best}"]) if errors[f"e{best}"] is not None else math.inf
-    residuals = _with_baseline(fit_part, mu, bu, bm).withColumn(
-        "residual", F.col("rating") - F.col("baseline"))
-    factors = _fit_factors(residuals, rank, reg, seed)
-    use_factors = _rmse(_predict((mu, bu, bm, factors), valid), "prediction") < best_rmse
-    mu, bu_all, bm_all = fit_biases(train, (shrinks[best],))
-    bu, bm = pick_biases(bu_all, bm_all, 0)
-    final_factors = None
-    if use_factors:
-        residuals = _with_baseline(train, mu, bu, bm).withColumn(
-            "residual", F.col("rating") - F.col("baseline"))
-        final_factors = _fit_factors(residuals, rank, reg, seed)
-    return mu, bu, bm, final_factors
+
+    def factors_help() -> bool:
+        factors = _fit_factors(fit_part, mu, *pick_biases(bu_all, bm_all, best), rank, reg, seed)
+        rows = valid.select("user_no", "movie_no", "rating", F.col(f"baseline{best}").alias("baseline"))
+        return _rmse(_add_factors(rows, factors), "prediction") < best_rmse
+
+    with ThreadPoolExecutor(1) as pool:
+        validation = pool.submit(factors_help)
+        final_mu, bu, bm = fit_biases(train, (shrinks[best],))
+        bu, bm = pick_biases(bu, bm, 0)
+        factors = _fit_factors(train, final_mu, bu, bm, rank, reg, seed)
+        return final_mu, bu, bm, factors if validation.result() else None
 
 
 def rating_prediction(ratings: DataFrame, cutoff: int = TRAIN_CUTOFF) -> DataFrame:
     """Predict every later rating of a known user and movie from the earlier ratings."""
-    train, test = time_split(ratings, cutoff)
-    model = fit_rating_model(train)
-    return _predict(model, test.select("user_id", "movie_id", "rated_at", "rating")).select(
-        "user_id", "movie_id", "rated_at", "rating", "prediction"
-    )
+    train, test = time_split(ratings, cutoff, known_only=False)
+    mu, user_bias, movie_bias, factors = fit_rating_model(train)
+    rows = _with_baseline(test.select("user_id", "movie_id", "rated_at", "rating"), mu, user_bias, movie_bias)
+    return _add_factors(rows, factors).select("user_id", "movie_id", "rated_at", "rating", "prediction")
 
 
 # --------------------------------------------------------------------------- recommendations

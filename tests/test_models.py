@@ -2,6 +2,7 @@
 
 import math
 import random
+import threading
 
 from pyspark.sql import functions as F
 
@@ -122,6 +123,21 @@ def test_rating_prediction_takes_large_ids(spark):
     assert got.where("prediction IS NULL OR user_id < 1000").count() == 0
 
 
+def test_factor_models_are_fitted_side_by_side(spark, monkeypatch):
+    # made-up ratings; user 98 and movie 99 have later ratings only
+    rng, cut = random.Random(6), recommend.TRAIN_CUTOFF
+    rows = [(u, m, float(1 + (u + m) % 5), cut + rng.randint(-900, 100)) for u in range(20) for m in range(20)]
+    both, fit = threading.Barrier(2), recommend._fit_factors
+
+    def fit_when_both_are_here(*args):
+        both.wait(timeout=60)
+        return fit(*args)
+
+    monkeypatch.setattr(recommend, "_fit_factors", fit_when_both_are_here)
+    got = recommend.rating_prediction(_ratings(spark, [*rows, (98, 1, 3.0, cut), (1, 99, 3.0, cut)])).collect()
+    assert sorted(r[:2] for r in got) == sorted(r[:2] for r in rows if r[3] >= cut)
+
+
 def test_similarity_copies_scores_only_to_blocks_that_share_a_user(spark):
     """Each pair of movies has users of its own, so more movies don't copy a score more often."""
     rows = [(pair * 10 + u, 2 * pair + m, float(1 + (u + m) % 5)) for pair in range(60) for u in range(3) for m in (0, 1)]
