@@ -27,7 +27,7 @@ from tallyspark.functions.tokens import (
     whitespace_tokens,
 )
 from tallyspark.operators.relational import count_rows, having_count, rank_within
-from tallyspark.session import fresh_path, list_in_few_tasks, materialize
+from tallyspark.session import fresh_path, list_in_few_tasks, materialize, small_files_together
 from tallyspark.sinks.files import (
     read_back_pairs,
     shard_of_file,
@@ -187,7 +187,8 @@ def key_terms_of_files(spark: SparkSession, folder: str, k: int = 10) -> DataFra
     """:func:`document_key_terms` of text files stored as ``<folder>/doc_id=<id>/<any name>``."""
     list_in_few_tasks(spark)
     files = spark.read.option("lineSep", "\n").schema("value string, doc_id bigint").text(folder)
-    return document_key_terms(files.withColumnRenamed("value", "line"), k)
+    with small_files_together(spark):  # the files are read inside, when their words are counted
+        return document_key_terms(files.withColumnRenamed("value", "line"), k)
 
 
 # Largest frequent-items sketch the job asks for (counters per task); Spark accepts up to

@@ -46,6 +46,27 @@ def test_key_terms_prefer_words_that_other_documents_lack(spark, scratch_dir):
     ]
 
 
+def test_key_terms_read_many_small_files_in_few_tasks(spark, scratch_dir):
+    for i in range(120):
+        write(scratch_dir, f"doc_id={i}/x.txt", f"shared shared own{i}\n" if i % 40 else "\n")
+    write(scratch_dir, "doc_id=1/y.txt", "own1\n")  # a document may have more files than one
+    limit, cost = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "4m")
+    spark.sparkContext.setJobGroup("key-terms", "key terms of small files")
+    try:
+        rows = key_terms_of_files(spark, scratch_dir, 1).collect()
+        tracker = spark.sparkContext.statusTracker()
+        stages = {s for j in tracker.getJobIdsForGroup("key-terms") for s in tracker.getJobInfo(j).stageIds}
+        tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    finally:
+        spark.conf.set(limit, before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {(r.doc_id, r.word, r.n) for r in rows} == {(i, f"own{i}", 2 if i == 1 else 1) for i in range(120) if i % 40}
+    assert tasks and max(tasks) <= 60
+    assert spark.conf.get(cost, None) is None
+
+
 def test_price_trends_take_the_first_quote_of_a_day(spark):
     quotes = [
         (3, "AB", datetime(2020, 1, 1, 9), 4.0), (2, "AB", datetime(2020, 1, 1, 9), 2.0), (1, "AB", datetime(2020, 1, 1, 10), 9.0),
