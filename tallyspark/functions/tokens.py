letter_frequency: split lines at non-word characters with cheaper patterns

Symptom: CPU time for splitting lines into words grew faster than the lines, as more cores worked at once.
Evidence: splitting 660,000 lines took 33 s of JVM CPU, 98 % of the query. The same split of a sixth of the lines by one core alone took 1.5 s of time, but 6.5 s when six cores did a sixth each: Java's matching of [^A-Za-z0-9_] slows down when cores share it. With \W, which matches the same characters, it took 0.9 s and 1.0 s.
Fix: split at \W, and find the end of the last word from the end of the line instead of testing all separators.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 919 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 77 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4589 -> 365 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 205 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 900 -> 146 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 80 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 
 # ASCII whitespace as the JVM regex class \s defines it: space, tab, LF, VT, FF, CR.
 WHITESPACE = r"[ \t\n\x0B\f\r]"
-# A single character that is not an ASCII letter, digit or underscore (the JVM's \W).
-NON_WORD = r"[^A-Za-z0-9_]"
-
-
-def _without_trailing(c: Column, one: str) -> Column:
-    """``c`` without trailing characters of class ``one``.  The pattern starts only at the beginning
-    of a run and never gives characters back, so long runs take linear time."""
-    return F.regexp_replace(c, rf"(?<!{one}){one}++\z", "")
+# A single character that is not an ASCII letter, digit or underscore.  Java matches [^A-Za-z0-9_] too, but
+# slows down with each core that does so at the same time.
+NON_WORD = r"\W"
+# All up to the last ASCII letter, digit or underscore, looked for from the end; no match if there is none.
+UP_TO_LAST_WORD = r"(?s)\A.*\w"
 
 
 def _jvm_split(c: Column, trimmed: Column, separator: str) -> Column:
@@ -43,7 +40,7 @@ def whitespace_tokens(c: Column) -> Column:
 
 def nonword_tokens(c: Column) -> Column:
     """Split at every single non-word character, so adjacent separators give empty tokens."""
-    return _jvm_split(c, _without_trailing(c, NON_WORD), NON_WORD)
+    return _jvm_split(c, F.regexp_extract(c, UP_TO_LAST_WORD, 0), NON_WORD)
 
 
 def delimited_tokens(c: Column, delimiters: Iterable[str] = ("\t", "|", "'", " ")) -> Column:

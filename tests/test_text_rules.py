@@ -35,6 +35,17 @@ def test_nonword_split_keeps_empty_tokens_between_separators(spark):
     assert _split(spark, nonword_tokens, ",a") == ["", "a"]
     assert _split(spark, nonword_tokens, "") == [""]
     assert _split(spark, nonword_tokens, "snake_case 42") == ["snake_case", "42"]
+    assert _split(spark, nonword_tokens, None) is None
+    # a character beyond 16 bits is one separator; other alphabets, digits and line ends are separators too
+    assert _split(spark, nonword_tokens, "a\U0001f600b\U0001f600") == ["a", "b"]
+    assert _split(spark, nonword_tokens, "\u0663a\u2028b\n\u0085c\r\n語") == ["", "a", "b", "", "c"]
+    assert _split(spark, nonword_tokens, " " * 200_000) == []
+    assert _split(spark, nonword_tokens, "a" * 200_000 + "." * 200_000) == ["a" * 200_000]
+
+
+def test_nonword_split_looks_for_the_last_word_from_the_end(spark):
+    plan = text.letter_frequency(_lines(spark, ["a, b."]))._jdf.queryExecution().toString()
+    assert "regexp_extract" in plan and "regexp_replace" not in plan and "A-Z" not in plan
 
 
 def test_delimited_tokens_never_empty(spark):
