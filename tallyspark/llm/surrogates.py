op6_surrogates: find texts without personal data with cheaper searches

Symptom: replacing personal data spent most of its CPU time on texts that hold none.
Evidence: the pattern that rules out such texts took 10 to 12 s on 32,000 documents, the whole search for entities 12 s. It tried some thirty alternatives, titles and groups of an IPv6 address among them, at every character, in both passes over the documents.
Fix: search for the signs one after the other, each pattern starting with a digit, colon or blank, which rules out most places at once. The same texts are searched further as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 979 -> 401 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 11308 -> 3507 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 18.16 GB, longest task 91 -> 34 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 364 -> 268 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -36,8 +36,14 @@ WORD = r"\p{Lu}(?:\p{L}++(?:['-]\p{L}{2,}+)*+|(?:['-]\p{L}{2,}+)++)"
 TITLE = rf"(?:(?:{FEMALE}|{MALE}|Dr|Prof)\.?|(?:MRS|MS|MISS|MR|DR|PROF)\.)"
 NAME = rf"{TITLE} {WORD}(?: {WORD})?"
 START = r"(?<![\p{L}\p{N}._%+-])"
-# Texts without any of these hold no entity and aren't searched further.
-HINT = rf"@|\d{{3}}|\d\.\d|\+\d|\d(?:[ -]?\d){{12}}|::|(?:{HEX}{{1,4}}:){{7}}|{TITLE} \p{{Lu}}"
+# Texts without any of these or of "@" and "::" hold no entity and aren't searched further: numbers, seven groups of an
+# IPv6 address, and a title before a capital letter.  Each starts with the character that rules out most places, so
+# searching for one after the other costs less than trying all of them at every character.
+HINTS = (
+    r"\d(?:\d\d|\.\d|(?:[ -]?\d){12}|(?<=\+\d))",
+    rf":(?<={HEX}:)(?:{HEX}{{1,4}}:){{6}}",
+    rf" (?=\p{{Lu}})(?<={TITLE} )",
+)
 
 LATIN = ("bcdfghklmnprstvz", "aeiou", "abcdefghijklmnopqrstuvwxyz")
 CYRILLIC = ("бвгдзклмнпрстфхц", "аеиоу", "абвгдежзиклмнопрстуфхцчшэюя")
@@ -89,10 +95,15 @@ def _remainder(value: str) -> str:
     return f"transform(array({value}), z -> aggregate(sequence(1, length(z)), 0, (t, i) -> ({add}) % 97))[0]"
 
 
+def _has_hint(text: str) -> str:
+    """SQL for whether ``text`` may hold an entity."""
+    return f"({' OR '.join([f'contains({text}, {_text(part)})' for part in ('@', '::')] + [f'{text} RLIKE {_text(hint)}' for hint in HINTS])})"
+
+
 def _names(text: str) -> str:
     """SQL for the names that have a title in ``text``: last names, and first names by the gender
     that a title tells."""
-    titled = f"IF({text} RLIKE {_text(HINT)}, regexp_extract_all({text}, {_text(START + NAME)}, 0), array())"
+    titled = f"IF({_has_hint(text)}, regexp_extract_all({text}, {_text(START + NAME)}, 0), array())"
     first = lambda test: f"array_distinct(transform(filter(ts, t -> size(split(t, ' ')) = 3 AND {test}), t -> initcap(split(t, ' ')[1])))"
     women, men = (first(f"t RLIKE {_text(f'^(?:{titles})[. ]')}") for titles in (f"{FEMALE}|MRS|MS|MISS", f"{MALE}|MR"))
     last = "array_distinct(transform(ts, t -> initcap(element_at(split(t, ' '), -1))))"
@@ -169,7 +180,7 @@ def _replace(entity: str, names: str, key: str, attempts: str) -> str:
 
 
 def _entities(text: str) -> str:
-    return f"IF({text} RLIKE {_text(HINT)}, regexp_extract_all({text}, {_entity(text)}, 0), array())"
+    return f"IF({_has_hint(text)}, regexp_extract_all({text}, {_entity(text)}, 0), array())"
 
 
 def _doc_atoms(docs: DataFrame) -> DataFrame:

@@ -261,6 +261,17 @@ def test_other_numbers_and_addresses_keep_their_format(spark):
     assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def test_hints_hold_for_all_texts_with_a_sign_of_personal_data(spark):
+    pick, hexadecimal = random.Random(8), "[0-9A-Fa-f]"
+    signs = rf"@|\d{{3}}|\d\.\d|\+\d|\d(?:[ -]?\d){{12}}|::|(?:{hexadecimal}{{1,4}}:){{7}}|{surrogates.TITLE} \p{{Lu}}"
+    kinds = ["1 -.+a", "1 -", "1af:g", ["Mr", "Mrs", "MRS", "Sr", "Г-н", "Monsieur", ".", " ", " ", "A", "a", "É", "\U00010400", "\n"], "a@: 1"]
+    texts = ["".join(pick.choices(kind, k=pick.randint(1, 40))) for kind in kinds for _ in range(600)]
+    texts += ["1 2-3 4 5 6 7 8 9 0 1 2 3", "1 2 3 4 5 6 7 8 9 0 1 2", "g1:2:3:4:5:6:7:", "1:2:3:4:5:6:", ":1:2:3:4:5:6:7", "xMonsieur. \U00010400", *ODD]
+    rows = docs(spark, texts).select("text", F.expr(surrogates._has_hint("text")).alias("hint"), F.col("text").rlike(signs).alias("sign")).collect()
+    assert [r.text for r in rows if r.hint != r.sign] == []
+    assert all(0 < sum(r.sign for r in rows[i:i + 600]) < 600 for i in range(0, 3000, 600))
+
+
 def test_columns_of_any_name_stay_when_surrogates_collide(spark):
     texts = [f"{c}{d}@x.org" for c in "abcdefgh" for d in range(10)]  # made up; so short that some surrogates are taken
     rows = docs(spark, texts).withColumns({"_attempts": F.lit(1), "_moved_id": F.lit(2), "leak": F.lit(3)})
