@@ -52,7 +52,7 @@ def test_key_terms_read_many_small_files_in_few_tasks(spark, scratch_dir):
     write(scratch_dir, "doc_id=1/y.txt", "own1\n")  # a document may have more files than one
     limit, cost = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
     before = spark.conf.get(limit)
-    spark.conf.set(limit, "4m")
+    spark.conf.set(limit, "8m")
     spark.sparkContext.setJobGroup("key-terms", "key terms of small files")
     try:
         rows = key_terms_of_files(spark, scratch_dir, 1).collect()
@@ -63,7 +63,7 @@ def test_key_terms_read_many_small_files_in_few_tasks(spark, scratch_dir):
         spark.conf.set(limit, before)
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert {(r.doc_id, r.word, r.n) for r in rows} == {(i, f"own{i}", 2 if i == 1 else 1) for i in range(120) if i % 40}
-    assert tasks and max(tasks) <= 60
+    assert tasks and max(tasks) <= 40
     assert spark.conf.get(cost, None) is None
 
 
